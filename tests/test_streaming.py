@@ -58,3 +58,83 @@ def test_event_stream_survives_restart_and_any_cut(spark, base):
     replayed = {r.order_id: (r.status, r.paid, r.courier_account) for r in lifecycle.order_event_replay(spark, base).collect()}
     current = {r.order_id: (r.status, r.paid, r.courier_account) for r in order_events.current_orders(spark, base, run).collect()}
     assert current == replayed
+
+
+def test_hourly_counts_equal_whole_table_counts(spark, base, duck):
+    parts = _split_input(spark, base, "order_event", 3)
+    stage = tempfile.mkdtemp(prefix="hourly-stage-")
+    for i in range(3):
+        _stage(parts, stage, i)
+    from shoplane.streaming import reports
+
+    got = sorted(map(tuple, reports.hourly_event_counts(spark, base, source=stage, max_files_per_trigger=1).collect()))
+    want = duck.execute(
+        "SELECT date_trunc('hour', ts) AS h, kind, count(DISTINCT seq) FROM order_event GROUP BY 1, 2"
+    ).fetchall()
+    assert got == sorted((h, k, n) for h, k, n in want)
+
+
+def test_live_product_statistics_equal_report_on_replayed_orders(spark, base):
+    from shoplane.operators.reports import product_statistics
+    from shoplane.streaming import reports
+
+    parts = _split_input(spark, base, "order_event", 3)
+    stage = tempfile.mkdtemp(prefix="live-stage-")
+    for i in range(3):
+        _stage(parts, stage, i)
+    got = sorted(map(tuple, reports.live_product_statistics(spark, base, source=stage, max_files_per_trigger=1).collect()))
+    replayed = lifecycle.order_event_replay(spark, base)
+    lines = spark.read.parquet(f"{base}/order_line.parquet")
+    products = spark.read.parquet(f"{base}/shop_product.parquet")
+    want = sorted(map(tuple, product_statistics(lines, replayed, products).collect()))
+    assert got == want
+
+
+def test_order_intake_stream_matches_batch_intake(spark, base, duck):
+    from shoplane.plans import orders
+    from shoplane.streaming import intake
+
+    parts = _split_input(spark, base, "order_request", 3)
+    stage = tempfile.mkdtemp(prefix="intake-stage-")
+    run = os.path.join(tempfile.mkdtemp(prefix="intake-run-"), "run")
+    _stage(parts, stage, 0)
+    intake.order_intake_stream(spark, base, run=run, source=stage, max_files_per_trigger=1).count()
+    for i in (1, 2):
+        _stage(parts, stage, i)
+    got = intake.order_intake_stream(spark, base, run=run, source=stage, max_files_per_trigger=1).collect()
+    want = {r.seq: (r.accepted, r.error) for r in orders.order_intake(spark, base).collect()}
+    assert {r.seq: (r.accepted, r.error) for r in got} == want
+    ids = [r.order_id for r in got if r.accepted]
+    stored_max = duck.execute("SELECT max(order_id) FROM shop_order").fetchall()[0][0]
+    assert len(ids) == len(set(ids)) and min(ids) > stored_max
+    assert all(r.order_id is None for r in got if not r.accepted)
+
+
+def test_account_request_stream_matches_batch_processing(spark, base, duck):
+    from shoplane.plans import users
+    from shoplane.streaming import accounts
+
+    parts = _split_input(spark, base, "account_request", 3)
+    stage = tempfile.mkdtemp(prefix="accounts-stage-")
+    run = os.path.join(tempfile.mkdtemp(prefix="accounts-run-"), "run")
+    for i in range(2):
+        _stage(parts, stage, i)
+    accounts.account_request_stream(spark, base, run=run, source=stage, max_files_per_trigger=1).count()
+    _stage(parts, stage, 2)
+    got = accounts.account_request_stream(spark, base, run=run, source=stage, max_files_per_trigger=1).collect()
+    want = {r.seq: (r.action, r.email, r.accepted, r.error) for r in users.account_request_processing(spark, base).collect()}
+    assert {r.seq: (r.action, r.email, r.accepted, r.error) for r in got} == want
+    stored_max = duck.execute("SELECT max(user_id) FROM shop_user").fetchall()[0][0]
+    new_ids = [r.user_id for r in got if r.accepted and r.action != "delete"]
+    assert len(new_ids) == len(set(new_ids)) and all(i > stored_max for i in new_ids)
+    emails = sorted(r.email.lower() for r in accounts.current_users(spark, base, run).collect())
+    assert len(emails) == len(set(emails))
+
+
+def test_catalog_feed_stream_loads_feeds(spark, base):
+    from shoplane.streaming import feeds
+
+    verdicts = feeds.catalog_feed_stream(spark, base).collect()
+    n_feeds = spark.read.parquet(f"{base}/feed_line.parquet").select("feed_id").distinct().count()
+    assert len({r.feed_id for r in verdicts}) == n_feeds
+    assert any(r.accepted for r in verdicts) and any(not r.accepted for r in verdicts)
