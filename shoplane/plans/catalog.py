@@ -12,9 +12,11 @@ from shoplane.sources.documents import write_table
 from shoplane.sources.tables import ShopTables
 
 
-def write_tables(spark: SparkSession, job: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write each table into one new run folder and return them read back with their schemas."""
-    root = new_run_dir(spark, job)
+def write_tables(
+    spark: SparkSession, job: str, tables: dict[str, DataFrame], root: str | None = None
+) -> dict[str, DataFrame]:
+    """Write each table into one new run folder (or ``root``) and return them read back with their schemas."""
+    root = root or new_run_dir(spark, job)
     out = {}
     for name, df in tables.items():
         path = f"{root}/{name}.parquet"

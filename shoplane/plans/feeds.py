@@ -44,11 +44,13 @@ def compute_feed_load(t: ShopTables, feed_line: DataFrame | None = None) -> dict
     return ops.load_feeds(validated, settled, t.shop_product, t.shop_category, t.product_link)
 
 
-def run_feed_load(t: ShopTables, job: str, feed_line: DataFrame | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Load the feeds and write the new catalog tables and the feed verdicts to new folders."""
+def run_feed_load(
+    t: ShopTables, job: str, feed_line: DataFrame | None = None, root: str | None = None
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Load the feeds and write the new catalog tables and the feed verdicts to new folders (or ``root``)."""
     spark = t.spark
     loaded = compute_feed_load(t, feed_line)
-    root = new_run_dir(spark, job)
+    root = root or new_run_dir(spark, job)
     write_table(loaded["feeds"], f"{root}/feed_verdicts.parquet")
     written = write_tables(
         spark,
@@ -60,6 +62,7 @@ def run_feed_load(t: ShopTables, job: str, feed_line: DataFrame | None = None) -
             "shop_category": t.shop_category.unionByName(loaded["categories"]),
             "product_link": t.product_link.unionByName(loaded["links"]),
         },
+        root,
     )
     return spark.read.parquet(f"{root}/feed_verdicts.parquet"), written
 

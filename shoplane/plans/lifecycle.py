@@ -16,13 +16,17 @@ def order_event_verdicts(spark: SparkSession, base: str) -> DataFrame:
     return ops.judge_events(ops.distinct_events(t.order_event), t.shop_order)
 
 
-def order_event_replay(spark: SparkSession, base: str) -> DataFrame:
-    """Write the verdicts and the updated orders to a new folder; return the updated orders."""
-    t = ShopTables(spark, base)
+def run_replay(t: ShopTables, job: str, root: str | None = None) -> DataFrame:
+    """Write the verdicts and the updated orders to a new folder (or ``root``); return the updated orders."""
     events = ops.distinct_events(t.order_event)
-    root = new_run_dir(spark, "order_event_replay")
+    root = root or new_run_dir(t.spark, job)
     write_table(ops.judge_events(events, t.shop_order), f"{root}/order_event_verdicts.parquet")
-    return write_tables(spark, "order_event_replay", {"shop_order": ops.replay_orders(events, t.shop_order)})["shop_order"]
+    return write_tables(t.spark, job, {"shop_order": ops.replay_orders(events, t.shop_order)}, root)["shop_order"]
+
+
+def order_event_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Bring the stored orders up to date with every accepted request; return the updated orders."""
+    return run_replay(ShopTables(spark, base), "order_event_replay")
 
 
 def _apply_one_kind(spark: SparkSession, base: str, kind: str) -> DataFrame:

@@ -32,13 +32,13 @@ def explode_order_lines(spark: SparkSession, base: str) -> DataFrame:
     return ops.explode_order_lines(t.order_request, placed)
 
 
-def run_order_intake(t: ShopTables, job: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+def run_order_intake(t: ShopTables, job: str, root: str | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Validate, place and store: returns the verdicts and the written shop_order and order_line."""
     spark = t.spark
     validated, placed = _placed(t)
     lines = ops.explode_order_lines(t.order_request, placed)
     verdicts = ops.intake_verdicts(validated, placed)
-    root = new_run_dir(spark, job)
+    root = root or new_run_dir(spark, job)
     write_table(verdicts, f"{root}/order_intake_verdicts.parquet")
     written = write_tables(
         spark,
@@ -47,6 +47,7 @@ def run_order_intake(t: ShopTables, job: str) -> tuple[DataFrame, dict[str, Data
             "shop_order": t.shop_order.unionByName(placed.drop("seq")),
             "order_line": ops.append_lines(t.order_line, lines),
         },
+        root,
     )
     return spark.read.parquet(f"{root}/order_intake_verdicts.parquet"), written
 

@@ -97,3 +97,13 @@ def read_shop_tables(spark: SparkSession, base: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+READ_SHOP_TABLES_SQL = """
+SELECT 'shop_product' AS table_name, CAST(count(*) AS BIGINT) AS rows, CAST(max(product_id) AS BIGINT) AS max_id FROM shop_product
+UNION ALL SELECT 'shop_category', count(*), max(category_id) FROM shop_category
+UNION ALL SELECT 'product_link', count(*), max(link_id) FROM product_link
+UNION ALL SELECT 'shop_order', count(*), max(order_id) FROM shop_order
+UNION ALL SELECT 'order_line', count(*), max(line_id) FROM order_line
+UNION ALL SELECT 'shop_user', count(*), max(user_id) FROM shop_user
+"""

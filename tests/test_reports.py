@@ -74,3 +74,9 @@ def test_payout_of_179_leaves_one(spark):
     )
     got = [tuple(r) for r in ops.settle_payouts(orders).collect()]
     assert got == [(1, "0xabc", 179, 143, 35, 1)]
+
+
+def test_read_shop_tables_matches_reference_sql(spark, base, duck):
+    from shoplane.sources.tables import READ_SHOP_TABLES_SQL, read_shop_tables
+
+    assert_same_rows(read_shop_tables(spark, base), duck, READ_SHOP_TABLES_SQL)
