@@ -237,3 +237,105 @@ def order_status_changes(shop_order: DataFrame, replayed: DataFrame) -> DataFram
         )
         .select("order_id", "old_status", "new_status", "old_paid", "new_paid", "new_courier_account")
     )
+
+
+# Reference SQL (DuckDB) for the lifecycle queries; {kinds} restricts the request kinds used.
+_STEPS_SQL = r"""
+e AS (SELECT * FROM order_event WHERE kind IN ({kinds})
+      QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1),
+p AS (SELECT e.*, TRY_CAST(NULLIF(regexp_extract(e.order_id, '^\s*([+-]?[0-9]+)\s*$', 1), '') AS BIGINT) AS oid
+      FROM e),
+j AS (SELECT p.*, o.order_id AS known, o.price AS o_price, o.paid AS o_paid, o.status AS o_status,
+             regexp_replace(lower(o.customer_account), '^0x', '') AS cust,
+             regexp_replace(lower(p.account), '^0x', '') AS acct,
+             coalesce(regexp_full_match(p.account, '(0x)?[0-9a-fA-F]{{40}}'), false) AS addr_ok
+      FROM p LEFT JOIN shop_order o ON o.order_id = p.oid AND p.oid > 0),
+f AS (SELECT j.*, coalesce(balance IS NOT NULL AND CAST(balance AS DOUBLE) >= o_price, false) AS funds_ok,
+             coalesce(acct = cust, false) AS from_customer
+      FROM j),
+pp AS (SELECT known, min(seq) AS P, arg_min(ts, seq) AS p_ts FROM f
+       WHERE kind = 'pay' AND funds_ok AND from_customer AND NOT o_paid GROUP BY known),
+kk AS (SELECT f.known, min(f.seq) AS K, arg_min(f.ts, f.seq) AS k_ts, arg_min(f.acct, f.seq) AS k_acct
+       FROM f LEFT JOIN pp ON pp.known = f.known
+       WHERE f.kind = 'pickup' AND f.addr_ok AND f.o_status = 'CREATED' AND (f.o_paid OR f.seq > pp.P)
+       GROUP BY f.known),
+dd AS (SELECT f.known, min(f.seq) AS D, arg_min(f.ts, f.seq) AS d_ts
+       FROM f LEFT JOIN kk ON kk.known = f.known
+       WHERE f.kind = 'deliver' AND f.from_customer AND f.o_status <> 'COMPLETE'
+         AND (f.o_status = 'PENDING' OR f.seq > kk.K)
+       GROUP BY f.known),
+steps AS (SELECT o.order_id AS known, pp.P, pp.p_ts, kk.K, kk.k_ts, kk.k_acct, dd.D, dd.d_ts
+          FROM shop_order o LEFT JOIN pp ON pp.known = o.order_id LEFT JOIN kk ON kk.known = o.order_id
+          LEFT JOIN dd ON dd.known = o.order_id
+          WHERE pp.P IS NOT NULL OR kk.K IS NOT NULL OR dd.D IS NOT NULL)
+"""
+
+_VERDICTS_SQL = "WITH " + _STEPS_SQL + r""",
+x AS (SELECT f.*, s.P, s.K, s.D FROM f LEFT JOIN steps s ON s.known = f.known)
+SELECT seq, kind, order_id, error IS NULL AS accepted, error FROM (
+  SELECT seq, kind, order_id,
+    CASE WHEN order_id IS NULL THEN 'Missing order id.'
+         WHEN oid IS NULL OR oid <= 0 OR known IS NULL THEN 'Invalid order id.'
+         WHEN kind = 'pay' THEN CASE
+              WHEN NOT funds_ok THEN 'Insufficient funds.'
+              WHEN NOT from_customer THEN 'Invalid customer account.'
+              WHEN o_paid OR (P IS NOT NULL AND P < seq) THEN 'Transfer already complete.' END
+         WHEN kind = 'pickup' THEN CASE
+              WHEN NOT (o_status = 'CREATED' AND (K IS NULL OR seq <= K)) THEN 'Invalid order id.'
+              WHEN account IS NULL OR account = '' THEN 'Missing address.'
+              WHEN NOT addr_ok THEN 'Invalid address.'
+              WHEN NOT (o_paid OR (P IS NOT NULL AND P < seq)) THEN 'Transfer not complete.' END
+         WHEN kind = 'deliver' THEN CASE
+              WHEN NOT ((o_status = 'PENDING' OR (K IS NOT NULL AND K < seq))
+                        AND NOT (D IS NOT NULL AND D < seq) AND o_status <> 'COMPLETE') THEN 'Invalid order id.'
+              WHEN NOT from_customer THEN 'Invalid customer account.' END
+         ELSE 'Invalid request kind.' END AS error
+  FROM x) v
+"""
+
+_REPLAY_SQL = "WITH " + _STEPS_SQL + r"""
+SELECT o.order_id, o.price,
+       CASE WHEN s.D IS NOT NULL THEN 'COMPLETE' WHEN s.K IS NOT NULL THEN 'PENDING' ELSE o.status END AS status,
+       o.created_at, o.user_email, o.customer_account,
+       o.paid OR coalesce(s.P IS NOT NULL, false) AS paid,
+       CASE WHEN s.K IS NOT NULL THEN '0x' || s.k_acct ELSE o.courier_account END AS courier_account
+FROM shop_order o LEFT JOIN steps s ON s.known = o.order_id
+"""
+
+ALL_KINDS = "'pay', 'pickup', 'deliver'"
+
+ORDER_EVENT_VERDICTS_SQL = _VERDICTS_SQL.format(kinds=ALL_KINDS)
+APPLY_PAYMENTS_SQL = _VERDICTS_SQL.format(kinds="'pay'")
+APPLY_PICKUPS_SQL = _VERDICTS_SQL.format(kinds="'pickup'")
+APPLY_DELIVERIES_SQL = _VERDICTS_SQL.format(kinds="'deliver'")
+ORDER_EVENT_REPLAY_SQL = _REPLAY_SQL.format(kinds=ALL_KINDS)
+
+EVENT_VERDICT_SUMMARY_SQL = f"""
+SELECT kind, error, CAST(count(DISTINCT seq) AS BIGINT) AS events FROM ({ORDER_EVENT_VERDICTS_SQL}) v GROUP BY 1, 2
+"""
+
+ORDER_FULFILMENT_TIMES_SQL = "WITH " + _STEPS_SQL.format(kinds=ALL_KINDS) + r"""
+SELECT known AS order_id, p_ts AS paid_at, k_ts AS picked_up_at, d_ts AS delivered_at,
+       date_diff('microsecond', p_ts, d_ts) / 3600000000.0 AS hours_to_deliver
+FROM steps
+"""
+
+ORDER_STATUS_CHANGES_SQL = f"""
+WITH n AS ({ORDER_EVENT_REPLAY_SQL})
+SELECT o.order_id, o.status AS old_status, n.status AS new_status, o.paid AS old_paid, n.paid AS new_paid,
+       n.courier_account AS new_courier_account
+FROM shop_order o JOIN n ON n.order_id = o.order_id
+WHERE o.status <> n.status OR o.paid <> n.paid OR o.courier_account IS DISTINCT FROM n.courier_account
+"""
+
+FOREIGN_ACCOUNT_ATTEMPTS_SQL = r"""
+WITH e AS (SELECT * FROM order_event WHERE kind IN ('pay', 'deliver')
+           QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1),
+t AS (SELECT e.*, TRY_CAST(NULLIF(regexp_extract(e.order_id, '^\s*([+-]?[0-9]+)\s*$', 1), '') AS BIGINT) AS oid
+      FROM e WHERE regexp_full_match(e.account, '(0x)?[0-9a-fA-F]{40}'))
+SELECT '0x' || regexp_replace(lower(t.account), '^0x', '') AS account, CAST(count(*) AS BIGINT) AS attempts,
+       CAST(count(DISTINCT t.oid) AS BIGINT) AS orders, min(t.ts) AS first_ts, max(t.ts) AS last_ts
+FROM t JOIN shop_order o ON o.order_id = t.oid
+WHERE regexp_replace(lower(t.account), '^0x', '') <> regexp_replace(lower(o.customer_account), '^0x', '')
+GROUP BY 1
+"""

@@ -121,3 +121,53 @@ def process_account_requests(account_request: DataFrame, shop_user: DataFrame) -
         "user_id", "email", "forename", "surname", "role"
     )
     return {"verdicts": verdicts, "users": kept_stored.unionByName(kept_new)}
+
+
+# Reference SQL (DuckDB); {actions} restricts the request actions used.
+_ACCOUNT_SQL = r"""
+WITH r AS (SELECT * FROM account_request WHERE action IN ({actions})
+           QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1),
+f AS (
+  SELECT r.*, lower(email) AS k, action IN ('register_customer', 'register_courier') AS is_reg,
+         CASE action WHEN 'register_customer' THEN 'customer' WHEN 'register_courier' THEN 'courier' END AS role,
+         CASE WHEN action IN ('register_customer', 'register_courier') THEN CASE
+              WHEN forename IS NULL OR forename = '' THEN 'Field forename is missing.'
+              WHEN surname IS NULL OR surname = '' THEN 'Field surname is missing.'
+              WHEN email IS NULL OR email = '' THEN 'Field email is missing.'
+              WHEN password IS NULL OR password = '' THEN 'Field password is missing.'
+              WHEN length(email) > 256
+                OR NOT regexp_matches(email, '^[A-Za-z0-9](?:[._-]?[A-Za-z0-9])*@[A-Za-z0-9-]+(?:\.[A-Za-z]{{2,}})+$')
+                THEN 'Invalid email.'
+              WHEN length(password) < 8 OR length(password) > 256 THEN 'Invalid password.' END END AS field_error
+  FROM r),
+rel AS (
+  SELECT f.seq, f.k, f.is_reg, u.user_id AS stored_id,
+         coalesce(lag(f.is_reg) OVER (PARTITION BY f.k ORDER BY f.seq), u.user_id IS NOT NULL) AS present_before
+  FROM f LEFT JOIN shop_user u ON lower(u.email) = f.k
+  WHERE (f.is_reg AND f.field_error IS NULL) OR (f.action = 'delete' AND f.k IS NOT NULL)),
+acc AS (SELECT rel.*, CASE WHEN is_reg THEN NOT present_before ELSE present_before END AS ok FROM rel),
+new_ids AS (SELECT seq, (SELECT max(user_id) FROM shop_user) + row_number() OVER (ORDER BY seq) AS new_id
+            FROM acc WHERE ok AND is_reg),
+w AS (
+  SELECT acc.*, n.new_id,
+         last_value(CASE WHEN acc.ok AND acc.is_reg THEN n.new_id END IGNORE NULLS)
+           OVER (PARTITION BY acc.k ORDER BY acc.seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS holder
+  FROM acc LEFT JOIN new_ids n ON n.seq = acc.seq),
+v AS (
+  SELECT f.seq, f.action, f.role, f.email, coalesce(w.ok, false) AS accepted,
+         CASE WHEN f.field_error IS NOT NULL THEN f.field_error
+              WHEN coalesce(w.ok, false) THEN NULL
+              WHEN f.is_reg THEN 'Email already exists.'
+              WHEN f.action = 'delete' THEN 'Unknown user.' END AS error,
+         CASE WHEN w.ok AND f.is_reg THEN w.new_id WHEN w.ok THEN coalesce(w.holder, w.stored_id) END AS user_id
+  FROM f LEFT JOIN w ON w.seq = f.seq)
+SELECT {columns} FROM v
+"""
+
+REGISTER_USERS_SQL = _ACCOUNT_SQL.format(
+    actions="'register_customer', 'register_courier'", columns="seq, role, email, accepted, error, user_id"
+)
+DELETE_USERS_SQL = _ACCOUNT_SQL.format(actions="'delete'", columns="seq, email, accepted, error, user_id")
+ACCOUNT_REQUEST_PROCESSING_SQL = _ACCOUNT_SQL.format(
+    actions="'register_customer', 'register_courier', 'delete'", columns="seq, action, email, accepted, error, user_id"
+)

@@ -140,3 +140,23 @@ def test_status_changes_agree_with_replay(spark, base):
         (F.col("new_status") == F.col("old_status")) & (F.col("new_paid") == F.col("old_paid"))
     ).count()
     assert changes.count() > 0 and unchanged == 0
+
+
+@pytest.mark.parametrize(
+    "name,sql",
+    [
+        ("order_event_verdicts", ops.ORDER_EVENT_VERDICTS_SQL),
+        ("apply_payments", ops.APPLY_PAYMENTS_SQL),
+        ("apply_pickups", ops.APPLY_PICKUPS_SQL),
+        ("apply_deliveries", ops.APPLY_DELIVERIES_SQL),
+        ("order_event_replay", ops.ORDER_EVENT_REPLAY_SQL),
+        ("event_verdict_summary", ops.EVENT_VERDICT_SUMMARY_SQL),
+        ("order_fulfilment_times", ops.ORDER_FULFILMENT_TIMES_SQL),
+        ("order_status_changes", ops.ORDER_STATUS_CHANGES_SQL),
+        ("foreign_account_attempts", ops.FOREIGN_ACCOUNT_ATTEMPTS_SQL),
+    ],
+)
+def test_lifecycle_queries_match_reference_sql(spark, base, duck, name, sql):
+    from conftest import assert_same_rows
+
+    assert_same_rows(getattr(lifecycle, name)(spark, base), duck, sql)

@@ -33,7 +33,11 @@ def _stage(parts_folder, stage, index):
     """Drop part ``index`` into the stream's input folder as one flat Parquet file."""
     src_dir = os.path.join(parts_folder, f"part{index}")
     (name,) = [f for f in os.listdir(src_dir) if f.endswith(".parquet")]
-    shutil.copy(os.path.join(src_dir, name), os.path.join(stage, f"p{index}.parquet"))
+    target = os.path.join(stage, f"p{index}.parquet")
+    shutil.copy(os.path.join(src_dir, name), target)
+    # The file source takes new files in modification-time order; make arrival order explicit.
+    stamp = 1_700_000_000 + index * 60
+    os.utime(target, (stamp, stamp))
 
 
 def test_event_stream_equals_batch_verdicts(spark, base):

@@ -125,3 +125,17 @@ def test_registration_rules(spark):
         16: ("Unknown user.", None),
         17: ("Invalid email.", None),
     }
+
+
+@pytest.mark.parametrize(
+    "name,sql",
+    [
+        ("register_users", ops.REGISTER_USERS_SQL),
+        ("delete_users", ops.DELETE_USERS_SQL),
+        ("account_request_processing", ops.ACCOUNT_REQUEST_PROCESSING_SQL),
+    ],
+)
+def test_user_queries_match_reference_sql(spark, base, duck, name, sql):
+    from conftest import assert_same_rows
+
+    assert_same_rows(getattr(users, name)(spark, base), duck, sql)
