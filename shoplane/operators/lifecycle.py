@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.functions.parsing import account_key, is_account, normal_account, parse_integer
+from shoplane.session import checkpoint
 
 MISSING_ID = "Missing order id."
 INVALID_ID = "Invalid order id."
@@ -40,7 +41,8 @@ def distinct_events(order_event: DataFrame, kinds: tuple[str, ...] | None = None
     events = order_event
     if kinds is not None:
         events = events.filter(F.col("kind").isin(*kinds))
-    return events.dropDuplicates(["seq"]).withColumn("_oid", parse_integer("order_id"))
+    # Re-delivered requests are identical rows: whole-row distinct drops them with a hash aggregate.
+    return events.distinct().withColumn("_oid", parse_integer("order_id"))
 
 
 def _order_state(shop_order: DataFrame) -> DataFrame:
@@ -70,14 +72,16 @@ def lifecycle_steps(events: DataFrame, shop_order: DataFrame) -> tuple[DataFrame
     """
     keyed = events.filter(F.col("_oid").isNotNull() & (F.col("_oid") > 0))
     joined = keyed.join(_order_state(shop_order), F.col("_oid") == F.col("_order"), "left")
-    joined = joined.withColumns(
+    # Every step below reads these rows; materialise them once instead of re-running the scan,
+    # de-duplication and join in each branch.
+    joined = checkpoint(joined.withColumns(
         {
             "_funds_ok": F.col("balance").isNotNull() & (F.col("balance").cast("double") >= F.col("_price")),
             "_from_customer": F.coalesce(account_key("account") == F.col("_customer"), F.lit(False)),
             "_address_given": F.col("account").isNotNull() & (F.col("account") != ""),
             "_address_ok": is_account("account"),
         }
-    )
+    ))
     known = joined.filter(F.col("_order").isNotNull())
 
     pay_ok = (F.col("kind") == "pay") & F.col("_funds_ok") & F.col("_from_customer") & ~F.col("_paid")

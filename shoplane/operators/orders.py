@@ -29,7 +29,8 @@ ITEM_MESSAGES = {
 
 
 def distinct_requests(order_request: DataFrame) -> DataFrame:
-    return order_request.dropDuplicates(["seq"])
+    # Re-delivered requests are identical rows: whole-row distinct drops them with a hash aggregate.
+    return order_request.distinct()
 
 
 def request_items(requests: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ def process_account_requests(account_request: DataFrame, shop_user: DataFrame) -
     Returns ``verdicts`` (seq, action, role, email, accepted, error, user_id)
     and ``users`` (the user table afterwards, without passwords).
     """
-    requests = account_request.dropDuplicates(["seq"])
+    # Re-delivered requests are identical rows, so whole-row distinct removes them with a hash aggregate.
+    requests = account_request.distinct()
     is_reg = F.col("action").isin(*REGISTER_ACTIONS)
     role = F.when(F.col("action") == "register_customer", "customer").when(
         F.col("action") == "register_courier", "courier"

@@ -41,7 +41,8 @@ def split_fields(line: F.Column) -> F.Column:
 
 def parse_feed_lines(feed_line: DataFrame) -> DataFrame:
     """One row per distinct (feed_id, line_no): field count and the first three fields as text."""
-    lines = feed_line.dropDuplicates(["feed_id", "line_no"])
+    # A line delivered twice is an identical row: whole-row distinct drops it with a hash aggregate.
+    lines = feed_line.distinct()
     fields = split_fields(F.col("line"))
     return lines.select(
         "feed_id",

@@ -53,8 +53,8 @@ def read_jdbc_table(
 
 
 def distinct_requests(df: DataFrame, name: str) -> DataFrame:
-    """Keep one copy of each re-delivered request (copies are equal in the request key)."""
-    return df.dropDuplicates(list(schemas.REQUEST_KEYS[name]))
+    """Keep one copy of each re-delivered request (copies are identical rows)."""
+    return df.distinct()
 
 
 @dataclass
