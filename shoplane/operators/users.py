@@ -4,17 +4,19 @@ Per email (ignoring case) a user is either present or absent.  A valid
 registration is accepted only when the email is absent and leaves it present;
 a deletion is accepted only when it is present and leaves it absent.  Either
 way the state after an event is fixed by its kind, so an event's outcome
-depends only on the previous relevant event of the same email, which a
-``lag`` over the email's events gives without a loop.
+depends only on the previous relevant event of the same email, found with a
+blocked per-key lag that stays balanced when one email has many requests.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.functions.ids import max_id, number_rows
 from shoplane.functions.parsing import EMAIL_PATTERN, fold
+from shoplane.functions.sequences import last_before_in_key, previous_in_key
+from shoplane.session import checkpoint
 
 REGISTER_ACTIONS = {"register_customer": "customer", "register_courier": "courier"}
 DELETE_ACTION = "delete"
@@ -66,36 +68,24 @@ def process_account_requests(account_request: DataFrame, shop_user: DataFrame) -
         requests.filter((is_reg & F.col("_field_error").isNull()) | ((F.col("action") == DELETE_ACTION) & F.col("_key").isNotNull()))
         .join(stored, "_key", "left")
     )
-    by_email = Window.partitionBy("_key").orderBy("seq")
-    present_before = F.coalesce(
-        F.lag(F.col("action").isin(*REGISTER_ACTIONS)).over(by_email), F.col("_stored_id").isNotNull()
-    )
-    judged = relevant.withColumn(
-        "_accepted",
-        F.when(F.col("action").isin(*REGISTER_ACTIONS), ~present_before).otherwise(present_before),
-    )
-    judged = judged.withColumn(
-        "_next_accepted_seq",
-        F.min(F.when(F.col("_accepted"), F.col("seq"))).over(
-            by_email.rowsBetween(1, Window.unboundedFollowing)
-        ),
-    )
+    # Each email's requests are a two-state sequence; the previous relevant request decides the state.
+    ordered = previous_in_key(relevant.withColumn("_is_reg", is_reg), "_key", "seq", "_is_reg", "_prev_is_reg")
+    present_before = F.coalesce(F.col("_prev_is_reg"), F.col("_stored_id").isNotNull())
+    judged = ordered.withColumn("_accepted", F.when(F.col("_is_reg"), ~present_before).otherwise(present_before))
+    judged = checkpoint(judged)
     new_users = number_rows(
-        judged.filter(F.col("_accepted") & F.col("action").isin(*REGISTER_ACTIONS)).select(
-            "seq", "_key", "email", "forename", "surname", "role", "_next_accepted_seq"
-        ),
+        judged.filter(F.col("_accepted") & F.col("_is_reg")).select("seq", "_key", "email", "forename", "surname", "role"),
         ["seq"],
         "user_id",
         max_id(shop_user, "user_id"),
     )
     registered_id = judged.join(new_users.select("seq", F.col("user_id").alias("_new_id")), "seq", "left")
-    holder = F.last(F.when(F.col("_accepted") & F.col("action").isin(*REGISTER_ACTIONS), F.col("_new_id")), ignorenulls=True).over(
-        by_email.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    with_ids = registered_id.withColumn(
+    # The user a delete removes is the one the latest earlier accepted registration created, else the stored one.
+    with_holder = last_before_in_key(registered_id, "_key", "seq", "_new_id", "_holder")
+    with_ids = with_holder.withColumn(
         "_user_id",
-        F.when(F.col("_accepted") & F.col("action").isin(*REGISTER_ACTIONS), F.col("_new_id")).when(
-            F.col("_accepted"), F.coalesce(holder, F.col("_stored_id"))
+        F.when(F.col("_accepted") & F.col("_is_reg"), F.col("_new_id")).when(
+            F.col("_accepted"), F.coalesce(F.col("_holder"), F.col("_stored_id"))
         ),
     )
     outcome = with_ids.select(
@@ -116,9 +106,10 @@ def process_account_requests(account_request: DataFrame, shop_user: DataFrame) -
         .alias("error"),
         "user_id",
     )
-    touched = with_ids.filter("_accepted").select("_key").distinct()
+    touched = with_ids.filter("_accepted").groupBy("_key").agg(F.max("seq").alias("_last_accepted"))
     kept_stored = shop_user.withColumn("_key", fold("email")).join(touched, "_key", "left_anti").drop("_key")
-    kept_new = new_users.filter(F.col("_next_accepted_seq").isNull()).select(
+    # A registered user is still present when its registration is the email's last accepted request.
+    kept_new = new_users.join(touched, "_key").filter(F.col("seq") == F.col("_last_accepted")).select(
         "user_id", "email", "forename", "surname", "role"
     )
     return {"verdicts": verdicts, "users": kept_stored.unionByName(kept_new)}
