@@ -238,7 +238,7 @@ def load_feeds(
     }
 
 
-# Reference SQL for the per-line rules and per-feed verdicts, each feed judged alone (DuckDB).
+# Expected-result SQL for the per-line rules and per-feed verdicts, each feed judged alone (DuckDB).
 VALIDATE_CATALOG_FEED_SQL = r"""
 WITH l AS (SELECT * FROM feed_line QUALIFY row_number() OVER (PARTITION BY feed_id, line_no ORDER BY line_no) = 1),
 p AS (

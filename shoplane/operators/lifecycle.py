@@ -243,7 +243,7 @@ def order_status_changes(shop_order: DataFrame, replayed: DataFrame) -> DataFram
     )
 
 
-# Reference SQL (DuckDB) for the lifecycle queries; {kinds} restricts the request kinds used.
+# Expected-result SQL (DuckDB) for the lifecycle queries; {kinds} restricts the request kinds used.
 _STEPS_SQL = r"""
 e AS (SELECT * FROM order_event WHERE kind IN ({kinds})
       QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1),

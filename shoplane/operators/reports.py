@@ -326,7 +326,7 @@ def user_directory(shop_user: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL over the stored tables (DuckDB dialect), used by the tests to check the reports.
+# Expected-result SQL over the stored tables (DuckDB dialect), used by the tests to check the reports.
 
 PRODUCT_STATISTICS_SQL = """
 SELECT l.product_id, p.name,

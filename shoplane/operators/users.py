@@ -115,7 +115,7 @@ def process_account_requests(account_request: DataFrame, shop_user: DataFrame) -
     return {"verdicts": verdicts, "users": kept_stored.unionByName(kept_new)}
 
 
-# Reference SQL (DuckDB); {actions} restricts the request actions used.
+# Expected-result SQL (DuckDB); {actions} restricts the request actions used.
 _ACCOUNT_SQL = r"""
 WITH r AS (SELECT * FROM account_request WHERE action IN ({actions})
            QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1),

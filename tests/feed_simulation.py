@@ -1,4 +1,4 @@
-"""Sequential catalog feed loading with Python's csv module, used as the brute-force reference."""
+"""Sequential catalog feed loading with Python's csv module, used as the brute-force check."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""A plain sequential simulation of the order lifecycle rules, used as the brute-force reference."""
+"""A plain sequential simulation of the order lifecycle rules, used as the brute-force check."""
 
 from __future__ import annotations
 

@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from conftest import assert_same_rows
-from feed_reference import judge_feed, load_all, parse
+from feed_simulation import judge_feed, load_all, parse
 from shoplane import schemas
 from shoplane.operators import feeds as ops
 from shoplane.plans import feeds
@@ -30,6 +30,7 @@ def test_parsing_matches_python_csv(spark, base, duck):
 
 
 def test_odd_lines(spark):
+    # Deliberately malformed feed lines, made up for the test.
     rows = ["a,b,", "", ",", '"x,y",z', '"a""b",c,"d', 'ab"c,d', '"ab"c,d', '" lead",Name,  1.5 ']
     df = spark.createDataFrame(
         [("f", i, line, dt.datetime(2025, 1, 1)) for i, line in enumerate(rows)], schemas.FEED_LINE
@@ -47,13 +48,14 @@ def test_odd_lines(spark):
     }
 
 
-def test_validation_matches_reference_sql(spark, base, duck):
+def test_validation_matches_expected_sql(spark, base, duck):
     assert_same_rows(feeds.validate_catalog_feed(spark, base), duck, ops.VALIDATE_CATALOG_FEED_SQL)
     assert_same_rows(feeds.catalog_feed_verdicts(spark, base), duck, ops.CATALOG_FEED_VERDICTS_SQL)
     assert_same_rows(feeds.feed_error_summary(spark, base), duck, ops.FEED_ERROR_SUMMARY_SQL)
 
 
 def test_prices_and_rules(spark):
+    # Made-up feed lines with bad prices and taken names.
     lines = ["K,A,0", "K,B,nan", "K,C,0.004", "K,D,1_000", "K,E,1e2", "K,e,3", "K,Old,2", "K,F, 2.675 ", "K,G", "K,H,inf"]
     df = spark.createDataFrame([("f", i, s, dt.datetime(2025, 1, 1)) for i, s in enumerate(lines)], schemas.FEED_LINE)
     catalog = spark.createDataFrame([(1, "OLD", 1.0)], schemas.SHOP_PRODUCT)
@@ -101,6 +103,7 @@ def test_feed_load_matches_sequential_loading(spark, base, sequential_load):
 
 
 def test_chained_feeds_reject_names_loaded_earlier(spark):
+    # Made-up feeds that share names across uploads.
     t0 = dt.datetime(2025, 1, 1)
     rows = [
         ("a", 0, "K,Alpha,1", t0),

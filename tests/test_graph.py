@@ -72,7 +72,7 @@ def test_product_clusters_match_brute_force(spark, base, duck):
     assert got == want
 
 
-def test_category_pairs_match_reference_sql(spark, base, duck):
+def test_category_pairs_match_expected_sql(spark, base, duck):
     assert_same_rows(graph.category_pair_copurchase(spark, base), duck, ops.CATEGORY_PAIR_COPURCHASE_SQL)
 
 

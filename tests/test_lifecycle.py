@@ -8,14 +8,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from lifecycle_reference import simulate
+from lifecycle_simulation import simulate
 from shoplane import schemas
 from shoplane.operators import lifecycle as ops
 from shoplane.plans import lifecycle
 
 
 @pytest.fixture(scope="module")
-def reference(duck):
+def logged(duck):
     orders = {
         r[0]: dict(price=r[1], status=r[2], customer_account=r[3], paid=r[4], courier_account=r[5])
         for r in duck.execute(
@@ -26,15 +26,15 @@ def reference(duck):
     return orders, events
 
 
-def test_verdicts_match_sequential_simulation(spark, base, reference):
-    orders, events = reference
+def test_verdicts_match_sequential_simulation(spark, base, logged):
+    orders, events = logged
     want, _ = simulate(events, orders)
     got = {r.seq: (r.kind, r.order_id, r.accepted, r.error) for r in lifecycle.order_event_verdicts(spark, base).collect()}
     assert got == want
 
 
-def test_replay_matches_simulation_and_is_idempotent(spark, base, reference):
-    orders, events = reference
+def test_replay_matches_simulation_and_is_idempotent(spark, base, logged):
+    orders, events = logged
     _, state = simulate(events, orders)
     replayed = lifecycle.order_event_replay(spark, base)
     got = {r.order_id: (r.status, r.paid, r.courier_account) for r in replayed.collect()}
@@ -49,14 +49,15 @@ def test_replay_matches_simulation_and_is_idempotent(spark, base, reference):
 
 
 @pytest.mark.parametrize("kind", ["pay", "pickup", "deliver"])
-def test_one_kind_matches_simulation(spark, base, reference, kind):
-    orders, events = reference
+def test_one_kind_matches_simulation(spark, base, logged, kind):
+    orders, events = logged
     want, _ = simulate([e for e in events if e[1] == kind], orders)
     fn = {"pay": lifecycle.apply_payments, "pickup": lifecycle.apply_pickups, "deliver": lifecycle.apply_deliveries}[kind]
     got = {r.seq: (r.kind, r.order_id, r.accepted, r.error) for r in fn(spark, base).collect()}
     assert got == want
 
 
+# Made-up wallet accounts for the scripted scenario.
 CUSTOMER = "0x" + "a" * 40
 COURIER = "0x" + "c" * 40
 STRANGER = "0x" + "b" * 40
@@ -156,7 +157,7 @@ def test_status_changes_agree_with_replay(spark, base):
         ("foreign_account_attempts", ops.FOREIGN_ACCOUNT_ATTEMPTS_SQL),
     ],
 )
-def test_lifecycle_queries_match_reference_sql(spark, base, duck, name, sql):
+def test_lifecycle_queries_match_expected_sql(spark, base, duck, name, sql):
     from conftest import assert_same_rows
 
     assert_same_rows(getattr(lifecycle, name)(spark, base), duck, sql)

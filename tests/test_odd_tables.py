@@ -1,4 +1,4 @@
-"""The brute-force and reference-SQL checks again, on the small tables with nulls and repeated rows."""
+"""The brute-force and expected-result SQL checks again, on the small tables with nulls and repeated rows."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ import os
 import pytest
 
 from conftest import assert_same_rows
-from feed_reference import parse
-from lifecycle_reference import simulate
+from feed_simulation import parse
+from lifecycle_simulation import simulate
 from shoplane.operators import feeds as feed_ops
 from shoplane.operators import lifecycle as lifecycle_ops
 from shoplane.operators import orders as order_ops
@@ -49,7 +49,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_odd_tables_match_reference_sql(spark, odd_base, odd_duck, fn, sql):
+def test_odd_tables_match_expected_sql(spark, odd_base, odd_duck, fn, sql):
     assert_same_rows(fn(spark, odd_base), odd_duck, sql)
 
 

@@ -1,4 +1,4 @@
-"""Order intake against reference SQL, laws of placing and hand-made requests."""
+"""Order intake against expected-result SQL, laws of placing and hand-made requests."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from shoplane.operators import orders as ops
 from shoplane.plans import orders
 
 
-def test_validate_orders_matches_reference_sql(spark, base, duck):
+def test_validate_orders_matches_expected_sql(spark, base, duck):
     assert_same_rows(orders.validate_orders(spark, base), duck, ops.VALIDATE_ORDERS_SQL)
 
 
@@ -46,6 +46,7 @@ def test_order_intake_counts(spark, base, duck):
 
 
 def test_hand_made_requests(spark):
+    # Made-up order requests, one per rule, with a made-up wallet account.
     t0 = dt.datetime(2025, 1, 1)
     acct = "0x" + "ab" * 20
     rows = [
@@ -95,7 +96,7 @@ def test_hand_made_requests(spark):
     assert placed[13].order_id == 7 and placed[13].price == Decimal("3") * Decimal("41.44") + Decimal("2") * Decimal("27.34") + Decimal("41.44")
 
 
-def test_intake_queries_match_reference_sql(spark, base, duck):
+def test_intake_queries_match_expected_sql(spark, base, duck):
     assert_same_rows(orders.place_orders(spark, base), duck, ops.PLACE_ORDERS_SQL)
     assert_same_rows(orders.explode_order_lines(spark, base), duck, ops.EXPLODE_ORDER_LINES_SQL)
     assert_same_rows(orders.order_intake(spark, base), duck, ops.ORDER_INTAKE_SQL)

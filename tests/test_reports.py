@@ -1,4 +1,4 @@
-"""Reports against reference SQL on the sf0.01 tables, plus their laws."""
+"""Reports against expected-result SQL on the sf0.01 tables, plus their laws."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_reference_sql(spark, base, duck, name, sql):
+def test_report_matches_expected_sql(spark, base, duck, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, base), duck, sql)
 
 
@@ -76,7 +76,7 @@ def test_payout_of_179_leaves_one(spark):
     assert got == [(1, "0xabc", 179, 143, 35, 1)]
 
 
-def test_read_shop_tables_matches_reference_sql(spark, base, duck):
+def test_read_shop_tables_matches_expected_sql(spark, base, duck):
     from shoplane.sources.tables import READ_SHOP_TABLES_SQL, read_shop_tables
 
     assert_same_rows(read_shop_tables(spark, base), duck, READ_SHOP_TABLES_SQL)

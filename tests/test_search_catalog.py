@@ -1,4 +1,4 @@
-"""Search, catalog upkeep and order history against reference SQL and hand-made cases."""
+"""Search, catalog upkeep and order history against expected-result SQL and hand-made cases."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from shoplane.plans import catalog, history, search
 
 
 @pytest.mark.parametrize("name,category", [("ber", "kit"), ("", ""), ("a", "")])
-def test_search_matches_reference_sql(spark, base, duck, name, category):
+def test_search_matches_expected_sql(spark, base, duck, name, category):
     assert_same_rows(
         search.search_products(spark, base, name, category), duck, search_ops.search_sql(search_ops.SEARCH_PRODUCTS_SQL, name, category)
     )
@@ -40,6 +40,7 @@ def test_search_terms_ignore_case(spark, base):
 
 @pytest.fixture()
 def tiny_catalog(spark):
+    # A made-up catalog with wildcard characters, a backslash and a dangling link.
     products = spark.createDataFrame(
         [(1, "100% Cotton", 5.0), (2, "A_B", 6.0), (3, "back\\slash", 7.0), (4, "Lonely", 8.0), (5, "Cotton Kit", 9.0)],
         "product_id long, name string, price double",
@@ -91,15 +92,15 @@ def test_catalog_search_document_keys(tiny_catalog):
         ("duplicate_category_names", catalog_ops.DUPLICATE_CATEGORY_NAMES_SQL),
     ],
 )
-def test_catalog_reports_match_reference_sql(spark, base, duck, name, sql):
+def test_catalog_reports_match_expected_sql(spark, base, duck, name, sql):
     assert_same_rows(getattr(catalog, name)(spark, base), duck, sql)
 
 
-def test_order_history_matches_reference_sql(spark, base, duck):
+def test_order_history_matches_expected_sql(spark, base, duck):
     assert_same_rows(history.order_history(spark, base), duck, history_ops.ORDER_HISTORY_SQL)
 
 
-def test_order_history_export_matches_reference_sql(spark, base, duck):
+def test_order_history_export_matches_expected_sql(spark, base, duck):
     assert_same_rows(history.order_history_export(spark, base), duck, history_ops.ORDER_HISTORY_EXPORT_SQL)
 
 

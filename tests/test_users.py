@@ -135,7 +135,7 @@ def test_registration_rules(spark):
         ("account_request_processing", ops.ACCOUNT_REQUEST_PROCESSING_SQL),
     ],
 )
-def test_user_queries_match_reference_sql(spark, base, duck, name, sql):
+def test_user_queries_match_expected_sql(spark, base, duck, name, sql):
     from conftest import assert_same_rows
 
     assert_same_rows(getattr(users, name)(spark, base), duck, sql)
