@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.functions.parsing import account_key, is_account, normal_account, parse_integer
+from shoplane.functions.time import MICROS_PER_HOUR, micros_between
 from shoplane.session import checkpoint
 
 MISSING_ID = "Missing order id."
@@ -193,7 +194,7 @@ def fulfilment_times(events: DataFrame, shop_order: DataFrame) -> DataFrame:
         paid_at.alias("paid_at"),
         F.col("K_event.ts").alias("picked_up_at"),
         delivered_at.alias("delivered_at"),
-        (F.timestamp_diff("MICROSECOND", paid_at, delivered_at) / F.lit(3_600_000_000.0)).alias("hours_to_deliver"),
+        (micros_between(paid_at, delivered_at) / F.lit(float(MICROS_PER_HOUR))).alias("hours_to_deliver"),
     )
 
 

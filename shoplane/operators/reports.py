@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplane.functions.parsing import fold, strip_white
+from shoplane.functions.time import micros_between
 
 COMPLETE = "COMPLETE"
 
@@ -304,7 +305,7 @@ def order_price_audit(shop_order: DataFrame, order_line: DataFrame, shop_product
 def stalled_paid_orders(shop_order: DataFrame, days: int = 7) -> DataFrame:
     """Paid orders still CREATED at least ``days`` days before the newest order time."""
     as_of = shop_order.agg(F.max("created_at")).scalar()
-    waited = F.timestamp_diff("MICROSECOND", F.col("created_at"), as_of)
+    waited = micros_between(F.col("created_at"), as_of)
     return (
         shop_order.filter((F.col("status") == "CREATED") & F.col("paid"))
         .filter(waited >= F.lit(days * 86_400_000_000))

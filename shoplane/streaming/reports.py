@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplane import schemas
+from shoplane.functions.time import hour_start
 from shoplane.operators.reports import product_units
 from shoplane.sources.tables import read_table, table_path
 from shoplane.streaming.common import read_stream, run_dir, run_until_caught_up, write_batch
@@ -32,7 +33,7 @@ def hourly_event_counts(
     events = read_stream(spark, source or table_path(base, "order_event"), schemas.ORDER_EVENT, max_files_per_trigger)
     counts = (
         events.dropDuplicates(["seq"])
-        .groupBy(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("window_start"), "kind")
+        .groupBy(hour_start("ts").alias("window_start"), "kind")
         .agg(F.count(F.lit(1)).cast("bigint").alias("events"))
     )
     query = (
