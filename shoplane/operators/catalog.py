@@ -92,6 +92,24 @@ def duplicate_category_names(shop_category: DataFrame, product_link: DataFrame)
     )
 
 
+def category_sales_by_normal_name(shop_category: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Delivered units of categories merged by normal name (trimmed, lower-cased).
+
+    ``ranked`` is the category ranking (category_id, sold); spellings that
+    differ only in case or surrounding white space split a category's sales,
+    and this view adds them back together.
+    """
+    return (
+        shop_category.select("category_id", normal_name("name").alias("norm_name"))
+        .join(ranked.select("category_id", "sold"), "category_id")
+        .groupBy("norm_name")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("categories"),
+            F.sum("sold").cast("bigint").alias("sold"),
+        )
+    )
+
+
 def delete_products(
     shop_product: DataFrame, product_link: DataFrame, order_line: DataFrame, names: DataFrame
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -170,3 +188,16 @@ SELECT norm_name, list(c.category_id ORDER BY c.category_id) AS category_ids,
 FROM c LEFT JOIN k ON k.category_id = c.category_id
 GROUP BY norm_name HAVING count(*) > 1
 """
+
+CATEGORY_SALES_BY_NORMAL_NAME_SQL = """
+WITH sold AS (
+  SELECT k.category_id, sum(l.quantity) AS sold
+  FROM order_line l
+  JOIN shop_order o ON o.order_id = l.order_id AND o.status = 'COMPLETE'
+  JOIN product_link k ON k.product_id = l.product_id
+  GROUP BY k.category_id)
+SELECT lower(regexp_replace(c.name, '^\\s+|\\s+$', '', 'g')) AS norm_name, CAST(count(*) AS BIGINT) AS categories,
+       CAST(coalesce(sum(s.sold), 0) AS BIGINT) AS sold
+FROM shop_category c LEFT JOIN sold s ON s.category_id = c.category_id
+GROUP BY 1
+"""

@@ -198,6 +198,20 @@ def fulfilment_times(events: DataFrame, shop_order: DataFrame) -> DataFrame:
     )
 
 
+def courier_pickup_latency(events: DataFrame, shop_order: DataFrame) -> DataFrame:
+    """Per courier: pickups accepted in the log after a payment accepted in the log, and the hours between them."""
+    _, steps = lifecycle_steps(events, shop_order)
+    hours = micros_between(F.col("P_event.ts"), F.col("K_event.ts")) / F.lit(float(MICROS_PER_HOUR))
+    picked = steps.filter(F.col("P").isNotNull() & F.col("K").isNotNull()).select(
+        normal_account(F.col("K_event.account")).alias("courier_account"), hours.alias("_hours")
+    )
+    return picked.groupBy("courier_account").agg(
+        F.count(F.lit(1)).cast("bigint").alias("pickups"),
+        F.avg("_hours").cast("double").alias("avg_hours"),
+        F.max("_hours").cast("double").alias("max_hours"),
+    )
+
+
 def event_verdict_summary(verdicts: DataFrame) -> DataFrame:
     """Requests per kind and verdict (null error means accepted)."""
     return verdicts.groupBy("kind", "error").agg(F.count_distinct("seq").cast("bigint").alias("events"))
@@ -344,3 +358,11 @@ FROM t JOIN shop_order o ON o.order_id = t.oid
 WHERE regexp_replace(lower(t.account), '^0x', '') <> regexp_replace(lower(o.customer_account), '^0x', '')
 GROUP BY 1
 """
+
+COURIER_PICKUP_LATENCY_SQL = "WITH " + _STEPS_SQL.format(kinds=ALL_KINDS) + r"""
+SELECT '0x' || k_acct AS courier_account, CAST(count(*) AS BIGINT) AS pickups,
+       avg(date_diff('microsecond', p_ts, k_ts) / 3600000000.0) AS avg_hours,
+       max(date_diff('microsecond', p_ts, k_ts) / 3600000000.0) AS max_hours
+FROM steps WHERE P IS NOT NULL AND K IS NOT NULL
+GROUP BY 1
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplane import schemas
 from shoplane.operators import catalog as ops
+from shoplane.operators.reports import category_statistics
 from shoplane.session import new_run_dir
 from shoplane.sources.documents import write_table
 from shoplane.sources.tables import ShopTables
@@ -81,3 +82,10 @@ def purge_catalog(spark: SparkSession, base: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def category_sales_by_normal_name(spark: SparkSession, base: str) -> DataFrame:
+    """Delivered units per category normal name, adding up spellings that differ in case or spaces."""
+    t = ShopTables(spark, base)
+    ranked = category_statistics(t.shop_category, t.product_link, t.order_line, t.shop_order)
+    return ops.category_sales_by_normal_name(t.shop_category, ranked)

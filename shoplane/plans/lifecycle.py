@@ -69,3 +69,8 @@ def order_status_changes(spark: SparkSession, base: str) -> DataFrame:
     t = ShopTables(spark, base)
     replayed = ops.replay_orders(ops.distinct_events(t.order_event), t.shop_order)
     return ops.order_status_changes(t.shop_order, replayed)
+
+
+def courier_pickup_latency(spark: SparkSession, base: str) -> DataFrame:
+    t = ShopTables(spark, base)
+    return ops.courier_pickup_latency(ops.distinct_events(t.order_event), t.shop_order)

@@ -161,3 +161,9 @@ def test_lifecycle_queries_match_expected_sql(spark, base, duck, name, sql):
     from conftest import assert_same_rows
 
     assert_same_rows(getattr(lifecycle, name)(spark, base), duck, sql)
+
+
+def test_courier_pickup_latency_matches_expected_sql(spark, base, duck):
+    from conftest import assert_same_rows
+
+    assert_same_rows(lifecycle.courier_pickup_latency(spark, base), duck, ops.COURIER_PICKUP_LATENCY_SQL)

@@ -129,3 +129,11 @@ def test_purge_keeps_order_headers(spark, base):
     got = {r.table_name: r.rows for r in catalog.purge_catalog(spark, base).collect()}
     stored = spark.read.parquet(f"{base}/shop_order.parquet").count()
     assert got == {"shop_product": 0, "shop_category": 0, "product_link": 0, "order_line": 0, "shop_order": stored}
+
+
+def test_category_sales_by_normal_name_matches_expected_sql(spark, base, duck):
+    assert_same_rows(catalog.category_sales_by_normal_name(spark, base), duck, catalog_ops.CATEGORY_SALES_BY_NORMAL_NAME_SQL)
+    total = sum(r.sold for r in catalog.category_sales_by_normal_name(spark, base).collect())
+    from shoplane.plans import reports
+
+    assert total == sum(r.sold for r in reports.category_statistics(spark, base).collect())
