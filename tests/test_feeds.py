@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from conftest import assert_same_rows
-from feed_simulation import judge_feed, load_all, parse
+from feed_simulation import load_all, parse
 from shoplane import schemas
 from shoplane.operators import feeds as ops
 from shoplane.plans import feeds

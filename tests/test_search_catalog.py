@@ -5,9 +5,8 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_rows, rows_of
+from conftest import assert_same_rows, rows_of
 from shoplane.operators import catalog as catalog_ops
 from shoplane.operators import history as history_ops
 from shoplane.operators import search as search_ops

@@ -6,7 +6,6 @@ import os
 import shutil
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from shoplane.plans import lifecycle
