@@ -113,9 +113,14 @@ def _verdict(error: Column) -> list[Column]:
     return [error.isNull().alias("accepted"), error.alias("error")]
 
 
-def judge_events(events: DataFrame, shop_order: DataFrame) -> DataFrame:
-    """One verdict per request: seq, kind, order_id as sent, accepted, error."""
-    joined, steps = lifecycle_steps(events, shop_order)
+def judge_events(
+    events: DataFrame, shop_order: DataFrame, prepared: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
+    """One verdict per request: seq, kind, order_id as sent, accepted, error.
+
+    ``prepared`` is the result of ``lifecycle_steps`` when the caller already has it.
+    """
+    joined, steps = prepared or lifecycle_steps(events, shop_order)
     s = F.col("seq")
     p, k, d = F.col("P"), F.col("K"), F.col("D")
     paid_before = F.col("_paid") | (p.isNotNull() & (p < s))
@@ -156,9 +161,11 @@ def judge_events(events: DataFrame, shop_order: DataFrame) -> DataFrame:
     return judged.unionByName(malformed)
 
 
-def replay_orders(events: DataFrame, shop_order: DataFrame) -> DataFrame:
+def replay_orders(
+    events: DataFrame, shop_order: DataFrame, prepared: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """``shop_order`` after every accepted request: new paid flag, status and courier."""
-    _, steps = lifecycle_steps(events, shop_order)
+    _, steps = prepared or lifecycle_steps(events, shop_order)
     changes = steps.filter(F.col("P").isNotNull() | F.col("K").isNotNull() | F.col("D").isNotNull()).select(
         F.col("_order").alias("order_id"),
         F.col("P").isNotNull().alias("_new_paid"),

@@ -19,9 +19,11 @@ def order_event_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def run_replay(t: ShopTables, job: str, root: str | None = None) -> DataFrame:
     """Write the verdicts and the updated orders to a new folder (or ``root``); return the updated orders."""
     events = ops.distinct_events(t.order_event)
+    prepared = ops.lifecycle_steps(events, t.shop_order)
     root = root or new_run_dir(t.spark, job)
-    write_table(ops.judge_events(events, t.shop_order), f"{root}/order_event_verdicts.parquet")
-    return write_tables(t.spark, job, {"shop_order": ops.replay_orders(events, t.shop_order)}, root)["shop_order"]
+    write_table(ops.judge_events(events, t.shop_order, prepared), f"{root}/order_event_verdicts.parquet")
+    replayed = ops.replay_orders(events, t.shop_order, prepared)
+    return write_tables(t.spark, job, {"shop_order": replayed}, root)["shop_order"]
 
 
 def order_event_replay(spark: SparkSession, base: str) -> DataFrame:
@@ -32,8 +34,9 @@ def order_event_replay(spark: SparkSession, base: str) -> DataFrame:
 def _apply_one_kind(spark: SparkSession, base: str, kind: str) -> DataFrame:
     t = ShopTables(spark, base)
     events = ops.distinct_events(t.order_event, (kind,))
-    write_tables(spark, f"apply_{kind}", {"shop_order": ops.replay_orders(events, t.shop_order)})
-    return ops.judge_events(events, t.shop_order)
+    prepared = ops.lifecycle_steps(events, t.shop_order)
+    write_tables(spark, f"apply_{kind}", {"shop_order": ops.replay_orders(events, t.shop_order, prepared)})
+    return ops.judge_events(events, t.shop_order, prepared)
 
 
 def apply_payments(spark: SparkSession, base: str) -> DataFrame:
