@@ -96,13 +96,15 @@ def validate_orders(order_request: DataFrame, shop_product: DataFrame) -> DataFr
     )
 
 
-def place_orders(validated: DataFrame, shop_order: DataFrame) -> DataFrame:
+def place_orders(validated: DataFrame, shop_order: DataFrame | None = None, start: int | None = None) -> DataFrame:
     """New headers for valid requests, ids continuing from the stored maximum in seq order.
 
-    Returns the header columns plus ``seq`` so lines and verdicts can refer to it.
+    The maximum comes from ``shop_order`` or is given as ``start``.  Returns the
+    header columns plus ``seq`` so lines and verdicts can refer to it.
     """
     valid = validated.filter(F.col("error").isNull())
-    numbered = number_rows(valid, ["seq"], "order_id", max_id(shop_order, "order_id"))
+    first = max_id(shop_order, "order_id") if start is None else start
+    numbered = number_rows(valid, ["seq"], "order_id", first)
     return numbered.select(
         "seq",
         "order_id",

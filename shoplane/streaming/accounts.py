@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -82,7 +83,10 @@ def account_request_stream(
     stateful_rows = fresh.filter(
         (is_reg & F.col("_field_error").isNull()) | ((F.col("action") == ops.DELETE_ACTION) & F.col("_key").isNotNull())
     )
-    stored = shop_user.select(fold("email").alias("_key"), F.col("user_id").alias("stored_id"))
+    # Read the stored users once and keep them cached for the stream-static join of every batch.
+    stored = shop_user.select(fold("email").alias("_key"), F.col("user_id").alias("stored_id")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     judged = (
         stateful_rows.join(stored, "_key", "left")
         .select("_key", "seq", "action", "email", "forename", "surname", "role", "stored_id")

@@ -17,6 +17,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -110,6 +111,8 @@ def _judge_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 def judged_event_stream(events: DataFrame, shop_order: DataFrame) -> DataFrame:
     """Streaming verdicts with the order state after each request (new_* columns)."""
     fresh = events.dropDuplicates(["seq"]).withColumn("_oid", parse_integer("order_id"))
+    # The stored orders are read once and cached for every micro-batch of the stream-static join;
+    # a lost cache block is recomputed from the snapshot.
     orders = shop_order.select(
         F.col("order_id").alias("_order"),
         F.col("price").alias("_price"),
@@ -117,7 +120,7 @@ def judged_event_stream(events: DataFrame, shop_order: DataFrame) -> DataFrame:
         F.col("paid").alias("_paid"),
         F.col("status").alias("_status"),
         F.col("courier_account").alias("_courier"),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     keyed = fresh.filter(F.col("_oid").isNotNull() & (F.col("_oid") > 0))
     stateful = (
         keyed.join(orders, F.col("_oid") == F.col("_order"), "left")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,14 +70,14 @@ def live_product_statistics(
     root = run_dir(spark, "live_product_statistics", run)
     events = read_stream(spark, source or table_path(base, "order_event"), schemas.ORDER_EVENT, max_files_per_trigger)
     shop_order = read_table(spark, base, "shop_order")
-    order_line = read_table(spark, base, "order_line")
+    open_units = _open_order_units(spark, base, root).persist(StorageLevel.MEMORY_AND_DISK)
 
     def save(batch: DataFrame, batch_id: int) -> None:
         delivered = batch.filter(F.col("accepted") & (F.col("kind") == "deliver")).select(F.col("_oid").alias("order_id"))
         moved = (
-            order_line.join(delivered, "order_id", "left_semi")
+            open_units.join(delivered, "order_id", "left_semi")
             .groupBy("product_id")
-            .agg(F.sum("quantity").cast("bigint").alias("moved"))
+            .agg(F.sum("units").cast("bigint").alias("moved"))
         )
         write_batch(moved, root, MOVED, batch_id)
 
@@ -83,6 +85,30 @@ def live_product_statistics(
     return live_report(spark, base, root)
 
 
+def _open_order_units(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """Units per (order, product) of the orders not yet complete, prepared once per run.
+
+    Only these orders can be delivered by the stream, so micro-batches look up
+    deliveries here instead of in every order line.  The table is sorted by
+    order id, so Parquet statistics let a lookup skip most of it.
+    """
+    path = f"{root}/open_order_units"
+    schema = "order_id long, product_id long, units long"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        pass
+    open_orders = read_table(spark, base, "shop_order").filter(F.col("status") != "COMPLETE").select("order_id")
+    units = (
+        read_table(spark, base, "order_line")
+        .join(open_orders, "order_id", "left_semi")
+        .groupBy("order_id", "product_id")
+        .agg(F.sum("quantity").cast("bigint").alias("units"))
+    )
+    units.repartitionByRange("order_id").sortWithinPartitions("order_id").write.mode("overwrite").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def live_report(spark: SparkSession, base: str, root: str) -> DataFrame:
     """The product report as of the last committed micro-batch."""
     moved = (
