@@ -38,11 +38,6 @@ def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, name, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
-    """All rows written by ``write_batch`` under ``name``, with their ``batch_id``."""
-    return spark.read.schema(schema.add("batch_id", "long")).option("basePath", f"{root}/{name}").parquet(f"{root}/{name}")
-
-
 def run_until_caught_up(
     stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str
 ) -> None:

@@ -144,3 +144,25 @@ def test_feed_files_round_trip_over_many_splits(spark, base):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == sorted(map(tuple, lines.select("feed_id", "line_no", "line").collect()))
+
+
+def test_feeds_uploaded_as_files_load_like_the_feed_table(spark, base):
+    from pyspark.sql import functions as F
+
+    lines = spark.read.parquet(f"{base}/feed_line.parquet").dropDuplicates(["feed_id", "line_no"])
+    folder = os.path.join(tempfile.mkdtemp(prefix="feed-files-"), "uploads")
+    write_feed_files(lines, folder)
+    arrival = {
+        r.feed_id: r.t
+        for r in lines.groupBy("feed_id").agg(F.min("received_at").alias("t")).collect()
+    }
+    # Each uploaded file carries its feed's arrival time as its modification time.
+    for entry in os.listdir(folder):
+        if entry.startswith("feed_id="):
+            feed = entry.split("=", 1)[1]
+            stamp = arrival[feed].replace(tzinfo=dt.timezone.utc).timestamp()
+            for name in os.listdir(os.path.join(folder, entry)):
+                os.utime(os.path.join(folder, entry, name), (stamp, stamp))
+    got = sorted(map(tuple, feeds.load_feed_files(spark, base, folder).collect()))
+    want = sorted(map(tuple, feeds.catalog_feed_load(spark, base).collect()))
+    assert got == want
