@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shoplane import schemas
 from shoplane.functions.time import hour_start
-from shoplane.operators.reports import product_units
+from shoplane.operators.lifecycle import ORDER_EVENT_REPLAY_SQL
+from shoplane.operators.reports import PRODUCT_STATISTICS_SQL, product_units
 from shoplane.sources.tables import read_table, table_path
 from shoplane.streaming.common import read_stream, run_dir, run_until_caught_up, write_batch
 from shoplane.streaming.order_events import judged_event_stream
@@ -129,3 +130,14 @@ def live_report(spark: SparkSession, base: str, root: str) -> DataFrame:
         .filter((F.col("sold") > 0) | (F.col("waiting") > 0))
         .select("product_id", "name", "sold", "waiting")
     )
+
+
+# Expected-result SQL (DuckDB) for the final state of the two live reports.
+HOURLY_EVENT_COUNTS_SQL = """
+SELECT date_trunc('hour', ts) AS window_start, kind, CAST(count(DISTINCT seq) AS BIGINT) AS events
+FROM order_event GROUP BY 1, 2
+"""
+
+LIVE_PRODUCT_STATISTICS_SQL = "WITH replayed AS (" + ORDER_EVENT_REPLAY_SQL + ") " + PRODUCT_STATISTICS_SQL.replace(
+    "JOIN shop_order o", "JOIN replayed o"
+)

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from conftest import assert_same_rows
 from shoplane.plans import lifecycle
 from shoplane.streaming import order_events
 
@@ -70,14 +71,16 @@ def test_hourly_counts_equal_whole_table_counts(spark, base, duck):
         _stage(parts, stage, i)
     from shoplane.streaming import reports
 
-    got = sorted(map(tuple, reports.hourly_event_counts(spark, base, source=stage, max_files_per_trigger=1).collect()))
+    hourly = reports.hourly_event_counts(spark, base, source=stage, max_files_per_trigger=1)
+    assert_same_rows(hourly, duck, reports.HOURLY_EVENT_COUNTS_SQL)
+    got = sorted(map(tuple, hourly.collect()))
     want = duck.execute(
         "SELECT date_trunc('hour', ts) AS h, kind, count(DISTINCT seq) FROM order_event GROUP BY 1, 2"
     ).fetchall()
     assert got == sorted((h, k, n) for h, k, n in want)
 
 
-def test_live_product_statistics_equal_report_on_replayed_orders(spark, base):
+def test_live_product_statistics_equal_report_on_replayed_orders(spark, base, duck):
     from shoplane.operators.reports import product_statistics
     from shoplane.streaming import reports
 
@@ -85,7 +88,9 @@ def test_live_product_statistics_equal_report_on_replayed_orders(spark, base):
     stage = tempfile.mkdtemp(prefix="live-stage-")
     for i in range(3):
         _stage(parts, stage, i)
-    got = sorted(map(tuple, reports.live_product_statistics(spark, base, source=stage, max_files_per_trigger=1).collect()))
+    live = reports.live_product_statistics(spark, base, source=stage, max_files_per_trigger=1)
+    assert_same_rows(live, duck, reports.LIVE_PRODUCT_STATISTICS_SQL)
+    got = sorted(map(tuple, live.collect()))
     replayed = lifecycle.order_event_replay(spark, base)
     lines = spark.read.parquet(f"{base}/order_line.parquet")
     products = spark.read.parquet(f"{base}/shop_product.parquet")
