@@ -20,7 +20,7 @@ from shoplane.plans.feeds import run_feed_load
 from shoplane.plans.lifecycle import run_replay
 from shoplane.plans.orders import run_order_intake
 from shoplane.session import new_run_dir
-from shoplane.sources.documents import names_document, write_document
+from shoplane.sources.documents import write_document_parts
 from shoplane.sources.tables import ShopTables
 
 STEPS = ("catalog", "orders", "lifecycle")
@@ -82,6 +82,6 @@ def shop_day_close(spark: SparkSession, base: str, run: str | None = None) -> Da
     ranked = report_ops.category_statistics(t.shop_category, t.product_link, t.order_line, t.shop_order)
     report = f"{root}/category_report"
     if _committed(spark, root, "report") is None:
-        write_document(names_document(ranked, "statistics", ["position"], "name"), f"{report}/attempt-{uuid.uuid4().hex}")
+        write_document_parts(ranked, "statistics", ["position"], f"{report}/attempt-{uuid.uuid4().hex}", value_col="name")
         _commit(spark, root, "report", report)
     return ranked

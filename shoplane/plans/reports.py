@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplane.operators import reports as ops
 from shoplane.session import new_run_dir
-from shoplane.sources.documents import names_document, report_document, write_document
+from shoplane.sources.documents import report_document, write_document, write_document_parts
 from shoplane.sources.tables import ShopTables
 
 
@@ -22,9 +22,16 @@ def product_statistics_document(spark: SparkSession, base: str) -> DataFrame:
 
 
 def product_statistics_report(spark: SparkSession, base: str) -> DataFrame:
-    """Compute the product report, publish its document and return its rows."""
-    write_document(product_statistics_document(spark, base), new_run_dir(spark, "product_statistics_report"))
-    return product_statistics(spark, base).select("name", "sold", "waiting")
+    """Compute the product report, publish ``{"statistics": [...]}`` sorted by name and return its rows.
+
+    The document is written by many tasks, one entry per line, so its size is
+    not limited by what one task or one row can hold.
+    """
+    stats = product_statistics(spark, base).select("name", "sold", "waiting")
+    write_document_parts(
+        stats, "statistics", ["name"], new_run_dir(spark, "product_statistics_report"), entry_cols=["name", "sold", "waiting"]
+    )
+    return stats
 
 
 def export_report_json(spark: SparkSession, base: str) -> DataFrame:
@@ -42,9 +49,8 @@ def category_statistics(spark: SparkSession, base: str) -> DataFrame:
 def category_statistics_report(spark: SparkSession, base: str) -> DataFrame:
     """Rank categories, publish ``{"statistics": [names in position order]}`` and return the ranking."""
     ranked = category_statistics(spark, base)
-    write_document(
-        names_document(ranked, "statistics", ["position"], "name"),
-        new_run_dir(spark, "category_statistics_report"),
+    write_document_parts(
+        ranked, "statistics", ["position"], new_run_dir(spark, "category_statistics_report"), value_col="name"
     )
     return ranked
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplane.functions.ids import number_rows
+
 
 def document_from_array(array_col: Column, key: str) -> Column:
     """Compact JSON text ``{key: [...]}``; non-ASCII characters are written as they are."""
@@ -58,3 +60,40 @@ def write_json_lines(df: DataFrame, path: str) -> str:
     """Write one JSON document per row into a new folder."""
     df.write.mode("errorifexists").json(path)
     return path
+
+
+def _json_value(c: Column) -> Column:
+    """JSON text of one scalar value (strings quoted and escaped)."""
+    wrapped = F.to_json(F.array(c))
+    return F.substring(wrapped, F.lit(2), F.length(wrapped) - 2)
+
+
+def write_document_parts(
+    df: DataFrame, key: str, sort_cols: list[str], path: str, entry_cols: list[str] | None = None, value_col: str | None = None
+) -> str:
+    """Publish ``{key: [...]}`` without building it in one row or one task.
+
+    Entries are sorted by ``sort_cols`` (a total order) and numbered across
+    range partitions; each becomes one line of a text file, the first line
+    opening the document and the last one closing it.  Concatenating the part
+    files in name order gives the JSON document with one entry per line (raw
+    newlines appear only between entries).  Entries are objects of
+    ``entry_cols``, or plain values of ``value_col``.
+    """
+    entry = F.to_json(F.struct(*[F.col(c) for c in entry_cols])) if entry_cols else _json_value(F.col(value_col))
+    entries = df.select(*[F.col(c) for c in sort_cols], entry.alias("_json"))
+    numbered = number_rows(entries, sort_cols, "_entry_no")
+    total = entries.agg(F.count(F.lit(1))).scalar()
+    opening = '{"' + key + '":['
+    line = F.concat(
+        F.when(F.col("_entry_no") == 1, F.lit(opening)).otherwise(F.lit(",")),
+        F.col("_json"),
+        F.when(F.col("_entry_no") == total, F.lit("]}")).otherwise(F.lit("")),
+    )
+    if df.limit(1).count() == 0:
+        df.sparkSession.createDataFrame([(opening + "]}",)], "value string").coalesce(1).write.mode(
+            "errorifexists"
+        ).text(path)
+        return path
+    numbered.select(line.alias("value")).write.mode("errorifexists").text(path)
+    return path

@@ -53,3 +53,33 @@ def test_table_and_document_round_trip(spark, base):
     (text,) = [open(os.path.join(root, "doc", f), encoding="utf-8").read() for f in os.listdir(os.path.join(root, "doc")) if f.startswith("part-")]
     parsed = json.loads(text)
     assert [e["product_id"] for e in parsed["products"]] == sorted(r.product_id for r in df.collect())
+
+
+def _concatenated(folder):
+    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    text = "".join(open(os.path.join(folder, f), encoding="utf-8").read() for f in parts)
+    json.loads(text)
+    return text.replace("\n", "")
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_document_parts_equal_the_one_row_document(spark, base, partitions):
+    from shoplane.plans import reports
+    from shoplane.sources.documents import names_document, write_document_parts
+
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        stats = reports.product_statistics(spark, base)
+        root = tempfile.mkdtemp(prefix="parts-")
+        write_document_parts(stats, "statistics", ["name"], os.path.join(root, "p"), entry_cols=["name", "sold", "waiting"])
+        one_row = report_document(stats, "statistics", ["name"], ["name", "sold", "waiting"]).first()["document"]
+        assert _concatenated(os.path.join(root, "p")) == one_row
+        ranked = reports.category_statistics(spark, base)
+        write_document_parts(ranked, "statistics", ["position"], os.path.join(root, "c"), value_col="name")
+        names = names_document(ranked, "statistics", ["position"], "name").first()["document"]
+        assert _concatenated(os.path.join(root, "c")) == names
+        empty = stats.limit(0)
+        write_document_parts(empty, "statistics", ["name"], os.path.join(root, "e"), entry_cols=["name"])
+        assert _concatenated(os.path.join(root, "e")) == '{"statistics":[]}'
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
