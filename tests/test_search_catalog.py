@@ -136,3 +136,28 @@ def test_category_sales_by_normal_name_matches_expected_sql(spark, base, duck):
     from shoplane.plans import reports
 
     assert total == sum(r.sold for r in reports.category_statistics(spark, base).collect())
+
+
+def test_user_documents_spell_each_users_orders(spark, base):
+    import os
+    import tempfile
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="user-docs-"), "docs")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        hist = history.order_history(spark, base)
+        history_ops.user_document_lines(hist).write.text(folder)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    lines = [line for f in parts for line in open(os.path.join(folder, f), encoding="utf-8").read().splitlines()]
+    docs, current = [], ""
+    for line in lines:
+        if line.startswith('{"user_email":') and current:
+            docs.append(json.loads(current))
+            current = ""
+        current += line
+    docs.append(json.loads(current))
+    want = {r.user_email: [o.order_id for o in r.orders] for r in history_ops.order_history_export(hist).collect()}
+    assert {d["user_email"]: [o["order_id"] for o in d["orders"]] for d in docs} == want
+    assert len(docs) == len(want)
