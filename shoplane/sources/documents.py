@@ -56,12 +56,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
-def write_json_lines(df: DataFrame, path: str) -> str:
-    """Write one JSON document per row into a new folder."""
-    df.write.mode("errorifexists").json(path)
-    return path
-
-
 def _json_value(c: Column) -> Column:
     """JSON text of one scalar value (strings quoted and escaped)."""
     wrapped = F.to_json(F.array(c))
