@@ -201,3 +201,11 @@ SELECT lower(regexp_replace(c.name, '^\\s+|\\s+$', '', 'g')) AS norm_name, CAST(
 FROM shop_category c LEFT JOIN sold s ON s.category_id = c.category_id
 GROUP BY 1
 """
+
+PURGE_CATALOG_SQL = """
+SELECT 'shop_product' AS table_name, CAST(0 AS BIGINT) AS rows
+UNION ALL SELECT 'shop_category', 0
+UNION ALL SELECT 'product_link', 0
+UNION ALL SELECT 'order_line', 0
+UNION ALL SELECT 'shop_order', count(*) FROM shop_order
+"""

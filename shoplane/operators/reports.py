@@ -494,3 +494,9 @@ USER_DIRECTORY_SQL = """
 SELECT role, lower(regexp_extract(email, '[^@]*$')) AS domain, CAST(count(*) AS BIGINT) AS users
 FROM shop_user GROUP BY 1, 2
 """
+
+EXPORT_REPORT_JSON_SQL = f"""
+SELECT '{{"statistics":[' || coalesce(string_agg(CAST(json_object('name', name, 'sold', sold, 'waiting', waiting) AS VARCHAR),
+                                                ',' ORDER BY name COLLATE "binary"), '') || ']}}' AS document
+FROM ({PRODUCT_STATISTICS_SQL}) s
+"""

@@ -29,6 +29,7 @@ CASES = [
     ("order_price_audit", ops.ORDER_PRICE_AUDIT_SQL),
     ("stalled_paid_orders", ops.STALLED_PAID_ORDERS_SQL),
     ("user_directory", ops.USER_DIRECTORY_SQL),
+    ("export_report_json", ops.EXPORT_REPORT_JSON_SQL),
 ]
 
 

@@ -124,6 +124,10 @@ def test_deletes_leave_no_orphans(spark):
     assert k2.count() == 0
 
 
+def test_purge_matches_expected_sql(spark, base, duck):
+    assert_same_rows(catalog.purge_catalog(spark, base), duck, catalog_ops.PURGE_CATALOG_SQL)
+
+
 def test_purge_keeps_order_headers(spark, base):
     got = {r.table_name: r.rows for r in catalog.purge_catalog(spark, base).collect()}
     stored = spark.read.parquet(f"{base}/shop_order.parquet").count()
