@@ -158,3 +158,43 @@ SELECT x.category_id AS category_a, y.category_id AS category_b, CAST(count(*) A
 FROM b x JOIN b y ON x.order_id = y.order_id AND x.category_id < y.category_id
 GROUP BY 1, 2 HAVING count(*) >= 5
 """
+
+# Expected-result SQL (DuckDB): components by recursive reachability, fine for the test tables.
+ACCOUNT_IDENTITY_CLUSTERS_SQL = r"""
+WITH RECURSIVE
+pairs AS (
+  SELECT DISTINCT 'e:' || lower(user_email) AS e, 'a:' || regexp_replace(lower(customer_account), '^0x', '') AS a
+  FROM shop_order
+  UNION
+  SELECT DISTINCT 'e:' || lower(user_email), 'a:' || regexp_replace(lower(address), '^0x', '')
+  FROM order_request WHERE regexp_full_match(address, '(0x)?[0-9a-fA-F]{40}')),
+edges AS (SELECT e AS src, a AS dst FROM pairs UNION SELECT a, e FROM pairs),
+reach(node, label) AS (
+  SELECT src, src FROM edges
+  UNION
+  SELECT e.dst, r.label FROM reach r JOIN edges e ON e.src = r.node),
+comp AS (SELECT node, min(label) AS label FROM reach GROUP BY node),
+members AS (
+  SELECT label, min(CASE WHEN node LIKE 'e:%' THEN substr(node, 3) END) AS cluster_id,
+         count(*) FILTER (WHERE node LIKE 'e:%') AS emails, count(*) FILTER (WHERE node LIKE 'a:%') AS accounts
+  FROM comp GROUP BY label)
+SELECT substr(c.node, 3) AS email, m.cluster_id, CAST(m.emails AS BIGINT) AS emails, CAST(m.accounts AS BIGINT) AS accounts
+FROM comp c JOIN members m ON m.label = c.label
+WHERE c.node LIKE 'e:%'
+"""
+
+COPURCHASE_PRODUCT_CLUSTERS_SQL = r"""
+WITH RECURSIVE
+b AS (SELECT DISTINCT order_id, product_id FROM order_line),
+pairs AS (
+  SELECT x.product_id AS a, y.product_id AS b FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+  GROUP BY 1, 2 HAVING count(*) >= 3),
+edges AS (SELECT a AS src, b AS dst FROM pairs UNION SELECT b, a FROM pairs),
+reach(node, label) AS (
+  SELECT src, src FROM edges
+  UNION
+  SELECT e.dst, r.label FROM reach r JOIN edges e ON e.src = r.node),
+comp AS (SELECT node, min(label) AS label FROM reach GROUP BY node)
+SELECT node AS product_id, label AS cluster_id, CAST(count(*) OVER (PARTITION BY label) AS BIGINT) AS cluster_size
+FROM comp
+"""

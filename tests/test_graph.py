@@ -6,6 +6,8 @@ import itertools
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from conftest import assert_same_rows
 from shoplane.operators import graph as ops
 from shoplane.plans import graph
@@ -100,3 +102,14 @@ def test_giant_orders_emit_no_pairs_and_stay_exact(spark):
     for giant_size in (1, 5, 1000):
         got = {(r.a, r.b): r.orders for r in ops.copurchase_pairs(baskets, "product_id", 3, giant_size).collect()}
         assert got == want
+
+
+@pytest.mark.parametrize(
+    "name,sql",
+    [
+        ("account_identity_clusters", ops.ACCOUNT_IDENTITY_CLUSTERS_SQL),
+        ("copurchase_product_clusters", ops.COPURCHASE_PRODUCT_CLUSTERS_SQL),
+    ],
+)
+def test_clusters_match_expected_sql(spark, base, duck, name, sql):
+    assert_same_rows(getattr(graph, name)(spark, base), duck, sql)
