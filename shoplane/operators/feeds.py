@@ -47,10 +47,12 @@ def validate_lines(feed_line: DataFrame, shop_product: DataFrame) -> DataFrame:
     """
     parsed = parse_feed_lines(feed_line)
     catalog = shop_product.select(fold("name").alias("_key")).distinct().withColumn("_in_catalog", F.lit(True))
+    parsed = parsed.withColumn("_price", parse_price("price")).withColumn("_key", fold("name"))
+    # Lines without a name skip the catalog lookup, so they never share one join key.
     lines = (
-        parsed.withColumn("_price", parse_price("price"))
-        .withColumn("_key", fold("name"))
+        parsed.filter(F.col("_key").isNotNull())
         .join(catalog, "_key", "left")
+        .unionByName(parsed.filter(F.col("_key").isNull()), allowMissingColumns=True)
     )
     shape_ok = F.col("n_fields") == 3
     price_ok = F.col("_price").isNotNull() & (F.col("_price") > 0)

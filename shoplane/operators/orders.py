@@ -50,7 +50,12 @@ def priced_items(items: DataFrame, shop_product: DataFrame) -> DataFrame:
     prices = shop_product.select(
         F.col("product_id").alias("_pid"), F.col("price").cast("decimal(18,2)").alias("unit_price")
     )
-    looked_up = items.join(prices, F.col("product_id") == F.col("_pid"), "left")
+    # Items whose id is not an integer skip the lookup, so they never share one join key.
+    keyed = items.filter(F.col("product_id").isNotNull())
+    unkeyed = items.filter(F.col("product_id").isNull())
+    looked_up = keyed.join(prices, F.col("product_id") == F.col("_pid"), "left").unionByName(
+        unkeyed, allowMissingColumns=True
+    )
     rule = (
         F.when(F.col("id").isNull(), F.lit(2))
         .when(F.col("quantity").isNull(), F.lit(3))
