@@ -146,3 +146,42 @@ def test_catalog_feed_stream_loads_feeds(spark, base):
     n_feeds = spark.read.parquet(f"{base}/feed_line.parquet").select("feed_id").distinct().count()
     assert len({r.feed_id for r in verdicts}) == n_feeds
     assert any(r.accepted for r in verdicts) and any(not r.accepted for r in verdicts)
+
+
+def test_hourly_counts_survive_restart(spark, base, duck):
+    from shoplane.streaming import reports
+
+    parts = _split_input(spark, base, "order_event", 3)
+    stage = tempfile.mkdtemp(prefix="hourly-restart-")
+    run = os.path.join(tempfile.mkdtemp(prefix="hourly-run-"), "run")
+    _stage(parts, stage, 0)
+    reports.hourly_event_counts(spark, base, run=run, source=stage, max_files_per_trigger=1).count()
+    for i in (1, 2):
+        _stage(parts, stage, i)
+    hourly = reports.hourly_event_counts(spark, base, run=run, source=stage, max_files_per_trigger=1)
+    assert_same_rows(hourly, duck, reports.HOURLY_EVENT_COUNTS_SQL)
+
+
+def test_lower_seq_in_a_later_batch_is_late(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from shoplane import schemas
+
+    # Made-up orders and requests: order 1 is paid in the first batch, then an older request arrives.
+    base = tempfile.mkdtemp(prefix="late-base-")
+    customer = "0x" + "a" * 40
+    t0 = dt.datetime(2025, 1, 1)
+    spark.createDataFrame(
+        [(1, 10.0, "CREATED", t0, "c@x.example", customer, False, None)], schemas.SHOP_ORDER
+    ).write.parquet(os.path.join(base, "shop_order.parquet"))
+    stage = tempfile.mkdtemp(prefix="late-stage-")
+    for i, rows in enumerate([[(10, "pay", "1", customer, Decimal("10"))], [(5, "pay", "1", customer, Decimal("10")), (10, "pay", "1", customer, Decimal("10"))]]):
+        folder = os.path.join(tempfile.mkdtemp(prefix="late-part-"), "p")
+        spark.createDataFrame([(s, t0, k, o, a, b) for s, k, o, a, b in rows], schemas.ORDER_EVENT).coalesce(1).write.parquet(folder)
+        (name,) = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+        target = os.path.join(stage, f"p{i}.parquet")
+        shutil.copy(os.path.join(folder, name), target)
+        os.utime(target, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
+    got = {r.seq: (r.accepted, r.error) for r in order_events.order_event_stream(spark, base, source=stage, max_files_per_trigger=1).collect()}
+    assert got == {10: (True, None), 5: (False, "Late event.")}
