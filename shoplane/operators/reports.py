@@ -179,6 +179,35 @@ def order_status_funnel(shop_order: DataFrame) -> DataFrame:
     return counts.select("status", "paid", "orders", (F.col("orders") / total).cast("double").alias("share"))
 
 
+def repeat_buyer_rate(shop_order: DataFrame, within_days: int = 30) -> DataFrame:
+    """Per month of a customer's first order: customers, those who ordered again within ``within_days``, and the share.
+
+    Customers are lower-cased buyer emails.  The second order is the earliest
+    order after the first (by time, then order id); both come from one grouped
+    aggregation per customer, so a bulk buyer is combined map-side.
+    """
+    orders = shop_order.select(fold("user_email").alias("email"), F.struct("created_at", "order_id").alias("_o"))
+    firsts = orders.groupBy("email").agg(F.min("_o").alias("_first"))
+    seconds = (
+        orders.join(firsts, "email")
+        .filter(F.col("_o") > F.col("_first"))
+        .groupBy("email")
+        .agg(F.min("_o").alias("_second"))
+    )
+    per_customer = firsts.join(seconds, "email", "left").select(
+        F.trunc(F.to_date("_first.created_at"), "month").alias("month"),
+        (
+            F.col("_second").isNotNull()
+            & (micros_between(F.col("_first.created_at"), F.col("_second.created_at")) <= F.lit(within_days * 86_400_000_000))
+        ).alias("_repeat"),
+    )
+    return per_customer.groupBy("month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("customers"),
+        F.count_if("_repeat").cast("bigint").alias("repeat_customers"),
+        (F.count_if("_repeat") / F.count(F.lit(1))).cast("double").alias("repeat_rate"),
+    )
+
+
 # Lower bounds of the catalog price bands; the last band has no upper limit.
 PRICE_BAND_LOWS = [0, 10, 25, 50, 100, 250]
 
@@ -500,3 +529,15 @@ SELECT '{{"statistics":[' || coalesce(string_agg(CAST(json_object('name', name,
                                                 ',' ORDER BY name COLLATE "binary"), '') || ']}}' AS document
 FROM ({PRODUCT_STATISTICS_SQL}) s
 """
+
+REPEAT_BUYER_RATE_SQL = """
+WITH o AS (SELECT lower(user_email) AS email, created_at, order_id FROM shop_order),
+r AS (SELECT email, created_at, order_id,
+             row_number() OVER (PARTITION BY email ORDER BY created_at, order_id) AS n FROM o),
+c AS (SELECT f.email, f.created_at AS first_at, s.created_at AS second_at
+      FROM r f LEFT JOIN r s ON s.email = f.email AND s.n = 2 WHERE f.n = 1)
+SELECT CAST(date_trunc('month', first_at) AS DATE) AS month, CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE second_at <= first_at + INTERVAL 30 DAY) AS BIGINT) AS repeat_customers,
+       count(*) FILTER (WHERE second_at <= first_at + INTERVAL 30 DAY) / count(*) AS repeat_rate
+FROM c GROUP BY 1
+"""

@@ -121,3 +121,7 @@ def stalled_paid_orders(spark: SparkSession, base: str) -> DataFrame:
 
 def user_directory(spark: SparkSession, base: str) -> DataFrame:
     return ops.user_directory(ShopTables(spark, base).shop_user)
+
+
+def repeat_buyer_rate(spark: SparkSession, base: str) -> DataFrame:
+    return ops.repeat_buyer_rate(ShopTables(spark, base).shop_order)

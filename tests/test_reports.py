@@ -30,6 +30,7 @@ CASES = [
     ("stalled_paid_orders", ops.STALLED_PAID_ORDERS_SQL),
     ("user_directory", ops.USER_DIRECTORY_SQL),
     ("export_report_json", ops.EXPORT_REPORT_JSON_SQL),
+    ("repeat_buyer_rate", ops.REPEAT_BUYER_RATE_SQL),
 ]
 
 
