@@ -82,3 +82,17 @@ def test_read_shop_tables_matches_expected_sql(spark, base, duck):
     from shoplane.sources.tables import READ_SHOP_TABLES_SQL, read_shop_tables
 
     assert_same_rows(read_shop_tables(spark, base), duck, READ_SHOP_TABLES_SQL)
+
+
+def test_flagship_plan_prunes_columns_and_aggregates_before_the_shuffle(spark, base):
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        jobs.product_statistics(spark, base).explain(mode="formatted")
+    plan = out.getvalue()
+    assert "ReadSchema: struct<order_id:bigint,product_id:bigint,quantity:bigint>" in plan
+    assert "ReadSchema: struct<order_id:bigint,status:string>" in plan
+    assert "partial_sum" in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
