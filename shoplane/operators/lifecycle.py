@@ -75,14 +75,23 @@ def lifecycle_steps(events: DataFrame, shop_order: DataFrame) -> tuple[DataFrame
     joined = keyed.join(_order_state(shop_order), F.col("_oid") == F.col("_order"), "left")
     # Every step below reads these rows; materialise them once instead of re-running the scan,
     # de-duplication and join in each branch.
-    joined = checkpoint(joined.withColumns(
-        {
-            "_funds_ok": F.col("balance").isNotNull() & (F.col("balance").cast("double") >= F.col("_price")),
-            "_from_customer": F.coalesce(account_key("account") == F.col("_customer"), F.lit(False)),
-            "_address_given": F.col("account").isNotNull() & (F.col("account") != ""),
-            "_address_ok": is_account("account"),
-        }
-    ))
+    joined = checkpoint(
+        joined.select(
+            "seq",
+            "ts",
+            "kind",
+            "order_id",
+            "account",
+            "_oid",
+            "_order",
+            "_paid",
+            "_status",
+            (F.col("balance").isNotNull() & (F.col("balance").cast("double") >= F.col("_price"))).alias("_funds_ok"),
+            F.coalesce(account_key("account") == F.col("_customer"), F.lit(False)).alias("_from_customer"),
+            (F.col("account").isNotNull() & (F.col("account") != "")).alias("_address_given"),
+            is_account("account").alias("_address_ok"),
+        )
+    )
     known = joined.filter(F.col("_order").isNotNull())
 
     pay_ok = (F.col("kind") == "pay") & F.col("_funds_ok") & F.col("_from_customer") & ~F.col("_paid")
