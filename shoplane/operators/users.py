@@ -61,7 +61,7 @@ def process_account_requests(account_request: DataFrame, shop_user: DataFrame) -
             "_key": fold("email"),
             "_field_error": F.when(is_reg, registration_error()),
         }
-    )
+    ).drop("password")  # checked above; never carried into checkpoints or outputs
     stored = shop_user.select(fold("email").alias("_key"), F.col("user_id").alias("_stored_id"))
     # Only valid registrations and deletes naming an email change state; each email is one group.
     relevant = (
