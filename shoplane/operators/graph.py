@@ -61,7 +61,7 @@ def account_identity_clusters(shop_order: DataFrame, order_request: DataFrame) -
     labels = connected_components(edges)
     kinds = labels.select(
         "label",
-        F.when(F.col("node").startswith("e:"), F.substring("node", 3, 1 << 30)).alias("email"),
+        F.when(F.col("node").startswith("e:"), F.regexp_replace("node", "^e:", "")).alias("email"),
         F.when(F.col("node").startswith("a:"), F.col("node")).alias("_account"),
     )
     per_cluster = kinds.groupBy("label").agg(
