@@ -83,3 +83,11 @@ def test_document_parts_equal_the_one_row_document(spark, base, partitions):
         assert _concatenated(os.path.join(root, "e")) == '{"statistics":[]}'
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_command_line_runs_a_job(spark, base):
+    from shoplane.__main__ import main
+
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "result")
+    main(["plans.reports.order_status_funnel", base, out])
+    assert spark.read.parquet(out).count() > 0
