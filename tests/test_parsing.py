@@ -52,3 +52,18 @@ def test_integer_and_price_parsing(spark):
         else:
             assert got == want, (text, got, want)
     assert rows[values.index("2.675")].p == Decimal("2.68")
+
+
+def test_email_and_account_patterns_match_python_re(spark):
+    from shoplane.functions.parsing import ACCOUNT_PATTERN, EMAIL_PATTERN, is_account
+
+    # Made-up addresses over a small alphabet, plus a few hand-picked ones.
+    emails = _random_strings(["a", "B", "1", ".", "_", "-", "@", "c", "o", "m", "é"], 400, seed=7, max_len=14)
+    emails += ["a@b.com", "a.b@c.de", "a..b@c.de", "a@b.c", "-a@b.com", "a@b.com.", "a@b-c.org"]
+    accounts = ["0x" + "a" * 40, "A" * 40, "0X" + "a" * 40, "0x" + "g" * 40, "0x" + "a" * 39, "", "0xabc"]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(emails)], "i int, s string")
+    got = {r.i: r.ok for r in df.select("i", F.col("s").rlike(EMAIL_PATTERN).alias("ok")).collect()}
+    assert got == {i: re.search(EMAIL_PATTERN, s) is not None for i, s in enumerate(emails)}
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(accounts)], "i int, s string")
+    got = {r.i: r.ok for r in df.select("i", is_account("s").alias("ok")).collect()}
+    assert got == {i: re.search(ACCOUNT_PATTERN, s) is not None for i, s in enumerate(accounts)}
