@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplane import schemas
 from shoplane.functions.time import hour_start
@@ -13,10 +14,16 @@ from shoplane.operators.lifecycle import ORDER_EVENT_REPLAY_SQL
 from shoplane.operators.reports import PRODUCT_STATISTICS_SQL, product_units
 from shoplane.sources.tables import read_table, table_path
 from shoplane.streaming.common import read_stream, run_dir, run_until_caught_up, write_batch
+from shoplane.streaming.intake import written_before
 from shoplane.streaming.order_events import judged_event_stream
 
 HOURLY = "hourly_counts"
 MOVED = "moved_units"
+UPDATES = "report_updates"
+MOVED_SCHEMA = StructType([StructField("product_id", LongType()), StructField("moved", LongType())])
+UPDATE_SCHEMA = StructType(
+    [StructField("product_id", LongType()), StructField("sold", LongType()), StructField("waiting", LongType())]
+)
 
 
 def hourly_event_counts(
@@ -66,12 +73,15 @@ def live_product_statistics(
 
     Only an accepted delivery changes these numbers: its order's units move
     from waiting to sold.  Each micro-batch writes the units it moved per
-    product; the report is the stored figures plus every batch's moves.
+    product and the updated report rows of the products it touched (stored
+    figures plus every move so far); the report is the stored figures
+    overlaid with the latest update of each product.
     """
     root = run_dir(spark, "live_product_statistics", run)
     events = read_stream(spark, source or table_path(base, "order_event"), schemas.ORDER_EVENT, max_files_per_trigger)
     shop_order = read_table(spark, base, "shop_order")
     open_units = _open_order_units(spark, base, root).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = product_units(read_table(spark, base, "order_line"), shop_order).persist(StorageLevel.MEMORY_AND_DISK)
 
     def save(batch: DataFrame, batch_id: int) -> None:
         delivered = batch.filter(F.col("accepted") & (F.col("kind") == "deliver")).select(F.col("_oid").alias("order_id"))
@@ -79,8 +89,18 @@ def live_product_statistics(
             open_units.join(delivered, "order_id", "left_semi")
             .groupBy("product_id")
             .agg(F.sum("units").cast("bigint").alias("moved"))
-        )
+        ).persist()
         write_batch(moved, root, MOVED, batch_id)
+        earlier = written_before(spark, root, MOVED, MOVED_SCHEMA, batch_id)
+        so_far = moved if earlier is None else moved.unionByName(earlier.join(moved.select("product_id"), "product_id", "left_semi"))
+        totals = so_far.groupBy("product_id").agg(F.sum("moved").alias("_moved"))
+        updated = stored.join(totals, "product_id").select(
+            "product_id",
+            (F.col("sold") + F.col("_moved")).cast("bigint").alias("sold"),
+            (F.col("waiting") - F.col("_moved")).cast("bigint").alias("waiting"),
+        )
+        write_batch(updated, root, UPDATES, batch_id)
+        moved.unpersist()
 
     run_until_caught_up(judged_event_stream(events, shop_order), save, f"{root}/checkpoint")
     return live_report(spark, base, root)
@@ -111,22 +131,25 @@ def _open_order_units(spark: SparkSession, base: str, root: str) -> DataFrame:
 
 
 def live_report(spark: SparkSession, base: str, root: str) -> DataFrame:
-    """The product report as of the last committed micro-batch."""
-    moved = (
-        spark.read.schema("product_id long, moved long, batch_id long")
-        .option("basePath", f"{root}/{MOVED}")
-        .parquet(f"{root}/{MOVED}")
-        .groupBy("product_id")
-        .agg(F.sum("moved").alias("moved"))
-    )
+    """The product report as of the last committed micro-batch: stored figures overlaid with the latest updates."""
     stored = product_units(read_table(spark, base, "order_line"), read_table(spark, base, "shop_order"))
-    shifted = stored.join(moved, "product_id", "left").select(
-        "product_id",
-        (F.col("sold") + F.coalesce("moved", F.lit(0))).cast("bigint").alias("sold"),
-        (F.col("waiting") - F.coalesce("moved", F.lit(0))).cast("bigint").alias("waiting"),
-    )
+    try:
+        updates = (
+            spark.read.schema(StructType(UPDATE_SCHEMA.fields + [StructField("batch_id", LongType())]))
+            .option("basePath", f"{root}/{UPDATES}")
+            .parquet(f"{root}/{UPDATES}")
+        )
+    except AnalysisException:
+        updates = None
+    if updates is not None:
+        latest = updates.groupBy("product_id").agg(F.max_by(F.struct("sold", "waiting"), "batch_id").alias("_u"))
+        stored = stored.join(latest, "product_id", "left").select(
+            "product_id",
+            F.coalesce(F.col("_u.sold"), F.col("sold")).alias("sold"),
+            F.coalesce(F.col("_u.waiting"), F.col("waiting")).alias("waiting"),
+        )
     return (
-        shifted.join(read_table(spark, base, "shop_product").select("product_id", "name"), "product_id")
+        stored.join(read_table(spark, base, "shop_product").select("product_id", "name"), "product_id")
         .filter((F.col("sold") > 0) | (F.col("waiting") > 0))
         .select("product_id", "name", "sold", "waiting")
     )
