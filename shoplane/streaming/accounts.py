@@ -31,6 +31,10 @@ OUT_SCHEMA = (
     "forename string, surname string, role string"
 )
 STATE_SCHEMA = "present boolean, user_id long"
+# Values used inside the state function, bound here so the shipped function carries only strings.
+DELETE_ACTION = ops.DELETE_ACTION
+UNKNOWN_USER = ops.UNKNOWN_USER
+EMAIL_TAKEN = ops.EMAIL_TAKEN
 
 
 def _apply_email(first_new_id: int):
@@ -44,14 +48,14 @@ def _apply_email(first_new_id: int):
             user_id = int(stored.iloc[0]) if present else None
         out = []
         for row in rows.itertuples(index=False):
-            if row.action == ops.DELETE_ACTION:
+            if row.action == DELETE_ACTION:
                 if present:
                     out.append((row.seq, row.action, row.email, True, None, user_id, None, None, None))
                     present, user_id = False, None
                 else:
-                    out.append((row.seq, row.action, row.email, False, ops.UNKNOWN_USER, None, None, None, None))
+                    out.append((row.seq, row.action, row.email, False, UNKNOWN_USER, None, None, None, None))
             elif present:
-                out.append((row.seq, row.action, row.email, False, ops.EMAIL_TAKEN, None, None, None, None))
+                out.append((row.seq, row.action, row.email, False, EMAIL_TAKEN, None, None, None, None))
             else:
                 present, user_id = True, first_new_id + int(row.seq)
                 out.append((row.seq, row.action, row.email, True, None, user_id, row.forename, row.surname, row.role))

@@ -11,11 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+import shoplane
 from shoplane.session import new_run_dir
 
+# Stream state functions run in Python workers, which need not have this package
+# installed: ship its code with the functions instead of importing it there.
+cloudpickle.register_pickle_by_value(shoplane)
+
 
 def read_stream(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream Parquet files from a folder, or from a single-file table such as ``.../order_event.parquet``."""

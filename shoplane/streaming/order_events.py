@@ -29,6 +29,15 @@ from shoplane.sources.tables import read_table, table_path
 from shoplane.streaming.common import read_stream, run_dir, run_until_caught_up, write_batch
 
 LATE = "Late event."
+# Messages used inside the state function, bound here so the shipped function carries only strings.
+INVALID_ID = rules.INVALID_ID
+NO_FUNDS = rules.NO_FUNDS
+NOT_CUSTOMER = rules.NOT_CUSTOMER
+ALREADY_PAID = rules.ALREADY_PAID
+MISSING_ADDRESS = rules.MISSING_ADDRESS
+INVALID_ADDRESS = rules.INVALID_ADDRESS
+NOT_PAID = rules.NOT_PAID
+UNKNOWN_KIND = rules.UNKNOWN_KIND
 
 _ACCOUNT = re.compile(r"(0x)?[0-9a-fA-F]{40}")
 
@@ -63,41 +72,41 @@ def _judge_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     for row in rows.itertuples(index=False):
         err = None
         if not known:
-            err = rules.INVALID_ID
+            err = INVALID_ID
         elif last_seq is not None and row.seq <= last_seq:
             err = LATE
         else:
             from_customer = _key(row.account) is not None and _key(row.account) == row.customer
             if row.kind == "pay":
                 if row.balance is None or pd.isna(row.balance) or float(row.balance) < float(row.price):
-                    err = rules.NO_FUNDS
+                    err = NO_FUNDS
                 elif not from_customer:
-                    err = rules.NOT_CUSTOMER
+                    err = NOT_CUSTOMER
                 elif paid:
-                    err = rules.ALREADY_PAID
+                    err = ALREADY_PAID
                 else:
                     paid = True
             elif row.kind == "pickup":
                 account = None if row.account is None or pd.isna(row.account) else row.account
                 if status != "CREATED":
-                    err = rules.INVALID_ID
+                    err = INVALID_ID
                 elif account is None or account == "":
-                    err = rules.MISSING_ADDRESS
+                    err = MISSING_ADDRESS
                 elif not _ACCOUNT.fullmatch(account):
-                    err = rules.INVALID_ADDRESS
+                    err = INVALID_ADDRESS
                 elif not paid:
-                    err = rules.NOT_PAID
+                    err = NOT_PAID
                 else:
                     status, courier = "PENDING", "0x" + _key(account)
             elif row.kind == "deliver":
                 if status != "PENDING":
-                    err = rules.INVALID_ID
+                    err = INVALID_ID
                 elif not from_customer:
-                    err = rules.NOT_CUSTOMER
+                    err = NOT_CUSTOMER
                 else:
                     status = "COMPLETE"
             else:
-                err = rules.UNKNOWN_KIND
+                err = UNKNOWN_KIND
             last_seq = row.seq
         out.append((row.seq, row.ts, row.kind, row.order_id, err is None, err, key[0], paid, status, courier))
     if known:
