@@ -185,3 +185,26 @@ def test_lower_seq_in_a_later_batch_is_late(spark):
         os.utime(target, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
     got = {r.seq: (r.accepted, r.error) for r in order_events.order_event_stream(spark, base, source=stage, max_files_per_trigger=1).collect()}
     assert got == {10: (True, None), 5: (False, "Late event.")}
+
+
+def test_stream_runs_where_workers_cannot_import_the_package():
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    code = f"""
+import sys
+sys.path.insert(0, {repo!r})
+from shoplane.session import build_session
+from shoplane.streaming import order_events
+spark = build_session("local[2]")
+print(order_events.order_event_stream(spark, {small!r}).count())
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run(
+        [sys.executable, "-c", code], cwd=tempfile.mkdtemp(prefix="elsewhere-"), env=env,
+        capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert int(done.stdout.strip().splitlines()[-1]) > 0
