@@ -18,6 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplane.llm.bpe import Tokenizer
+from shoplane.session import checkpoint
+
 PACKED = "bin_id long, position long, doc_id {key}, start long, length long, bin_filled long"
 
 
@@ -53,6 +56,17 @@ def best_fit(pieces: list[tuple[int, int, int]], capacity: int, share: float = 0
     return placed
 
 
+def token_lengths(documents: DataFrame, tokenizer: Tokenizer, text: str = "text", key: str = "doc_id", source: str = "source") -> DataFrame:
+    """What ``pack`` needs: per row the key, its number of tokens, its source, and a digest of the text as its cluster."""
+    rows = documents.select(
+        F.col(key),
+        F.size(tokenizer.encode(F.col(text))).alias("length"),
+        F.col(source).alias("source"),
+        F.sha2(F.col(text).cast("binary"), 256).alias("cluster"),
+    )
+    return checkpoint(rows)
+
+
 def pack(documents: DataFrame, capacity: int = 2048, share: float = 0.5, shard_pieces: int = 8192, key: str = "doc_id") -> DataFrame:
     """Place every document of ``key``, ``length``, ``source`` and ``cluster`` in bins of ``capacity``.
 

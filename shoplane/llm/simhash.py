@@ -24,7 +24,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.operators.graph import connected_components
@@ -56,16 +56,16 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle: int = 4, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``key`` and the fingerprint (as a signed long) of every row."""
+    """``key``, a hash of the text as ``mark``, and the fingerprint (as a signed long) as ``print`` of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["key", "print"])
+            prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(2)], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(prints.view(np.int64))], ["key", "mark", "print"])
 
     kind = documents.schema[key].dataType.simpleString()
-    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, f"key {kind}, print long").select(F.col("key").alias(key), "print")
+    rows = documents.select(F.col(key).alias("key"), F.xxhash64(text).alias("mark"), F.col(text).alias("text"))
+    return rows.mapInArrow(run, f"key {kind}, mark long, print long").withColumnRenamed("key", key)
 
 
 def masks(radius: int) -> list[int]:
@@ -147,6 +147,17 @@ def halfway_links(prints: DataFrame, radius: int) -> DataFrame:
     )
 
 
+def choose_first(found: DataFrame, first: Column, radius: int, crowd: int) -> DataFrame:
+    """For each ``print`` the smallest value of ``first`` that links lead to: ``print``, ``chosen``."""
+    distinct = checkpoint(found.groupBy("print").agg(F.min(first).alias("first")))
+    labels = connected_components(links(distinct.select("print"), radius, crowd))
+    grouped = distinct.join(labels.select(F.col("node").alias("print"), "label"), "print", "left").select(
+        "print", "first", F.coalesce("label", "print").alias("label")
+    )
+    smallest = grouped.groupBy("label").agg(F.min("first").alias("chosen"))
+    return grouped.join(smallest, "label").select("print", "chosen")
+
+
 def group_copies(
     documents: DataFrame, shingle: int = 4, radius: int = 4, text: str = "text", key: str = "doc_id", crowd: int = 4096
 ) -> DataFrame:
@@ -156,12 +167,21 @@ def group_copies(
     key never names a group that has another key.  Repeated rows give repeated
     results; an empty table gives none.  Other columns are not read.
     """
-    found = checkpoint(fingerprints(documents, shingle, text, key))
-    distinct = checkpoint(found.groupBy("print").agg(F.min(key).alias("first")))
-    labels = connected_components(links(distinct.select("print"), radius, crowd))
-    grouped = distinct.join(labels.select(F.col("node").alias("print"), "label"), "print", "left").select(
-        "print", "first", F.coalesce("label", "print").alias("label")
-    )
-    smallest = grouped.groupBy("label").agg(F.min("first").alias("component_id"))
-    named = grouped.join(smallest, "label").select("print", "component_id")
+    found = checkpoint(fingerprints(documents, shingle, text, key)).drop("mark")
+    named = choose_first(found, F.col(key), radius, crowd).withColumnRenamed("chosen", "component_id")
     return found.join(named, "print").select(key, "print", "component_id")
+
+
+def drop_copies(
+    documents: DataFrame, shingle: int = 4, radius: int = 4, text: str = "text", key: str = "doc_id", crowd: int = 4096
+) -> DataFrame:
+    """The documents with one row left of each group that ``group_copies`` finds: that with the smallest key.
+
+    Null keys come last.  Of rows that share key and text one stays, whichever it is.
+    """
+    found = checkpoint(fingerprints(documents, shingle, text, key))
+    first = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("_key"), F.col("mark").alias("_mark"))
+    kept = choose_first(found, first, radius, crowd).select("chosen._key", "chosen._mark").distinct()
+    marked = documents.select("*", F.xxhash64(text).alias("_own_mark"))
+    same = (F.col("_own_mark") == F.col("_mark")) & F.col(key).eqNullSafe(F.col("_key"))
+    return marked.join(kept, same, "left_semi").dropDuplicates([key, "_own_mark"]).drop("_own_mark")

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from shoplane.llm.bitmaps import bitmap, holds, mixed
 from shoplane.llm.text import lists, word_hashes
 from shoplane.session import checkpoint, new_run_dir
 
@@ -42,13 +43,6 @@ def powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
-def mixed(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit values one to one."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
 class Edges:
     """The edges of a batch of documents, given as word hashes.
 
@@ -97,38 +91,20 @@ def repeated_anchors(hashed: DataFrame, window: int, anchor: int, slots: int) ->
             hashes, bounds = lists(batch.column(0))
             yield pa.RecordBatch.from_arrays([_signed(Edges(hashes.view(np.uint64), bounds, window, anchor).anchor)], ["anchor"])
 
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = []
-            for own in batch.column(1):
-                block = np.zeros(8192, bool)
-                block[np.asarray(own.values)] = True
-                packed.append(np.packbits(block).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["block", "bits"])
-
     anchors = hashed.select("hashes").mapInArrow(run, "anchor long")
     repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    slot = F.pmod("anchor", F.lit(slots))
-    blocks = repeated.groupBy(F.floor(slot / 8192).cast("int").alias("block")).agg(
-        F.collect_set(F.pmod(slot, F.lit(8192)).cast("int")).alias("own")
-    )
-    bitmap = np.zeros(slots // 8, np.uint8)
-    for block, own in blocks.mapInArrow(bits, "block int, bits binary").toLocalIterator():
-        bitmap[block * 1024 : (block + 1) * 1024] = np.frombuffer(own, np.uint8)
-    return bitmap
+    return bitmap(repeated.select("anchor"), slots)
 
 
 def candidate_edges(hashed: DataFrame, window: int, anchor: int, slots: int) -> DataFrame:
     """Edges whose anchor may occur elsewhere: ``doc``, ``at``, ``size``, ``anchor``, ``content``, ``windows``."""
-    bitmap = hashed.sparkSession.sparkContext.broadcast(repeated_anchors(hashed, window, anchor, slots))
+    repeated = hashed.sparkSession.sparkContext.broadcast(repeated_anchors(hashed, window, anchor, slots))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = bitmap.value
         for batch in batches:
             hashes, bounds = lists(batch.column(2))
             edges = Edges(hashes.view(np.uint64), bounds, window, anchor)
-            slot = edges.anchor.view(np.int64) % slots
-            kept = np.flatnonzero(known[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1)
+            kept = np.flatnonzero(holds(repeated.value, edges.anchor))
             sizes = edges.size[kept]
             ends = np.cumsum(sizes)
             inner = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - sizes, sizes)
