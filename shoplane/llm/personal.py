@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import StringType
 
 from shoplane.llm.bitmaps import bitmap, holds, mixed
 from shoplane.llm.text import lists, word_hashes
@@ -236,7 +237,7 @@ def spelled(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-@arrow_udf("string")
+@arrow_udf(StringType())
 def _masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
     out = []
     for text, own in zip(texts.to_pylist(), spans.to_pylist()):
