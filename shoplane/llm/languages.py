@@ -137,11 +137,11 @@ def identify(documents: DataFrame, profiles: Profiles, text: str = "text", key:
     is ``und`` with score 0 and no shares.  Repeated rows give repeated results
     and other columns are not read.
     """
-    model = documents.sparkSession.sparkContext.broadcast(profiles)
+    model = documents.sparkSession.sparkContext.broadcast((profiles.languages, profiles.scores))
     kind = documents.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, table = model.value.languages, model.value.scores
+        names, table = model.value
         for batch in batches:
             known = np.flatnonzero(np.asarray(batch.column(2).to_pylist(), bool)) if names else np.empty(0, np.int64)
             found: list[dict[str, float]] = [{} for _ in range(len(batch))]

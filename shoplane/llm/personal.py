@@ -242,12 +242,12 @@ def _masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
     out = []
     for text, own in zip(texts.to_pylist(), spans.to_pylist()):
         parts, done = [], 0
-        for span in own:
+        for span in own or []:
             if span["end"] > done:
                 if span["start"] >= done:
                     parts += [text[done : span["start"]], f"[{span['kind']}]"]
                 done = span["end"]
-        out.append("".join([*parts, text[done:]]))
+        out.append(text and "".join([*parts, text[done:]]))
     return pa.array(out, pa.string())
 
 

@@ -43,10 +43,20 @@ def powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
+def spread(best: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest or largest of every ``size`` successive values."""
+    covered = 1
+    while covered < size:
+        step = min(covered, size - covered)
+        values = best(values[: len(values) - step], values[step:]) if len(values) > step else values[:0]
+        covered += step
+    return values
+
+
 class Edges:
     """The edges of a batch of documents, given as word hashes.
 
-    ``document`` and ``start`` say where an edge's first window starts,
+    ``anchor_places`` has the anchor at each place that is one.  ``document`` and ``start`` say where an edge's first window starts,
     ``size`` how many windows it has; ``windows`` holds every window's hash.
     """
 
@@ -61,12 +71,8 @@ class Edges:
         documents = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         at = np.flatnonzero(np.arange(total) + window <= bounds[1:][documents]) if total else np.empty(0, np.int64)
         grams = span(np.arange(max(total - anchor + 1, 0)), np.arange(anchor, max(total + 1, anchor)))
-        least, covered, wanted = grams, 1, window - anchor + 1
-        while covered < wanted:
-            step = min(covered, wanted - covered)
-            least = np.minimum(least[: len(least) - step], least[step:]) if len(least) > step else least[:0]
-            covered += step
-        anchors = least[at]
+        wanted = window - anchor + 1
+        anchors = spread(np.minimum, grams, wanted)[at]
         new = np.ones(len(at), bool)
         new[1:] = (anchors[1:] != anchors[:-1]) | (documents[at[1:]] != documents[at[:-1]])
         first = np.flatnonzero(new)
@@ -77,6 +83,10 @@ class Edges:
         self.content = span(at[first], at[first] + self.size + window - 1)
         self.first = first
         self.windows = span(at, at + window)
+        # A k-mer is an anchor where the largest anchor of the windows around it is the k-mer itself.
+        peaks = np.zeros(max(total, 1) + wanted - 1, np.uint64)
+        peaks[at + wanted - 1] = anchors
+        self.anchor_places = grams[spread(np.maximum, peaks, wanted)[: len(grams)] == grams]
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -89,7 +99,7 @@ def repeated_anchors(hashed: DataFrame, window: int, anchor: int, slots: int) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, bounds = lists(batch.column(0))
-            yield pa.RecordBatch.from_arrays([_signed(Edges(hashes.view(np.uint64), bounds, window, anchor).anchor)], ["anchor"])
+            yield pa.RecordBatch.from_arrays([_signed(Edges(hashes.view(np.uint64), bounds, window, anchor).anchor_places)], ["anchor"])
 
     anchors = hashed.select("hashes").mapInArrow(run, "anchor long")
     repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")

@@ -11,8 +11,8 @@ def test_held_out_documents_and_mixtures_are_told_apart(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").withColumn("key", F.lit("x"))
     held_out = F.col("doc_id") % 3 == 1
     profiles = languages.learn(docs.filter(~held_out))
-    found = languages.identify(docs.filter(held_out), profiles).join(docs, "doc_id")
-    right = found.agg(F.avg((F.col("language") == docs["lang"]).cast("double"))).first()[0]
+    found = languages.identify(docs.filter(held_out), profiles).join(docs.select("doc_id", "lang"), "doc_id")
+    right = found.agg(F.avg((F.col("language") == F.col("lang")).cast("double"))).first()[0]
     assert right > 0.97
     long = docs.filter(held_out & (F.length("text") > 3000)).groupBy("lang").agg(F.min("text").alias("text")).collect()
     by = {r.lang: r.text[:3000] for r in long}

@@ -47,8 +47,8 @@ def test_damage_costs_only_the_records_it_touches():
             data[at] ^= 0xFF
             hit.add(max(n for n in range(12) if starts[n] <= at))
         found = list(warc.salvage(bytes(data)))
-        kept = {int(x.headers["warc-record-id"].strip("<>").rpartition(":")[2]) for x in found if x.headers}
-        assert kept >= set(range(12)) - hit  # a flipped byte of a gzip header may be harmless
+        kept = {x.headers.get("warc-record-id") for x in found if x.headers}
+        assert kept >= {f"<urn:page:{n}>" for n in set(range(12)) - hit}  # some damage to headers is harmless
         assert sum(x.size for x in found) == len(data)
 
 
