@@ -24,7 +24,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StringType
 
 from shoplane.llm.bitmaps import bitmap, holds, mixed
-from shoplane.llm.text import lists, word_hashes
+from shoplane.llm.text import word_hashes
 from shoplane.session import checkpoint, new_run_dir
 
 KINDS = ("email", "ip", "card", "phone")
@@ -80,8 +80,8 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def word_hash(word: str) -> int:
-    """The same hash as Spark's for a word in lower case (A-Z)."""
-    return xxhash.xxh64_intdigest(word.encode().lower(), 42)
+    """The hash that ``word_hashes`` gives a word in lower case (A-Z)."""
+    return xxhash.xxh64_intdigest(word.encode().lower())
 
 
 def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -151,18 +151,16 @@ def count_followers(documents: DataFrame, patterns: DataFrame, text: str, slots:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, bounds = lists(batch.column(0))
-            hashes = hashes.view(np.uint64)
-            last = np.zeros(len(hashes) + 1, bool)
-            last[bounds[1:] - 1] = True  # of an empty batch this marks the spare place
-            single = ~last[:-1]
-            double = np.flatnonzero(single[:-1] & single[1:])
-            met = np.concatenate([hashes[single], pair_hash(hashes[double], hashes[double + 1])])
-            pattern, total = np.unique(met[holds(wanted.value, met)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pattern.view(np.int64)), pa.array(total)], ["pattern", "total"])
-
-    lower = F.translate(F.col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    counted = documents.select(word_hashes(lower).alias("words")).mapInArrow(run, "pattern long, total long")
+            for _, hashes, bounds in word_hashes(batch.column(0), lower=True):
+                last = np.zeros(len(hashes) + 1, bool)
+                last[bounds[1:] - 1] = True  # before the first word this marks the spare place
+                single = ~last[:-1]
+                double = np.flatnonzero(single[:-1] & single[1:])
+                met = np.concatenate([hashes[single], pair_hash(hashes[double], hashes[double + 1])])
+                pattern, total = np.unique(met[holds(wanted.value, met)], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pattern.view(np.int64)), pa.array(total)], ["pattern", "total"])
+
+    counted = documents.select(text).mapInArrow(run, "pattern long, total long")
     return counted.groupBy("pattern").agg(F.sum("total").alias("total")).join(patterns, "pattern", "left_semi")
 
 

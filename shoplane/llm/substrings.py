@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from shoplane.llm.bitmaps import bitmap, holds, mixed
-from shoplane.llm.text import lists, word_hashes
+from shoplane.llm.text import word_hashes
 from shoplane.session import checkpoint, new_run_dir
 
 MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
@@ -54,7 +54,7 @@ def spread(best: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
 
 
 class Edges:
-    """The edges of a batch of documents, given as word hashes.
+    """The edges of a few documents, given as word hashes.
 
     ``anchor_places`` has the anchor at each place that is one.  ``document`` and ``start`` say where an edge's first window starts,
     ``size`` how many windows it has; ``windows`` holds every window's hash.
@@ -93,48 +93,47 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
-def repeated_anchors(hashed: DataFrame, window: int, anchor: int, slots: int) -> np.ndarray:
+def repeated_anchors(rows: DataFrame, window: int, anchor: int, slots: int) -> np.ndarray:
     """Bitmap with the slots of all anchors that occur more than once; other anchors may share a slot."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, bounds = lists(batch.column(0))
-            yield pa.RecordBatch.from_arrays([_signed(Edges(hashes.view(np.uint64), bounds, window, anchor).anchor_places)], ["anchor"])
+            for _, hashes, bounds in word_hashes(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([_signed(Edges(hashes, bounds, window, anchor).anchor_places)], ["anchor"])
 
-    anchors = hashed.select("hashes").mapInArrow(run, "anchor long")
+    anchors = rows.select("text").mapInArrow(run, "anchor long")
     repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     return bitmap(repeated.select("anchor"), slots)
 
 
-def candidate_edges(hashed: DataFrame, window: int, anchor: int, slots: int) -> DataFrame:
+def candidate_edges(rows: DataFrame, window: int, anchor: int, slots: int) -> DataFrame:
     """Edges whose anchor may occur elsewhere: ``doc``, ``at``, ``size``, ``anchor``, ``content``, ``windows``."""
-    repeated = hashed.sparkSession.sparkContext.broadcast(repeated_anchors(hashed, window, anchor, slots))
+    repeated = rows.sparkSession.sparkContext.broadcast(repeated_anchors(rows, window, anchor, slots))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, bounds = lists(batch.column(2))
-            edges = Edges(hashes.view(np.uint64), bounds, window, anchor)
-            kept = np.flatnonzero(holds(repeated.value, edges.anchor))
-            sizes = edges.size[kept]
-            ends = np.cumsum(sizes)
-            inner = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - sizes, sizes)
-            windows = edges.windows[np.repeat(edges.first[kept], sizes) + inner]
-            document = pa.array(edges.document[kept])
-            marks = np.asarray(batch.column(1))[edges.document[kept]]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(document),
-                    pa.array(marks + edges.start[kept]),
-                    pa.array(sizes.astype(np.int32)),
-                    _signed(edges.anchor[kept]),
-                    _signed(edges.content[kept]),
-                    pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), _signed(windows)),
-                ],
-                ["doc", "at", "size", "anchor", "content", "windows"],
-            )
-
-    kind = hashed.schema["doc"].dataType.simpleString()
-    return hashed.mapInArrow(run, f"doc {kind}, at long, size int, anchor long, content long, windows array<long>")
+            for first, hashes, bounds in word_hashes(batch.column(2)):
+                edges = Edges(hashes, bounds, window, anchor)
+                kept = np.flatnonzero(holds(repeated.value, edges.anchor))
+                sizes = edges.size[kept]
+                ends = np.cumsum(sizes)
+                inner = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - sizes, sizes)
+                windows = edges.windows[np.repeat(edges.first[kept], sizes) + inner]
+                document = edges.document[kept] + first
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array(document)),
+                        pa.array(np.asarray(batch.column(1))[document] + edges.start[kept]),
+                        pa.array(sizes.astype(np.int32)),
+                        _signed(edges.anchor[kept]),
+                        _signed(edges.content[kept]),
+                        pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), _signed(windows)),
+                    ],
+                    ["doc", "at", "size", "anchor", "content", "windows"],
+                )
+
+    kind = rows.schema["doc"].dataType.simpleString()
+    return rows.mapInArrow(run, f"doc {kind}, at long, size int, anchor long, content long, windows array<long>")
 
 
 def mark(text: Column) -> Column:
@@ -146,10 +145,10 @@ def repeated_spans(
     documents: DataFrame, window: int = 20, anchor: int = 6, slots: int = 1 << 27, text: str = "text", key: str = "doc_id"
 ) -> DataFrame:
     """``doc``, ``at`` and ``size``: runs of windows that also start earlier; ``at`` holds the text's mark and the word's place."""
-    hashed = documents.select(F.col(key).alias("doc"), mark(F.col(text)).alias("mark"), word_hashes(F.col(text)).alias("hashes"))
+    rows = documents.select(F.col(key).alias("doc"), mark(F.col(text)).alias("mark"), F.col(text).alias("text"))
     spark = documents.sparkSession
     folder = new_run_dir(spark, "passages")
-    candidate_edges(hashed, window, anchor, slots).write.parquet(folder)
+    candidate_edges(rows, window, anchor, slots).write.parquet(folder)
     edges = spark.read.parquet(folder)
     place = F.struct("doc", "at")
     following = F.struct("doc", (F.col("at") + F.col("size")).alias("at"))
