@@ -83,17 +83,18 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
     )
     # Each repeated window covers three words, less those that the next one covers too.
     covered = F.transform("_starts", lambda at, i: F.least(F.lit(3), F.coalesce(F.get("_starts", i + 1) - at, F.lit(3))))
-    return starts.select(
-        "row",
-        F.size("_words").cast("long").alias("n_words"),
-        "word_chars",
-        "n_symbols",
-        "n_exclamations",
-        F.size(F.filter("_words", lambda word: word.isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
-        F.size("_lines").cast("long").alias("n_lines"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.aggregate(covered, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_repeat_words"),
-    )
+    counts = {
+        "n_words": F.size("_words").cast("long"),
+        "word_chars": F.col("word_chars"),
+        "n_symbols": F.col("n_symbols"),
+        "n_exclamations": F.col("n_exclamations"),
+        "n_stop_words": F.size(F.filter("_words", lambda word: word.isin(STOP_WORDS))).cast("long"),
+        "n_lines": F.size("_lines").cast("long"),
+        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+        "n_repeat_words": F.aggregate(covered, F.lit(0).cast("long"), lambda total, n: total + n),
+    }
+    # A filter on the counts stays above a generator; pushed below, it would split the text again for every word.
+    return starts.select("row", F.inline(F.array(F.struct(*[count.alias(name) for name, count in counts.items()]))))
 
 
 def too_poor() -> Column:
