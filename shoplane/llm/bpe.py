@@ -29,7 +29,7 @@ from shoplane.llm.text import lists
 PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Below this character, and in common punctuation, all Unicode versions agree on what is a letter or a number.
 SETTLED = r"[\x00-԰‐-‧‰-⁞€]*"
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -115,15 +115,22 @@ class Vocabulary:
 
 
 class Words(dict):
-    """Packed ids of the words met so far; emptied when it grows too large."""
+    """Packed ids of the words met lately.
+
+    When it is full its words become the older ones, of which only those that are met again stay.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__()
         self.vocabulary = vocabulary
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        packed = np.array(self.vocabulary.encode_word(word), dtype=np.int32).tobytes()
+        packed = self.older.pop(word, None)
+        if packed is None:
+            packed = np.array(self.vocabulary.encode_word(word), dtype=np.int32).tobytes()
         if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
         if len(self.vocabulary.compatible) >= 4 * CACHED_WORDS:
             self.vocabulary.compatible.clear()
