@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An account is an optional "0x" followed by exactly 40 hexadecimal digits, in any case.
-ACCOUNT_PATTERN = r"^(0x)?[0-9a-fA-F]{40}$"
+# Nothing may follow them; "$" would let a final line break pass.
+ACCOUNT_PATTERN = r"^(0x)?[0-9a-fA-F]{40}(?![\s\S])"
 
 # Integer text: decimal digits with an optional sign, surrounded by optional white space.
 INTEGER_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"

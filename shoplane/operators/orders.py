@@ -75,13 +75,16 @@ def _item_message(first: Column) -> Column:
 
 
 def validate_orders(order_request: DataFrame, shop_product: DataFrame) -> DataFrame:
-    """One row per distinct seq with the request fields, error, item count and catalog total."""
+    """One row per distinct seq with the request fields, error, item count and catalog total.
+
+    A total that does not fit 18 digits is null; the request is judged like any other.
+    """
     requests = distinct_requests(order_request)
     items = priced_items(request_items(requests), shop_product)
     per_request = items.groupBy("seq").agg(
         F.min(F.when(F.col("rule").isNotNull(), F.struct("pos", "rule"))).alias("_first"),
         F.count(F.lit(1)).cast("bigint").alias("n_items"),
-        F.sum(F.col("qty").cast("decimal(20,0)") * F.col("unit_price")).alias("_total"),
+        F.try_sum(F.coalesce(F.col("qty").cast("decimal(20,0)") * F.col("unit_price"), F.lit(0))).alias("_total"),
     )
     judged = requests.join(per_request, "seq", "left")
     error = (
@@ -97,7 +100,7 @@ def validate_orders(order_request: DataFrame, shop_product: DataFrame) -> DataFr
         "address",
         error.alias("error"),
         F.coalesce("n_items", F.lit(0)).cast("bigint").alias("n_items"),
-        F.coalesce("_total", F.lit(0)).cast("decimal(18,2)").alias("total"),
+        F.when(F.col("n_items").isNull(), F.lit(0)).otherwise(F.col("_total").try_cast("decimal(18,2)")).cast("decimal(18,2)").alias("total"),
     )
 
 

@@ -63,6 +63,8 @@ def test_hand_made_requests(spark):
         (11, [("1", "1")], "asdasd"),
         (12, [], acct.upper().replace("0X", "")),
         (13, [(" 2 ", "3"), ("1", "2"), ("2", "1")], acct),
+        (15, [("2", str(2**63 - 1))] * 20, acct),
+        (16, [("1", "1")], acct + "\n"),
         (14, [("1", "1e2"), ("x", "1")], acct),
         (14, [("1", "1e2"), ("x", "1")], acct),
     ]
@@ -71,7 +73,7 @@ def test_hand_made_requests(spark):
          for s, items, a in rows],
         schemas.ORDER_REQUEST,
     )
-    products = spark.createDataFrame([(1, "P0", 27.34), (2, "P1", 41.44)], schemas.SHOP_PRODUCT)
+    products = spark.createDataFrame([(1, "Lamp", 12.5), (2, "Chair", 80.25)], schemas.SHOP_PRODUCT)
     got = {r.seq: r.error for r in ops.validate_orders(reqs, products).collect()}
     assert got == {
         1: "Field requests is missing.",
@@ -88,12 +90,15 @@ def test_hand_made_requests(spark):
         12: None,
         13: None,
         14: "Invalid product quantity for request number 0.",
+        15: None,
+        16: "Invalid address.",
     }
     existing = spark.createDataFrame([(5, 1.0, "COMPLETE", t0, "a", acct, True, acct)], schemas.SHOP_ORDER)
     placed = {r.seq: r for r in ops.place_orders(ops.validate_orders(reqs, products), existing).collect()}
     assert placed[12].order_id == 6 and placed[12].price == Decimal("0.00")
     assert placed[12].customer_account == "0x" + "ab" * 20
-    assert placed[13].order_id == 7 and placed[13].price == Decimal("3") * Decimal("41.44") + Decimal("2") * Decimal("27.34") + Decimal("41.44")
+    assert placed[13].order_id == 7 and placed[13].price == 4 * Decimal("80.25") + 2 * Decimal("12.50")
+    assert placed[15].order_id == 8 and placed[15].price is None
 
 
 def test_intake_queries_match_expected_sql(spark, base, duck):
