@@ -76,47 +76,19 @@ def account_identity_clusters(shop_order: DataFrame, order_request: DataFrame) -
     )
 
 
-def _pairs_within_orders(baskets: DataFrame, item: str) -> DataFrame:
-    left = baskets.select("order_id", F.col(item).alias("a"))
-    right = baskets.select("order_id", F.col(item).alias("b"))
-    return left.join(right, "order_id").filter(F.col("a") < F.col("b"))
-
-
-def copurchase_pairs(baskets: DataFrame, item: str, min_orders: int, giant_size: int = 1000) -> DataFrame:
+def copurchase_pairs(baskets: DataFrame, item: str, min_orders: int) -> DataFrame:
     """Pairs of distinct items (a < b) that share at least ``min_orders`` distinct orders.
 
     ``baskets`` holds distinct (order_id, item) rows.  Items on fewer than
-    ``min_orders`` orders cannot be in such a pair and are dropped first.
-    Orders with more than ``giant_size`` items emit no pairs when there are
-    fewer such giant orders than ``min_orders``: a qualifying pair must then
-    also meet in a normal order, where it is enumerated, and its giant-order
-    meetings are added by intersecting the (short) lists of giant orders of
-    its two items.  With more giant orders the pairs of every order are
-    enumerated, which is exact but quadratic in the size of each order.
+    ``min_orders`` orders cannot be in such a pair and are dropped first.  Pairs
+    are counted map-side, and adaptive execution splits the join of a huge order.
     """
     frequent = baskets.groupBy(item).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_orders)
     kept = baskets.join(frequent.select(item), item, "left_semi")
-    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
-    giant = sizes.filter(F.col("_size") > giant_size).select("order_id")
-    n_giant = giant.count()
-    if n_giant >= min_orders:
-        pairs = _pairs_within_orders(kept, item).groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders"))
-        return pairs.filter(F.col("orders") >= min_orders).select("a", "b", F.col("orders").cast("bigint"))
-    normal = kept.join(giant, "order_id", "left_anti")
-    pairs = _pairs_within_orders(normal, item).groupBy("a", "b").agg(F.count(F.lit(1)).alias("_normal"))
-    if n_giant == 0:
-        return pairs.filter(F.col("_normal") >= min_orders).select("a", "b", F.col("_normal").cast("bigint").alias("orders"))
-    # Fewer than min_orders giant orders: each item's list of them is shorter than min_orders.
-    in_giant = kept.join(giant, "order_id", "left_semi").groupBy(item).agg(F.collect_set("order_id").alias("_g"))
-    ga = in_giant.select(F.col(item).alias("a"), F.col("_g").alias("_ga"))
-    gb = in_giant.select(F.col(item).alias("b"), F.col("_g").alias("_gb"))
-    shared = F.size(F.array_intersect(F.coalesce("_ga", F.array()), F.coalesce("_gb", F.array())))
-    return (
-        pairs.join(ga, "a", "left")
-        .join(gb, "b", "left")
-        .select("a", "b", (F.col("_normal") + shared).cast("bigint").alias("orders"))
-        .filter(F.col("orders") >= min_orders)
-    )
+    left = kept.select("order_id", F.col(item).alias("a"))
+    right = kept.select("order_id", F.col(item).alias("b"))
+    met = left.join(right, "order_id").filter(F.col("a") < F.col("b"))
+    return met.groupBy("a", "b").agg(F.count(F.lit(1)).cast("bigint").alias("orders")).filter(F.col("orders") >= min_orders)
 
 
 def category_pair_copurchase(

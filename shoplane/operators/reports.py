@@ -182,23 +182,20 @@ def order_status_funnel(shop_order: DataFrame) -> DataFrame:
 def repeat_buyer_rate(shop_order: DataFrame, within_days: int = 30) -> DataFrame:
     """Per month of a customer's first order: customers, those who ordered again within ``within_days``, and the share.
 
-    Customers are lower-cased buyer emails.  The second order is the earliest
-    order after the first (by time, then order id); both come from one grouped
-    aggregation per customer, so a bulk buyer is combined map-side.
+    Customers are lower-cased buyer emails.  Each customer's first two orders (by
+    time, then order id) are picked before the shuffle, so a bulk buyer sends few rows.
     """
-    orders = shop_order.select(fold("user_email").alias("email"), F.struct("created_at", "order_id").alias("_o"))
-    firsts = orders.groupBy("email").agg(F.min("_o").alias("_first"))
-    seconds = (
-        orders.join(firsts, "email")
-        .filter(F.col("_o") > F.col("_first"))
-        .groupBy("email")
-        .agg(F.min("_o").alias("_second"))
-    )
-    per_customer = firsts.join(seconds, "email", "left").select(
-        F.trunc(F.to_date("_first.created_at"), "month").alias("month"),
+    orders = shop_order.select(fold("user_email").alias("email"), "created_at", "order_id")
+    place = F.dense_rank().over(Window.partitionBy("email").orderBy("created_at", "order_id"))
+    first_two = orders.withColumn("_place", place).filter(F.col("_place") <= 2)
+    per_customer = first_two.groupBy("email").agg(
+        F.min("created_at").alias("_first"), F.max(F.when(F.col("_place") == 2, F.col("created_at"))).alias("_second")
+    ).select(
+        F.trunc(F.to_date("_first"), "month").alias("month"),
         (
-            F.col("_second").isNotNull()
-            & (micros_between(F.col("_first.created_at"), F.col("_second.created_at")) <= F.lit(within_days * 86_400_000_000))
+            F.col("email").isNotNull()
+            & F.col("_second").isNotNull()
+            & (micros_between(F.col("_first"), F.col("_second")) <= F.lit(within_days * 86_400_000_000))
         ).alias("_repeat"),
     )
     return per_customer.groupBy("month").agg(

@@ -84,8 +84,8 @@ def test_long_chain_converges(spark):
     assert got == {**{i: 1 for i in range(1, 61)}, 100: 100, 101: 100}
 
 
-def test_giant_orders_emit_no_pairs_and_stay_exact(spark):
-    # Made-up baskets: two giant orders hold products 1-30; small orders add a few meetings.
+def test_pairs_of_large_and_small_orders_equal_brute_force(spark):
+    # Made-up baskets: two large orders hold products 1-30; small orders add a few meetings.
     rows = [(1000, p) for p in range(1, 31)] + [(1001, p) for p in range(1, 31)]
     rows += [(1, 1), (1, 2), (2, 1), (2, 2), (3, 5), (3, 6), (4, 7), (4, 8), (5, 7), (5, 8), (6, 7), (6, 8)]
     baskets = spark.createDataFrame(rows, "order_id long, product_id long")
@@ -99,9 +99,8 @@ def test_giant_orders_emit_no_pairs_and_stay_exact(spark):
         for a, b in itertools.combinations(sorted(items), 2):
             exact[(a, b)] = exact.get((a, b), 0) + 1
     want = {k: v for k, v in exact.items() if v >= 3}
-    for giant_size in (1, 5, 1000):
-        got = {(r.a, r.b): r.orders for r in ops.copurchase_pairs(baskets, "product_id", 3, giant_size).collect()}
-        assert got == want
+    got = {(r.a, r.b): r.orders for r in ops.copurchase_pairs(baskets, "product_id", 3).collect()}
+    assert got == want
 
 
 @pytest.mark.parametrize(
