@@ -8,10 +8,8 @@ no step is applied twice and an interrupted step starts over cleanly.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplane import schemas
@@ -20,26 +18,13 @@ from shoplane.plans.feeds import run_feed_load
 from shoplane.plans.lifecycle import run_replay
 from shoplane.plans.orders import run_order_intake
 from shoplane.session import new_run_dir
+from shoplane.sources.attempts import write_once
 from shoplane.sources.documents import write_document_parts
 from shoplane.sources.tables import ShopTables
 
 STEPS = ("catalog", "orders", "lifecycle")
 
 
-def _committed(spark: SparkSession, root: str, step: str) -> str | None:
-    try:
-        rows = spark.read.schema("attempt string").json(f"{root}/{step}/COMMITTED").collect()
-    except AnalysisException:
-        return None
-    return rows[0]["attempt"] if rows else None
-
-
-def _commit(spark: SparkSession, root: str, step: str, attempt: str) -> None:
-    spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.mode("overwrite").json(
-        f"{root}/{step}/COMMITTED"
-    )
-
-
 def _tables_at(spark: SparkSession, attempt: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
     return {n: spark.read.schema(schemas.TABLES[n]).parquet(f"{attempt}/{n}.parquet") for n in names}
 
@@ -47,12 +32,7 @@ def _tables_at(spark: SparkSession, attempt: str, names: tuple[str, ...]) -> dic
 def _step(
     spark: SparkSession, root: str, step: str, names: tuple[str, ...], run: Callable[[str], object]
 ) -> dict[str, DataFrame]:
-    attempt = _committed(spark, root, step)
-    if attempt is None:
-        attempt = f"{root}/{step}/attempt-{uuid.uuid4().hex}"
-        run(attempt)
-        _commit(spark, root, step, attempt)
-    return _tables_at(spark, attempt, names)
+    return _tables_at(spark, write_once(spark, f"{root}/{step}", run), names)
 
 
 def shop_day_close(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
@@ -80,8 +60,9 @@ def shop_day_close(spark: SparkSession, base: str, run: str | None = None) -> Da
     )
     t = t.replace(**updated)
     ranked = report_ops.category_statistics(t.shop_category, t.product_link, t.order_line, t.shop_order)
-    report = f"{root}/category_report"
-    if _committed(spark, root, "report") is None:
-        write_document_parts(ranked, "statistics", ["position"], f"{report}/attempt-{uuid.uuid4().hex}", value_col="name")
-        _commit(spark, root, "report", report)
+    write_once(
+        spark,
+        f"{root}/category_report",
+        lambda attempt: write_document_parts(ranked, "statistics", ["position"], attempt, value_col="name"),
+    )
     return ranked

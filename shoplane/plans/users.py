@@ -21,7 +21,7 @@ def run_account_requests(t: ShopTables, job: str, actions: tuple[str, ...] | Non
     result = ops.process_account_requests(requests, t.shop_user)
     root = new_run_dir(spark, job)
     write_table(result["verdicts"], f"{root}/account_verdicts.parquet")
-    write_tables(spark, job, {"shop_user": result["users"]})
+    write_tables(spark, job, {"shop_user": result["users"]}, root)
     return spark.read.parquet(f"{root}/account_verdicts.parquet")
 
 

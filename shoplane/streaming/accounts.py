@@ -10,6 +10,7 @@ however the stream is cut into batches.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from shoplane import schemas
 from shoplane.functions.parsing import fold
 from shoplane.operators import users as ops
+from shoplane.sources.documents import write_table
 from shoplane.sources.tables import read_table, table_path
 from shoplane.streaming.common import read_stream, run_dir, run_until_caught_up, write_batch
 
@@ -74,7 +76,7 @@ def account_request_stream(
     source: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Apply every account request available in the stream; return one verdict per distinct seq."""
+    """Apply every account request available in the stream and write ``shop_user``; return one verdict per distinct seq."""
     root = run_dir(spark, "account_request_stream", run)
     requests = read_stream(spark, source or table_path(base, "account_request"), schemas.ACCOUNT_REQUEST, max_files_per_trigger)
     shop_user = read_table(spark, base, "shop_user")
@@ -123,6 +125,9 @@ def account_request_stream(
         batch.unpersist()
 
     run_until_caught_up(judged.unionByName(stateless), save, f"{root}/checkpoint")
+    stored.unpersist()
+    # Each call adds a folder; the newest complete one holds the users as of now.
+    write_table(current_users(spark, base, root), f"{root}/shop_user/written_at={time.time_ns()}")
     return (
         spark.read.schema("seq long, action string, email string, accepted boolean, error string, user_id long, batch_id long")
         .option("basePath", f"{root}/{VERDICTS}")

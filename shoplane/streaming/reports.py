@@ -12,6 +12,7 @@ from shoplane import schemas
 from shoplane.functions.time import hour_start
 from shoplane.operators.lifecycle import ORDER_EVENT_REPLAY_SQL
 from shoplane.operators.reports import PRODUCT_STATISTICS_SQL, product_units
+from shoplane.sources.attempts import write_once
 from shoplane.sources.tables import read_table, table_path
 from shoplane.streaming.common import read_stream, run_dir, run_until_caught_up, write_batch
 from shoplane.streaming.intake import written_before
@@ -103,6 +104,8 @@ def live_product_statistics(
         moved.unpersist()
 
     run_until_caught_up(judged_event_stream(events, shop_order), save, f"{root}/checkpoint")
+    open_units.unpersist()
+    stored.unpersist()
     return live_report(spark, base, root)
 
 
@@ -113,12 +116,6 @@ def _open_order_units(spark: SparkSession, base: str, root: str) -> DataFrame:
     deliveries here instead of in every order line.  The table is sorted by
     order id, so Parquet statistics let a lookup skip most of it.
     """
-    path = f"{root}/open_order_units"
-    schema = "order_id long, product_id long, units long"
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        pass
     open_orders = read_table(spark, base, "shop_order").filter(F.col("status") != "COMPLETE").select("order_id")
     units = (
         read_table(spark, base, "order_line")
@@ -126,8 +123,9 @@ def _open_order_units(spark: SparkSession, base: str, root: str) -> DataFrame:
         .groupBy("order_id", "product_id")
         .agg(F.sum("quantity").cast("bigint").alias("units"))
     )
-    units.repartitionByRange("order_id").sortWithinPartitions("order_id").write.mode("overwrite").parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    laid_out = units.repartitionByRange("order_id").sortWithinPartitions("order_id")
+    path = write_once(spark, f"{root}/open_order_units", laid_out.write.parquet)
+    return spark.read.schema("order_id long, product_id long, units long").parquet(path)
 
 
 def live_report(spark: SparkSession, base: str, root: str) -> DataFrame:

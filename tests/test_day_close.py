@@ -10,6 +10,7 @@ from shoplane.plans import day_close
 from shoplane.plans.feeds import run_feed_load
 from shoplane.plans.lifecycle import run_replay
 from shoplane.plans.orders import run_order_intake
+from shoplane.sources.attempts import finished_attempt
 from shoplane.sources.tables import ShopTables
 
 
@@ -24,7 +25,7 @@ def test_day_close_equals_manual_chain_and_resumes(spark, base):
     t = t.replace(shop_order=run_replay(t, "manual"))
     want = sorted(map(tuple, report_ops.category_statistics(t.shop_category, t.product_link, t.order_line, t.shop_order).collect()))
     assert first == want
-    committed = {step: day_close._committed(spark, run, step) for step in day_close.STEPS}
+    committed = {step: finished_attempt(spark, f"{run}/{step}") for step in day_close.STEPS}
     again = sorted(map(tuple, day_close.shop_day_close(spark, base, run).collect()))
     assert again == first
-    assert {step: day_close._committed(spark, run, step) for step in day_close.STEPS} == committed
+    assert {step: finished_attempt(spark, f"{run}/{step}") for step in day_close.STEPS} == committed
