@@ -153,8 +153,10 @@ def repeated_spans(
     place = F.struct("doc", "at")
     following = F.struct("doc", (F.col("at") + F.col("size")).alias("at"))
     folded = F.size("windows") > F.size(F.array_distinct("windows"))
+    # Repeated rows have the same places: each counts once, as equal ones would cancel out in the digests of the places.
+    distinct = edges.select("anchor", "content", "doc", "at", "size", folded.alias("folded")).distinct()
     contents = checkpoint(
-        edges.withColumn("folded", folded).groupBy("anchor", "content").agg(
+        distinct.groupBy("anchor", "content").agg(
             F.min(F.struct("doc", "at", "size")).alias("first"),
             F.count(F.lit(1)).alias("n"),
             F.max("folded").alias("folded"),

@@ -45,3 +45,12 @@ def test_repeated_rows_null_keys_and_empty_tables(spark):
     found = substrings.remove_repeats(rows, slots=1 << 13).select("row.doc_id", "n_removed").collect()
     assert sorted(map(tuple, found), key=str) == [(1, 30), (1, 30), (2, 0), (None, 0)]
     assert substrings.remove_repeats(spark.createDataFrame([], SCHEMA), slots=1 << 13).count() == 0
+
+
+def test_a_repeated_row_does_not_lengthen_what_it_shares_with_a_later_text(spark):
+    first = [f"a{i}" for i in range(300)]
+    found = [" ".join(first), " ".join(first[:80] + [f"b{i}" for i in range(30)]), " ".join(first[200:260])]
+    rows = [(i, text) for i, text in enumerate(found)]
+    docs = spark.createDataFrame([rows[0], *rows], "doc_id long, text string")
+    got = substrings.remove_repeats(docs, slots=1 << 13).select("row.doc_id", "n_words", "n_removed", "kept_words").distinct().collect()
+    assert {doc: tuple(rest) for doc, *rest in got} == dict(enumerate(kept_words(found)))
