@@ -3,11 +3,13 @@
 Rules name a host, with all its subdomains, and the start of a path, such as
 ``example.org/news/``; the longest rule that fits decides.  All other URLs are
 judged by a logistic regression on hashed character n-grams of host and path,
-trained from a small table of labelled URLs.
+trained from the table of labelled URLs beside this file.
 """
 
 from __future__ import annotations
 
+import csv
+from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -19,23 +21,8 @@ from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
 
-# Made-up addresses in the style of unwanted and of ordinary sites.
-UNWANTED_URLS = (
-    "www.casino-royal.example/en/1 online-casino.example/play poker-win.example/bonus/7 free-casino.example/a.html "
-    "free-bets.example/today sports-bets.example/odds/3 blog.win-big.example/en/5 lotto-win.example/de/12 "
-    "cheap-pills.example/buy m.cheap-meds.example/fr/9 diet-pills.example/offer cheap-loans.example/apply "
-    "adult-cams.example/live www.adult-x.example/x/2 xxx-adult.example/en/8 adult-dating.example/es/44 "
-    "spam-mail.example/list link-farm.example/p/1 spam-farm.example/index seo-farm.example/en/31 "
-    "ads-network.example/click track-ads.example/pixel m.ads-track.example/en/77 free-track.example/t"
-).split()
-ORDINARY_URLS = (
-    "www.library.example/en/1 thenews.example/today blog.gardening.example/en/5 weather.example/de/12 "
-    "university.example/research m.museum.example/fr/9 blog.cooking.example/bread town-hall.example/es/44 "
-    "www.history.example/en/843.html science.example/a.html blog.travels.example/en/31 thehistory.example/p/1 "
-    "m.nature.example/en/77 literature.example/index the-times.example/en/8 mathematics.example/x/2 "
-    "www.station.example/en/338 teachers.example/list blog.theatre.example/fr/415 nation.example/de/925 "
-    "m.others.example/en/474.html threads.example/t relations.example/en/618 www.thing.example/es/608.html"
-).split()
+# Well-known sites and made-up ones (under .example) of many subjects, with made-up paths.
+LABELLED_URLS = Path(__file__).with_name("labelled_urls.csv")
 
 
 def parts(url: Column) -> tuple[Column, Column]:
@@ -56,8 +43,9 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """``host``, ``path`` and ``label`` (1: unwanted) of the example addresses."""
-    rows = [(f"http://{url}", float(label)) for label, urls in ((1, UNWANTED_URLS), (0, ORDINARY_URLS)) for url in urls]
+    """``host``, ``path`` and ``label`` (1: unwanted) of ``LABELLED_URLS``."""
+    with LABELLED_URLS.open(encoding="utf-8", newline="") as file:
+        rows = [(row["url"], float(row["unwanted"])) for row in csv.DictReader(file)]
     host, path = parts(F.col("url"))
     return spark.createDataFrame(rows, "url string, label double").select(host.alias("host"), path.alias("path"), "label")
 
@@ -67,7 +55,7 @@ def _characters(urls: DataFrame) -> DataFrame:
     return urls.withColumns({f"_{name}": value for name, value in bounded.items()})
 
 
-def train(labelled: DataFrame, sizes: tuple[int, ...] = (3, 4), buckets: int = 1 << 12, rounds: int = 20) -> PipelineModel:
+def train(labelled: DataFrame, sizes: tuple[int, ...] = (3, 4), buckets: int = 1 << 15, rounds: int = 20) -> PipelineModel:
     """Fit the regression on ``host``, ``path`` and ``label``; the model's size does not depend on the data."""
     stages, features = [], []
     for part in ("_host", "_path"):

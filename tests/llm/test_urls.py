@@ -29,3 +29,15 @@ def test_rules_decide_and_the_model_does_the_rest(spark):
     rows = [(i, f"http://{name}.example.org/en/{i}", "") for i, (name, _) in enumerate(held_out)]
     judged = urls.judge(spark.createDataFrame(rows, "page_id long, url string, host string"), {}, model).select("page_id", "verdict").collect()
     assert sum((verdict == "block") == held_out[i][1] for i, verdict in judged) >= 7
+
+
+def test_unwanted_sites_with_words_that_are_not_in_the_table(spark):
+    unwanted = "pornofilme casinospiele pokerspieler sexkontakte erotikfilme bettingodds loanshark lottogewinn jackpotten viagrakauf".split()
+    ordinary = "photographers geology watercolours choirs beekeeping sculpture carpenters astronomers lighthouse grandparents".split()
+    table = urls.LABELLED_URLS.read_text()
+    assert not [name for name in unwanted + ordinary if name in table]
+    rows = [(i, f"http://{name}.example.org/en/{i}") for i, name in enumerate(unwanted + ordinary)]
+    judged = urls.judge(spark.createDataFrame(rows, "page_id long, url string"), {}, urls.train(urls.labelled_urls(spark)))
+    blocked = {r.page_id for r in judged.filter("verdict = 'block'").collect()}
+    assert len([i for i in blocked if i < len(unwanted)]) >= 7
+    assert len([i for i in blocked if i >= len(unwanted)]) <= 1
