@@ -57,12 +57,12 @@ def best_fit(pieces: list[tuple[int, int, int]], capacity: int, share: float = 0
 
 
 def token_lengths(documents: DataFrame, tokenizer: Tokenizer, text: str = "text", key: str = "doc_id", source: str = "source") -> DataFrame:
-    """What ``pack`` needs: per row the key, its number of tokens, its source, and a digest of the text as its cluster."""
+    """What ``pack`` needs: per row the key, its number of tokens, its source, and a hash of the text (xxhash64) as its cluster."""
     rows = documents.select(
         F.col(key),
         F.size(tokenizer.encode(F.col(text))).alias("length"),
         F.col(source).alias("source"),
-        F.sha2(F.col(text).cast("binary"), 256).alias("cluster"),
+        F.xxhash64(text).alias("cluster"),
     )
     return checkpoint(rows)
 

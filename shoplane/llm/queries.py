@@ -95,8 +95,10 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of 2048 tokens without two copies of a text in one."""
-    return packing.pack(packing.token_lengths(read(spark, base, "documents"), tokenizer(spark, folder)))
+    """Pack all documents into sequences of 2048 tokens without two copies or near-copies of a text in one."""
+    documents = read(spark, base, "documents")
+    lengths = packing.token_lengths(documents, tokenizer(spark, folder)).withColumnRenamed("cluster", "mark")
+    return packing.pack(lengths.join(simhash.group_texts(documents), "mark"))
 
 
 def vector_groups(spark: SparkSession, base: str) -> DataFrame:

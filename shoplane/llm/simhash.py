@@ -172,6 +172,15 @@ def group_copies(
     return found.join(named, "print").select(key, "print", "component_id")
 
 
+def group_texts(
+    documents: DataFrame, shingle: int = 4, radius: int = 4, text: str = "text", key: str = "doc_id", crowd: int = 4096
+) -> DataFrame:
+    """For each different text its ``mark`` (xxhash64) and ``cluster``, the smallest fingerprint that links lead to."""
+    found = checkpoint(fingerprints(documents, shingle, text, key).select("mark", "print").distinct())
+    named = choose_first(found, F.col("print"), radius, crowd)
+    return found.join(named, "print").select("mark", F.col("chosen").alias("cluster"))
+
+
 def drop_copies(
     documents: DataFrame, shingle: int = 4, radius: int = 4, text: str = "text", key: str = "doc_id", crowd: int = 4096
 ) -> DataFrame:

@@ -3,7 +3,9 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from shoplane.llm import packing
+from samples import prose
+
+from shoplane.llm import packing, queries
 
 
 def test_every_piece_goes_to_the_tightest_bin_without_conflict():
@@ -34,3 +36,14 @@ def test_whole_documents_are_packed_once(spark):
     small = clusters[clusters.cluster.notna() & (clusters.doc_id != 3)]
     assert not small.duplicated(["bin_id", "cluster"]).any()
     assert packing.pack(docs.limit(0)).count() == 0
+
+
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    rng = random.Random(9)
+    first = prose(rng, 150, 3000)
+    found = [" ".join([*first[:i], "changed", *first[i + 1 :]]) for i in (0, 149)] + [" ".join(prose(rng, 40, 3000)) for _ in range(3)]
+    rows = [(i, text, f"s{i}") for i, text in enumerate([*found, found[0]])] + [(None, found[1], "s")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    packed = queries.training_sequences(spark, str(tmp_path)).toPandas()
+    copies = packed[packed.doc_id.isin([0, 1, 5]) | packed.doc_id.isna()]
+    assert len(copies.drop_duplicates("doc_id")) == 4 and not copies[copies.start == 0].duplicated("bin_id").any()
