@@ -5,9 +5,9 @@ shards of a bounded size by a hash; each shard is packed on its own, largest
 piece first.  Its open bins are ordered by the room that is left.  A piece goes
 to the tightest bin that has room and no conflict: the search starts at the
 smallest sufficient room and moves on to the next bin until one is compatible.
-Each bin carries two bitmaps: the duplicate clusters that it holds, and the
-sources that fill half of it or more.  A bin takes no second piece of a
-cluster and no further piece of a source whose bit is set.
+Each bin carries two bitmaps: the duplicate clusters and the sources that it
+holds.  A bin takes no second piece of a cluster, and a further piece of a
+source only while the source fills no more than half of the bin with it.
 """
 
 from __future__ import annotations
@@ -32,10 +32,16 @@ def best_fit(pieces: list[tuple[int, int, int]], capacity: int, share: float = 0
     filled: list[dict[int, int]] = []
     held: list[int] = []
     placed = []
+
+    def conflicts(number: int) -> bool:
+        if clusters[number] & cluster_bit:
+            return True
+        return bool(sources[number] & source_bit) and filled[number][source] + length > share * capacity
+
     for length, source, cluster in pieces:
         source_bit, cluster_bit = 1 << source, 1 << cluster
         at = bisect_left(rooms, (length, -1))
-        while at < len(rooms) and (sources[rooms[at][1]] & source_bit or clusters[rooms[at][1]] & cluster_bit):
+        while at < len(rooms) and conflicts(rooms[at][1]):
             at += 1
         if at < len(rooms):
             room, chosen = rooms.pop(at)
@@ -46,9 +52,8 @@ def best_fit(pieces: list[tuple[int, int, int]], capacity: int, share: float = 0
             filled.append({})
             held.append(0)
         clusters[chosen] |= cluster_bit
-        own = filled[chosen][source] = filled[chosen].get(source, 0) + length
-        if own >= share * capacity:
-            sources[chosen] |= source_bit
+        sources[chosen] |= source_bit
+        filled[chosen][source] = filled[chosen].get(source, 0) + length
         placed.append((chosen, held[chosen]))
         held[chosen] += 1
         if room > length:

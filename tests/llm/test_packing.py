@@ -17,12 +17,16 @@ def test_every_piece_goes_to_the_tightest_bin_without_conflict():
         for number, own in held.items():
             room = 100 - sum(p[0] for p in own)
             of_source = sum(p[0] for p in own if p[1] == source)
-            if room >= length and of_source < 50 and all(p[2] != cluster for p in own):
+            if room >= length and (not of_source or of_source + length <= 50) and all(p[2] != cluster for p in own):
                 fitting.append((room, number))
         assert place == len(held[chosen]) and (min(fitting)[1] if fitting else len(held) - 1) == chosen
         held[chosen].append((length, source, cluster))
 
 
+def test_a_source_never_grows_past_its_share():
+    assert [b for b, _ in packing.best_fit([(1000, 0, 0), (1000, 0, 1), (1000, 1, 2), (24, 0, 3)], 2048)] == [0, 1, 0, 0]
+
+
 def test_whole_documents_are_packed_once(spark):
     rng = random.Random(8)
     rows = [(i, rng.choice([0, 1, 30, 700, 2048, 5000]), rng.choice(["a", "b", None]), rng.choice(["x", "y", None]), 1) for i in range(900)]
