@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 import os
+import string
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplane.llm import bpe, languages, packing, personal, quality, simhash, substrings, urls, vectors, warc
+from shoplane.llm import alignment, bpe, languages, licenses, manifest, packing, personal, quality, simhash, substrings, urls, vectors, warc
 from shoplane.session import new_run_dir
 
 VOCABULARY = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 URL_RULES = {"net/": urls.BLOCK, "example.net/en/": urls.ALLOW, "example.com/de/": urls.BLOCK, "org/fr/": urls.ALLOW}
+LICENSE_PHRASES = {
+    "gnu general public license": "gpl",
+    "apache license": "apache",
+    "cc by": "cc-by",
+    "mit license": "mit",
+}
 
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -104,3 +112,44 @@ def training_sequences(spark: SparkSession, base: str, folder: str | None = None
 def vector_groups(spark: SparkSession, base: str) -> DataFrame:
     """Links between near-equal vectors of one label, and one vector to keep of each group."""
     return vectors.link_vectors(read(spark, base, "embeddings"))
+
+
+def token_alignment(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary match in every document."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    both = alignment.Tokenizers(spark, os.path.join(folder, VOCABULARY), os.path.join(folder, PIECES))
+    return alignment.align(read(spark, base, "documents"), both)
+
+
+def document_licenses(spark: SparkSession, base: str) -> DataFrame:
+    """Licenses that every document names or quotes; the score is the share of its words in the longest such wording."""
+    found = licenses.find_licenses(read(spark, base, "documents"), LICENSE_PHRASES)
+
+    def labels(*columns: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.concat(*[F.col(c)["label"] for c in columns]))), ",")
+
+    lengths = F.transform(F.concat("phrases", "licenses"), lambda m: m["end"] - m["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(F.col("phrases")["start"]).alias("first_word"),
+        F.array_max(F.col("phrases")["start"]).alias("last_word"),
+        labels("phrases").alias("base_labels"),
+        labels("phrases", "licenses").alias("labels"),
+        F.coalesce(F.array_max(lengths) / F.col("n_words"), F.lit(0.0)).alias("score"),
+        "licenses",
+    )
+
+
+def document_proofs(spark: SparkSession, base: str) -> DataFrame:
+    """A proof for every document that it belongs to the dataset, checked on texts of which a third lost their capitals."""
+    documents = read(spark, base, "documents")
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaf = manifest.row_hash(*others, F.col("text"))
+    found = F.when(altered, manifest.row_hash(*others, lowered)).otherwise(leaf)
+    return manifest.prove(manifest.Manifest(documents, leaf, found)).select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.sha2(F.col("proof").cast("binary"), 256).alias("proof_sha256"), "folded_root", "verified"
+    )
