@@ -17,7 +17,7 @@ no task gathers a pair's documents.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -28,17 +28,20 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
+from tokenizers import Tokenizer
 
-from shoplane.llm.bpe import byte_characters
+from shoplane.llm.bpe import PIECE, SETTLED, byte_characters
 from shoplane.session import new_run_dir
 
-# Both tokenizers start a new token at a space that follows other text, so texts are cut there and
-# each different segment is encoded once. A segment starts with a space.
-SEGMENT = re.compile(r"\s*\S+(?:[^\S ]\s*\S*)*|\s+")
 CHUNK_DOCUMENTS = 4096
-CHUNK_CHARACTERS = 1 << 23
-CACHED_SEGMENTS = 200_000
-CACHED_LENGTH = 100
+CHUNK_CHARACTERS = 1 << 22
+# The quicker of two libraries encodes texts whose letters both know, unless they have words of this length.
+LONG_WORD = re.compile(r"\S{500}|\s{500}")
+# Links of larger groups are counted token by token instead of being listed.
+LISTED_LINKS = 64
+VOCABULARY_BITS = 20
 
 DOCUMENT = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 POSTING = "a int, b int, at binary, docs binary, more binary"
@@ -55,92 +58,108 @@ class Tokenizers:
             self.files = spark.sparkContext.broadcast((a.read(), b.read()))
 
 
-class Segment:
-    """How one segment is cut: token numbers, the groups as text, and its pairs with how often they are linked."""
-
-    __slots__ = ("counts", "groups", "pairs", "links")
-
-    def __init__(self, a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> None:
-        found: Counter[int] = Counter()
-        groups, links = [], 0
-        i = j = 0
-        while i < len(a):
-            first, other, end, reached = i, j, a_sizes[a[i]], b_sizes[b[j]]
-            while end != reached:
-                if end < reached:
-                    i += 1
-                    end += a_sizes[a[i]]
-                else:
-                    j += 1
-                    reached += b_sizes[b[j]]
-            i, j = i + 1, j + 1
-            left, right = a[first:i], b[other:j]
-            groups.append(",".join(map(str, left)) + "|" + ",".join(map(str, right)))
-            links += len(left) * len(right)
-            if len(left) == len(right) == 1:
-                found[left[0] << 32 | right[0]] += 1
-            else:
-                times = Counter(right)
-                for one, n in Counter(left).items():
-                    for two, m in times.items():
-                        found[one << 32 | two] += n * m
-        self.counts = (len(a), len(b), len(groups), links)
-        self.groups = ";".join(groups).encode()
-        self.pairs = np.fromiter(found.keys(), np.int64, len(found))
-        self.links = np.fromiter(found.values(), np.int64, len(found))
-
-
-class Aligner:
-    """Aligns segments and remembers the short ones it met."""
+class Encoders:
+    """Encodes texts with both tokenizers."""
 
     def __init__(self, definition: str, model: bytes) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a = Tokenizer.from_str(definition)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
+        self.exact = Tokenizer.from_str(definition)
+        self.exact.encode_special_tokens = True
+        self.exact.no_truncation()
+        self.exact.no_padding()
         byte_of = byte_characters()
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab(with_added_tokens=False).items():
-            self.a_bytes[i] = bytes(byte_of.get(c, 0) for c in token)
-        self.b = SentencePieceProcessor(model_proto=model)
-        pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
-        if any("▁" in p.lstrip("▁") for p in pieces):
-            raise ValueError("pieces that reach over a space are not supported")
-        self.b_bytes = [
-            bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
-        ]
-        self.b_space = self.b.piece_to_id("▁")
-        self.a_sizes, self.b_sizes = [list(map(len, x)) for x in (self.a_bytes, self.b_bytes)]
-        self.known: dict[str, Segment | None] = {}
-
-    def segments(self, texts: list[str]) -> list[Segment | None]:
-        """The segments' alignments; none where the tokens do not spell the segment."""
-        if len(self.known) > CACHED_SEGMENTS:
-            self.known.clear()
-        new = [t for t in texts if t not in self.known]
-        encoded = self.a.encode_batch(new, add_special_tokens=False)
-        pieces = self.b.encode([t[1:] for t in new], num_threads=1)
-        made = {}
-        for text, tokens, b in zip(new, encoded, pieces):
-            a, b = tokens.ids, b or [self.b_space]
-            data = text.encode()
-            spelled = all(b"".join(map(x.__getitem__, ids)) == data for x, ids in ((self.a_bytes, a), (self.b_bytes, b)))
-            made[text] = Segment(a, b, self.a_sizes, self.b_sizes) if spelled else None
-        found = [made[t] if t in made else self.known[t] for t in texts]
-        self.known.update((t, s) for t, s in made.items() if len(t) <= CACHED_LENGTH)
+        ids = {bytes(map(byte_of.get, t)): i for t, i in self.exact.get_vocab(with_added_tokens=False).items() if byte_of.keys() >= set(t)}
+        merged = json.loads(definition)["model"]["merges"]
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in merged]
+        made = [ids.get(bytes(map(byte_of.get, left + right))) for left, right in pairs]
+        # Without special tokens, and with ids in the order of the merges, ids say all that the quick library needs.
+        self.quick = Encoding("bytes", pat_str=PIECE, mergeable_ranks=ids, special_tokens={}) if made == sorted(made) else None
+        self.settled = re.compile(SETTLED)
+        self.pieces = SentencePieceProcessor(model_proto=model)
+        a = [b""] * (max(ids.values()) + 1)
+        for token, i in ids.items():
+            a[i] = token
+        pieces = map(self.pieces.id_to_piece, range(self.pieces.vocab_size()))
+        b = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.tokens = (a, b)
+        self.sizes = [np.array(list(map(len, x))) for x in self.tokens]
+        # How tokens are written in the list of groups: A before another of its group, A as the last one, and B alike.
+        kinds = ((a, b","), (a, b"|"), (b, b","), (b, b";"))
+        self.written = [b"%d%b" % (i, end) for tokens, end in kinds for i in range(len(tokens))]
+
+    def first(self, text: str) -> list[int]:
+        if self.quick and self.settled.fullmatch(text) and not LONG_WORD.search(text):
+            return self.quick.encode_ordinary(text)
+        return self.exact.encode(text, add_special_tokens=False).ids
+
+    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """Ids of A and B for each text; none where they do not spell the text with a space before it."""
+        found = [self.first(" " + t) if t else [] for t in texts], self.pieces.encode(texts, num_threads=1)
+        for n, text in enumerate(texts):
+            data = (" " + text).encode() if text else b""
+            if any(b"".join(map(x.__getitem__, ids[n])) != data for x, ids in zip(self.tokens, found)):
+                found[0][n], found[1][n] = [], []
         return found
 
 
-class Numbers(dict):
-    """Numbers keys in the order in which they are first asked for."""
+class Groups:
+    """The tokens of many texts, one after the other, and the groups that they form."""
+
+    def __init__(self, encoders: Encoders, texts: list[str]) -> None:
+        found = encoders.encode(texts)
+        self.lengths = [np.fromiter(map(len, ids), np.int64, len(ids)) for ids in found]
+        self.ids = [np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in zip(found, self.lengths)]
+        ends = [np.cumsum(size[ids]) for size, ids in zip(encoders.sizes, self.ids)]
+        # Both spell the same bytes, so the last token of a text always ends a group.
+        self.last = [np.isin(own, other, assume_unique=True) for own, other in (ends, ends[::-1])]
+        self.group = [np.cumsum(last) - last for last in self.last]
+        self.sizes = [np.bincount(group) for group in self.group]
+        self.starts = [np.cumsum(size) - size for size in self.sizes]
+        self.place = np.repeat(np.arange(len(texts)), self.lengths[0])[self.starts[0]]
+
+    def counts(self, texts: int) -> np.ndarray:
+        """Per text: tokens of A and B, groups and links."""
+        links = np.zeros(texts, np.int64)
+        np.add.at(links, self.place, self.sizes[0] * self.sizes[1])
+        return np.array([*self.lengths, np.bincount(self.place, minlength=texts), links])
+
+    def digests(self, encoders: Encoders) -> list[str]:
+        """Per text a hash of its groups as ``a1,a2|b1;a3|b2``; empty without tokens."""
+        (a, b), (many, other) = self.ids, map(len, encoders.tokens)
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + self.starts[1][self.group[0]]] = a + many * self.last[0]
+        order[np.arange(len(b)) + (self.starts[0] + self.sizes[0])[self.group[1]]] = 2 * many + b + other * self.last[1]
+        written = encoders.written
+        ends = np.cumsum(self.lengths[0] + self.lengths[1]).tolist()
+        tokens = order.tolist()
+        return [
+            hashlib.sha256(b"".join(map(written.__getitem__, tokens[start:end]))[:-1]).hexdigest() if end > start else ""
+            for start, end in zip([0, *ends], ends)
+        ]
 
-    def __missing__(self, key: str) -> int:
-        self[key] = number = len(self)
-        return number
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        """Different links of each text, as a number made of A token, B token and text, in order, and how often each is there."""
+        a, b = self.ids
+        (left, right), (start, other) = self.sizes, self.starts
+        listed = left * right <= LISTED_LINKS
+        token = np.flatnonzero(listed[self.group[0]])
+        times = right[self.group[0][token]]
+        partner = b[ragged(other[self.group[0][token]], times)]
+        place = np.repeat(self.place[self.group[0][token]], times)
+        found = np.sort((np.repeat(a[token], times) << VOCABULARY_BITS | partner) * CHUNK_DOCUMENTS + place)
+        first = np.flatnonzero(np.diff(found, prepend=-1))
+        times = np.diff(first, append=len(found))
+        found = found[first]
+        if listed.all():
+            return found, times
+        more: Counter[int] = Counter(dict(zip(found.tolist(), times.tolist())))
+        for g in np.flatnonzero(~listed).tolist():
+            own = Counter(b[other[g] : other[g] + right[g]].tolist())
+            for one, n in Counter(a[start[g] : start[g] + left[g]].tolist()).items():
+                for two, m in own.items():
+                    more[(one << VOCABULARY_BITS | two) * CHUNK_DOCUMENTS + int(self.place[g])] += n * m
+        found = np.fromiter(more.keys(), np.int64, len(more))
+        order = np.argsort(found)
+        return found[order], np.fromiter(more.values(), np.int64, len(more))[order]
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -161,25 +180,13 @@ def flat(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(column.to_pylist()), kind), sizes // np.dtype(kind).itemsize
 
 
-def postings(documents: list[np.ndarray], found: list[Segment | None]) -> list[pa.Array]:
-    """The bitmaps of each pair, as the columns of ``POSTING``, from the documents' segments."""
-    lengths = np.array(list(map(len, documents)))
-    held = np.repeat(np.arange(len(documents)), lengths) * len(found) + np.concatenate(documents)
-    held, times = np.unique(held, return_counts=True)
-    segment = held % max(len(found), 1)
-    none = np.zeros(0, np.int64)
-    sizes = np.array([len(s.pairs) if s else 0 for s in found], np.int64)
-    taken = ragged((np.cumsum(sizes) - sizes)[segment], sizes[segment])
-    places = np.repeat(held // max(len(found), 1), sizes[segment])
-    pairs = np.concatenate([none, *(s.pairs for s in found if s)])[taken]
-    links = np.concatenate([none, *(s.links for s in found if s)])[taken] * np.repeat(times, sizes[segment])
-    if not len(pairs):
+def inverted(links: np.ndarray, times: np.ndarray) -> list[pa.Array]:
+    """The bitmaps of each pair, as the columns of ``POSTING``, from the links of all texts in order."""
+    if not len(links):
         return [pa.array([], t) for t in (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())]
-    ids, pair = np.unique(pairs, return_inverse=True)
-    order = np.argsort(pair * CHUNK_DOCUMENTS + places, kind="stable")
-    where = (pair * CHUNK_DOCUMENTS + places)[order]
-    first = np.flatnonzero(np.diff(where, prepend=-1))
-    where, further = where[first], np.add.reduceat(links[order], first) - 1
+    pairs = links // CHUNK_DOCUMENTS
+    new = np.diff(pairs, prepend=-1) > 0
+    ids, where, further = pairs[new], (np.cumsum(new) - 1) * CHUNK_DOCUMENTS + links % CHUNK_DOCUMENTS, times - 1
     bit = np.left_shift(1, where & 7).astype(np.uint8)
     start = np.flatnonzero(np.diff(where >> 3, prepend=-1))  # of each byte of a bitmap
     docs = np.bitwise_or.reduceat(bit, start)
@@ -199,8 +206,8 @@ def postings(documents: list[np.ndarray], found: list[Segment | None]) -> list[p
         planes[(plane_begins[owner] + digit * sizes[owner] + within)[has]] = bits[has]
     at = (slot % (CHUNK_DOCUMENTS // 8)).astype("<u2")
     return [
-        pa.array((ids >> 32).astype(np.int32)),
-        pa.array((ids & 0xFFFFFFFF).astype(np.int32)),
+        pa.array((ids >> VOCABULARY_BITS).astype(np.int32)),
+        pa.array((ids % (1 << VOCABULARY_BITS)).astype(np.int32)),
         binary(at, 2 * sizes),
         binary(docs, sizes),
         binary(planes, digits * sizes),
@@ -232,23 +239,15 @@ def index(documents: DataFrame, tokenizers: Tokenizers, text: str = "text", key:
     kind = documents.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*files.value)
+        encoders = Encoders(*files.value)
         first = TaskContext.get().partitionId() << 32
         for number, (keys, texts) in enumerate(chunks(batches), first):
-            numbers = Numbers()
-            own = [np.array([numbers[s] for s in SEGMENT.findall(" " + t)] if t else [], np.int64) for t in texts]
-            found = aligner.segments(list(numbers))
-            spelled = np.array([s is not None for s in found], bool)
-            own = [ids if spelled[ids].all() else ids[:0] for ids in own]
-            counts = np.array([s.counts if s else (0, 0, 0, 0) for s in found], np.int64).reshape(-1, 4)
-            sums = np.array([counts[ids].sum(axis=0) for ids in own])
-            digests = [
-                hashlib.sha256(b";".join([found[i].groups for i in ids.tolist()])).hexdigest() if len(ids) else "" for ids in own
-            ]
-            rows = [np.full(len(own), number), np.arange(len(own), dtype=np.int32), keys, *sums.T, digests]
+            groups = Groups(encoders, texts)
+            size = len(texts)
+            rows = [np.full(size, number), np.arange(size, dtype=np.int32), keys, *groups.counts(size), groups.digests(encoders)]
             types = [pa.int64(), pa.int32(), keys.type, *[pa.int64()] * 4, pa.string()]
-            lists = postings(own, found)
-            none = [pa.nulls(len(own), x.type) for x in lists]
+            lists = inverted(*groups.links())
+            none = [pa.nulls(size, x.type) for x in lists]
             yield pa.RecordBatch.from_arrays([*map(pa.array, rows, types), *none], names)
             if len(lists[0]):
                 none = [pa.nulls(len(lists[0]), t) for t in types[1:]]
