@@ -54,3 +54,20 @@ def last_before_in_key(df: DataFrame, key: str, order: str, value: str, out: str
         .withColumn(out, F.coalesce(F.col("_in"), F.col("_carry")))
         .drop("_blk", "_in", "_carry")
     )
+
+
+def running_total(df: DataFrame, key: str, order: str, value: str, out: str, span: int = DEFAULT_SPAN) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same ``key`` up to this one by integer column ``order``.
+
+    Each block adds up its own rows and then the total of the blocks before it.
+    """
+    blocked = df.withColumn("_blk", F.floor(F.col(order) / F.lit(span)))
+    inside = Window.partitionBy(key, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocked.groupBy(key, "_blk").agg(F.sum(value).alias("_total"))
+    carried = blocks.select(key, "_blk", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_carry"))
+    return (
+        _join_blocks(blocked.withColumn("_in", F.sum(value).over(inside)), carried, key)
+        .withColumn(out, F.col("_in") + F.col("_carry"))
+        .drop("_blk", "_in", "_carry")
+    )

@@ -275,7 +275,7 @@ def order_status_changes(shop_order: DataFrame, replayed: DataFrame) -> DataFram
 
 
 # Expected-result SQL (DuckDB) for the lifecycle queries; {kinds} restricts the request kinds used.
-_STEPS_SQL = r"""
+STEPS_SQL = r"""
 e AS (SELECT * FROM order_event WHERE kind IN ({kinds})
       QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1),
 p AS (SELECT e.*, TRY_CAST(NULLIF(regexp_extract(e.order_id, '^\s*([+-]?[0-9]+)\s*$', 1), '') AS BIGINT) AS oid
@@ -305,7 +305,7 @@ steps AS (SELECT o.order_id AS known, pp.P, pp.p_ts, kk.K, kk.k_ts, kk.k_acct, d
           WHERE pp.P IS NOT NULL OR kk.K IS NOT NULL OR dd.D IS NOT NULL)
 """
 
-_VERDICTS_SQL = "WITH " + _STEPS_SQL + r""",
+_VERDICTS_SQL = "WITH " + STEPS_SQL + r""",
 x AS (SELECT f.*, s.P, s.K, s.D FROM f LEFT JOIN steps s ON s.known = f.known)
 SELECT seq, kind, order_id, error IS NULL AS accepted, error FROM (
   SELECT seq, kind, order_id,
@@ -328,7 +328,7 @@ SELECT seq, kind, order_id, error IS NULL AS accepted, error FROM (
   FROM x) v
 """
 
-_REPLAY_SQL = "WITH " + _STEPS_SQL + r"""
+_REPLAY_SQL = "WITH " + STEPS_SQL + r"""
 SELECT o.order_id, o.price,
        CASE WHEN s.D IS NOT NULL THEN 'COMPLETE' WHEN s.K IS NOT NULL THEN 'PENDING' ELSE o.status END AS status,
        o.created_at, o.user_email, o.customer_account,
@@ -349,7 +349,7 @@ EVENT_VERDICT_SUMMARY_SQL = f"""
 SELECT kind, error, CAST(count(DISTINCT seq) AS BIGINT) AS events FROM ({ORDER_EVENT_VERDICTS_SQL}) v GROUP BY 1, 2
 """
 
-ORDER_FULFILMENT_TIMES_SQL = "WITH " + _STEPS_SQL.format(kinds=ALL_KINDS) + r"""
+ORDER_FULFILMENT_TIMES_SQL = "WITH " + STEPS_SQL.format(kinds=ALL_KINDS) + r"""
 SELECT known AS order_id, p_ts AS paid_at, k_ts AS picked_up_at, d_ts AS delivered_at,
        date_diff('microsecond', p_ts, d_ts) / 3600000000.0 AS hours_to_deliver
 FROM steps
@@ -375,7 +375,7 @@ WHERE regexp_replace(lower(t.account), '^0x', '') <> regexp_replace(lower(o.cust
 GROUP BY 1
 """
 
-COURIER_PICKUP_LATENCY_SQL = "WITH " + _STEPS_SQL.format(kinds=ALL_KINDS) + r"""
+COURIER_PICKUP_LATENCY_SQL = "WITH " + STEPS_SQL.format(kinds=ALL_KINDS) + r"""
 SELECT '0x' || k_acct AS courier_account, CAST(count(*) AS BIGINT) AS pickups,
        avg(date_diff('microsecond', p_ts, k_ts) / 3600000000.0) AS avg_hours,
        max(date_diff('microsecond', p_ts, k_ts) / 3600000000.0) AS max_hours

@@ -137,10 +137,10 @@ def explode_order_lines(order_request: DataFrame, placed: DataFrame) -> DataFram
     )
 
 
-def append_lines(order_line: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Stored lines plus new ones, whose line_id continues from the stored maximum."""
+def number_lines(order_line: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """New lines as stored: their line_id continues from the stored maximum."""
     numbered = number_rows(new_lines, ["order_id", "line_no"], "line_id", max_id(order_line, "line_id"))
-    return order_line.unionByName(numbered.select("line_id", "order_id", "product_id", "quantity"))
+    return numbered.select("line_id", "order_id", "product_id", "quantity")
 
 
 def intake_verdicts(validated: DataFrame, placed: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shoplane import schemas
 from shoplane.operators import catalog as ops
+from shoplane.operators import repair
 from shoplane.operators.reports import category_statistics
-from shoplane.session import new_run_dir
+from shoplane.session import checkpoint, new_run_dir
 from shoplane.sources.documents import write_table
 from shoplane.sources.tables import ShopTables
 
@@ -89,3 +90,19 @@ def category_sales_by_normal_name(spark: SparkSession, base: str) -> DataFrame:
     t = ShopTables(spark, base)
     ranked = category_statistics(t.shop_category, t.product_link, t.order_line, t.shop_order)
     return ops.category_sales_by_normal_name(t.shop_category, ranked)
+
+
+def catalog_repair(spark: SparkSession, base: str) -> DataFrame:
+    """Merge categories that differ only in spelling and mend the links; write both tables, return what was done to each link."""
+    t = ShopTables(spark, base)
+    actions = checkpoint(repair.repair_links(t.shop_category, t.shop_product, t.product_link))
+    remaining = repair.merged_categories(t.shop_category).filter("category_id = remaining_id")
+    write_tables(
+        spark,
+        "catalog_repair",
+        {
+            "shop_category": t.shop_category.join(remaining, "category_id", "left_semi"),
+            "product_link": actions.filter(F.col("category_id").isNotNull()),
+        },
+    )
+    return actions

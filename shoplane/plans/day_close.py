@@ -12,12 +12,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplane import schemas
 from shoplane.operators import reports as report_ops
 from shoplane.plans.feeds import run_feed_load
 from shoplane.plans.lifecycle import run_replay
 from shoplane.plans.orders import run_order_intake
 from shoplane.session import new_run_dir
+from shoplane.sources.additions import GrowingTables
 from shoplane.sources.attempts import write_once
 from shoplane.sources.documents import write_document_parts
 from shoplane.sources.tables import ShopTables
@@ -25,40 +25,21 @@ from shoplane.sources.tables import ShopTables
 STEPS = ("catalog", "orders", "lifecycle")
 
 
-def _tables_at(spark: SparkSession, attempt: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
-    return {n: spark.read.schema(schemas.TABLES[n]).parquet(f"{attempt}/{n}.parquet") for n in names}
-
-
-def _step(
-    spark: SparkSession, root: str, step: str, names: tuple[str, ...], run: Callable[[str], object]
-) -> dict[str, DataFrame]:
-    return _tables_at(spark, write_once(spark, f"{root}/{step}", run), names)
+def _grown(spark: SparkSession, root: str, step: str, run: Callable[[str], object]) -> dict[str, list[str]]:
+    """The folders of the tables that a step added rows to; the step runs unless it was finished before."""
+    return GrowingTables(spark, write_once(spark, f"{root}/{step}", run)).folders()
 
 
 def shop_day_close(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
     """Run the three steps (resuming a run folder if given) and return the category report rows."""
     root = run or new_run_dir(spark, "shop_day_close")
     t = ShopTables(spark, base)
-    catalog = _step(
-        spark,
-        root,
-        "catalog",
-        ("shop_product", "shop_category", "product_link"),
-        lambda attempt: run_feed_load(t, "shop_day_close", root=attempt),
-    )
+    catalog = _grown(spark, root, "catalog", lambda attempt: run_feed_load(t, "shop_day_close", root=attempt))
     t = t.replace(**catalog)
-    placed = _step(
-        spark,
-        root,
-        "orders",
-        ("shop_order", "order_line"),
-        lambda attempt: run_order_intake(t, "shop_day_close", root=attempt),
-    )
+    placed = _grown(spark, root, "orders", lambda attempt: run_order_intake(t, "shop_day_close", root=attempt))
     t = t.replace(**placed)
-    updated = _step(
-        spark, root, "lifecycle", ("shop_order",), lambda attempt: run_replay(t, "shop_day_close", root=attempt)
-    )
-    t = t.replace(**updated)
+    updated = write_once(spark, f"{root}/lifecycle", lambda attempt: run_replay(t, "shop_day_close", root=attempt))
+    t = t.replace(shop_order=[f"{updated}/shop_order.parquet"])
     ranked = report_ops.category_statistics(t.shop_category, t.product_link, t.order_line, t.shop_order)
     write_once(
         spark,

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplane.operators import feeds as ops
-from shoplane.plans.catalog import write_tables
 from shoplane.session import checkpoint, new_run_dir
+from shoplane.sources.additions import GrowingTables
 from shoplane.sources.documents import write_table
 from shoplane.sources.feeds import parse_feed_lines, read_feed_files
 from shoplane.sources.tables import ShopTables
@@ -46,25 +46,19 @@ def compute_feed_load(t: ShopTables, feed_line: DataFrame | None = None) -> dict
 
 def run_feed_load(
     t: ShopTables, job: str, feed_line: DataFrame | None = None, root: str | None = None
-) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Load the feeds and write the new catalog tables and the feed verdicts to new folders (or ``root``)."""
+) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Load the feeds; returns their verdicts and the folders of the catalog tables.
+
+    Only new products, categories and links are written, into a new folder (or ``root``).
+    """
     spark = t.spark
     loaded = compute_feed_load(t, feed_line)
     root = root or new_run_dir(spark, job)
     write_table(loaded["feeds"], f"{root}/feed_verdicts.parquet")
-    written = write_tables(
-        spark,
-        job,
-        {
-            "shop_product": t.shop_product.unionByName(
-                loaded["products"].withColumn("price", F.col("price").cast("double"))
-            ),
-            "shop_category": t.shop_category.unionByName(loaded["categories"]),
-            "product_link": t.product_link.unionByName(loaded["links"]),
-        },
-        root,
-    )
-    return spark.read.parquet(f"{root}/feed_verdicts.parquet"), written
+    tables = GrowingTables(spark, root).start(t.folders("shop_product", "shop_category", "product_link"))
+    products = loaded["products"].withColumn("price", F.col("price").cast("double"))
+    tables.add("catalog feeds", {"shop_product": products, "shop_category": loaded["categories"], "product_link": loaded["links"]})
+    return spark.read.parquet(f"{root}/feed_verdicts.parquet"), tables.folders()
 
 
 def catalog_feed_load(spark: SparkSession, base: str) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplane.operators import ledger
 from shoplane.operators import lifecycle as ops
 from shoplane.plans.catalog import write_tables
-from shoplane.session import new_run_dir
+from shoplane.session import checkpoint, new_run_dir
 from shoplane.sources.documents import write_table
 from shoplane.sources.tables import ShopTables
 
@@ -77,3 +78,17 @@ def order_status_changes(spark: SparkSession, base: str) -> DataFrame:
 def courier_pickup_latency(spark: SparkSession, base: str) -> DataFrame:
     t = ShopTables(spark, base)
     return ops.courier_pickup_latency(ops.distinct_events(t.order_event), t.shop_order)
+
+
+def escrow_ledger(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Write the ledger of accepted payments and payouts, and beside it the check of its closing escrow balance."""
+    t = ShopTables(spark, base)
+    events = ops.distinct_events(t.order_event)
+    prepared = ops.lifecycle_steps(events, t.shop_order)
+    root = root or new_run_dir(spark, "escrow_ledger")
+    entries = checkpoint(ledger.ledger_entries(prepared[1], t.shop_order))
+    write_table(ledger.with_balances(entries, t.shop_order), f"{root}/ledger.parquet")
+    written = spark.read.parquet(f"{root}/ledger.parquet")
+    replayed = ops.replay_orders(events, t.shop_order, prepared)
+    write_table(ledger.closing_check(written, t.shop_order, replayed), f"{root}/closing_check.parquet")
+    return written

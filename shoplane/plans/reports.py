@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplane.operators import reports as ops
+from shoplane.operators import sales
 from shoplane.session import new_run_dir
+from shoplane.sources.additions import MonthlyTable
 from shoplane.sources.documents import report_document, write_document, write_document_parts
 from shoplane.sources.tables import ShopTables
 
@@ -125,3 +127,12 @@ def user_directory(spark: SparkSession, base: str) -> DataFrame:
 
 def repeat_buyer_rate(spark: SparkSession, base: str) -> DataFrame:
     return ops.repeat_buyer_rate(ShopTables(spark, base).shop_order)
+
+
+def sales_fact_table(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Store the wide sales table by month in ``folder``; a repeated run replaces its months. Returns all months."""
+    t = ShopTables(spark, base)
+    facts = sales.sales_facts(t.order_line, t.shop_order, t.shop_product, t.product_link, t.shop_category, t.shop_user)
+    table = MonthlyTable(spark, folder or new_run_dir(spark, "sales_fact_table"))
+    table.replace(facts)
+    return table.read(sales.SALES_SCHEMA)

@@ -69,6 +69,9 @@ ORDER_ITEM = T.StructType(
     [T.StructField("id", T.StringType(), True), T.StructField("quantity", T.StringType(), True)]
 )
 
+# The same requests as they lie in log files, numbered in the order of their arrival.
+ORDER_EVENT_FILE = T.StructType([T.StructField("file_no", T.LongType()), *ORDER_EVENT.fields])
+
 ORDER_REQUEST = _struct(
     [
         ("seq", T.LongType()),
@@ -109,6 +112,7 @@ TABLES: dict[str, T.StructType] = {
     "shop_order": SHOP_ORDER,
     "order_line": ORDER_LINE,
     "order_event": ORDER_EVENT,
+    "order_event_file": ORDER_EVENT_FILE,
     "order_request": ORDER_REQUEST,
     "feed_line": FEED_LINE,
     "account_request": ACCOUNT_REQUEST,
@@ -119,6 +123,7 @@ STORED_TABLES = ("shop_product", "shop_category", "product_link", "shop_order",
 # Columns that identify one request in each raw log; rows equal in these are re-deliveries.
 REQUEST_KEYS: dict[str, tuple[str, ...]] = {
     "order_event": ("seq",),
+    "order_event_file": ("file_no", "seq"),
     "order_request": ("seq",),
     "account_request": ("seq",),
     "feed_line": ("feed_id", "line_no"),

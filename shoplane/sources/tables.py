@@ -62,21 +62,28 @@ class ShopTables:
     """Lazily read view of the stored tables and request logs under one folder.
 
     Individual tables can be replaced with ``replace`` to run an operator on the
-    output of an earlier step without touching storage.
+    output of an earlier step without touching storage: by a DataFrame, or by the
+    folders that hold their rows.
     """
 
     spark: SparkSession
     base: str
-    overrides: dict[str, DataFrame] = field(default_factory=dict)
+    overrides: dict[str, DataFrame | list[str]] = field(default_factory=dict)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
-            if name in self.overrides:
+            if isinstance(self.overrides.get(name), DataFrame):
                 return self.overrides[name]
+            if name in self.overrides:
+                return self.spark.read.schema(schemas.TABLES[name]).parquet(*self.overrides[name])
             return read_table(self.spark, self.base, name)
         raise AttributeError(name)
 
-    def replace(self, **tables: DataFrame) -> "ShopTables":
+    def folders(self, *names: str) -> dict[str, list[str]]:
+        """Where the rows of tables lie that are read from storage."""
+        return {name: self.overrides.get(name, [table_path(self.base, name)]) for name in names}
+
+    def replace(self, **tables: DataFrame | list[str]) -> "ShopTables":
         merged = dict(self.overrides)
         merged.update(tables)
         return ShopTables(self.spark, self.base, merged)

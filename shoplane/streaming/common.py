@@ -22,6 +22,9 @@ from shoplane.session import new_run_dir
 # installed: ship its code with the functions instead of importing it there.
 cloudpickle.register_pickle_by_value(shoplane)
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_stream(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream Parquet files from a folder, or from a single-file table such as ``.../order_event.parquet``."""
@@ -47,13 +50,23 @@ def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
 def run_until_caught_up(
     stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str
 ) -> None:
-    """Process everything available now, batch by batch, then stop."""
+    """Process everything available now, batch by batch, then stop.
+
+    State is kept in RocksDB, so that it may be larger than memory.
+    """
+    spark = stream.sparkSession
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
     query = (
         stream.writeStream.foreachBatch(handle_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
+    if before is None:
+        spark.conf.unset(STATE_STORE)
+    else:
+        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
 
 

@@ -1,14 +1,20 @@
 """Judge lifecycle requests as they arrive, keeping each order's state between micro-batches.
 
-Requests are de-duplicated by ``seq`` (the de-duplication state survives
-restarts), joined to the orders as stored when the stream started, and grouped
-by order id into ``applyInPandasWithState``.  The state per order is
-``(paid, status, courier, last_seq)``; it is seeded from the stored order the
-first time the order is seen.  Within a micro-batch an order's requests are
-applied in ``seq`` order; a request whose ``seq`` is below the last one
-applied to its order fails with ``Late event.``.  There is no watermark or
-timeout: a repeated payment must still fail after delivery, so state grows
-with the number of orders (use the RocksDB state store at scale).
+The stored orders are the initial state of the stream: they are read once, when
+it first starts, and every micro-batch then touches only the orders that its
+requests name.  State per order is what the rules need (price, customer, paid,
+status, courier), the highest ``seq`` judged so far, and the ``seq`` values
+judged, so that a request delivered again gives no second verdict.
+
+Requests are taken in the order of their log file, if they have one, and of
+``seq``.  One whose ``seq`` is below the highest one judged for its order fails
+with ``Late event.`` and changes nothing, so the result does not depend on how
+files are grouped into micro-batches.
+
+Requests that cannot name a stored order (no id, a malformed one, or one beyond
+the largest stored) are spread by ``seq`` instead of meeting at one id.  There
+is no watermark or timeout: a repeated payment must still fail after delivery,
+so state grows with the number of orders and is kept in RocksDB.
 """
 
 from __future__ import annotations
@@ -16,20 +22,22 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from shoplane import schemas
+from shoplane.functions.ids import max_id
 from shoplane.functions.parsing import account_key, parse_integer
 from shoplane.operators import lifecycle as rules
+from shoplane.sources.attempts import write_once
+from shoplane.sources.documents import write_table
 from shoplane.sources.tables import read_table, table_path
 from shoplane.streaming.common import read_stream, run_dir, run_until_caught_up, write_batch
 
 LATE = "Late event."
 # Messages used inside the state function, bound here so the shipped function carries only strings.
+MISSING_ID = rules.MISSING_ID
 INVALID_ID = rules.INVALID_ID
 NO_FUNDS = rules.NO_FUNDS
 NOT_CUSTOMER = rules.NOT_CUSTOMER
@@ -42,124 +50,122 @@ UNKNOWN_KIND = rules.UNKNOWN_KIND
 _ACCOUNT = re.compile(r"(0x)?[0-9a-fA-F]{40}")
 
 JUDGED_SCHEMA = (
-    "seq long, ts timestamp_ntz, kind string, order_id string, accepted boolean, error string, "
+    "seq long, file_no long, ts timestamp_ntz, kind string, order_id string, accepted boolean, error string, "
     "_oid long, new_paid boolean, new_status string, new_courier string"
 )
-STATE_SCHEMA = "paid boolean, status string, courier string, last_seq long"
+JUDGED_COLUMNS = [c.split()[0] for c in JUDGED_SCHEMA.split(", ")]
+STATE_SCHEMA = "price double, customer string, paid boolean, status string, courier string, judged array<long>"
+ORDER_FIELDS = ["price", "customer", "paid", "status", "courier"]
 
 
-def _key(account: object) -> str | None:
-    if account is None or (isinstance(account, float) and pd.isna(account)):
-        return None
-    a = str(account).lower()
+def _key(account: str) -> str:
+    a = account.lower()
     return a[2:] if a.startswith("0x") else a
 
 
-def _judge_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one order's requests of this micro-batch in seq order against its kept state."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    rows = rows.rename(columns=lambda c: c.lstrip("_"))
-    first = rows.iloc[0]
-    known = not pd.isna(first["order"])
-    if state.exists:
-        paid, status, courier, last_seq = state.get
-    elif known:
-        paid, status, courier, last_seq = bool(first["paid"]), first["status"], first["courier"], None
-        courier = None if courier is None or pd.isna(courier) else courier
+def apply_request(order: dict, row) -> str | None:
+    """Apply one request to an order's ``price``, ``customer``, ``paid``, ``status`` and ``courier``; returns the error, if any."""
+    account = row.account
+    from_customer = account is not None and _key(account) == order["customer"]
+    if row.kind == "pay":
+        if row.balance is None or float(row.balance) < float(order["price"]):
+            return NO_FUNDS
+        if not from_customer:
+            return NOT_CUSTOMER
+        if order["paid"]:
+            return ALREADY_PAID
+        order["paid"] = True
+    elif row.kind == "pickup":
+        if order["status"] != "CREATED":
+            return INVALID_ID
+        if not account:
+            return MISSING_ADDRESS
+        if not _ACCOUNT.fullmatch(account):
+            return INVALID_ADDRESS
+        if not order["paid"]:
+            return NOT_PAID
+        order["status"], order["courier"] = "PENDING", "0x" + _key(account)
+    elif row.kind == "deliver":
+        if order["status"] != "PENDING":
+            return INVALID_ID
+        if not from_customer:
+            return NOT_CUSTOMER
+        order["status"] = "COMPLETE"
     else:
-        paid = status = courier = last_seq = None
-    out = []
-    for row in rows.itertuples(index=False):
-        err = None
-        if not known:
-            err = INVALID_ID
-        elif last_seq is not None and row.seq <= last_seq:
-            err = LATE
-        else:
-            from_customer = _key(row.account) is not None and _key(row.account) == row.customer
-            if row.kind == "pay":
-                if row.balance is None or pd.isna(row.balance) or float(row.balance) < float(row.price):
-                    err = NO_FUNDS
-                elif not from_customer:
-                    err = NOT_CUSTOMER
-                elif paid:
-                    err = ALREADY_PAID
-                else:
-                    paid = True
-            elif row.kind == "pickup":
-                account = None if row.account is None or pd.isna(row.account) else row.account
-                if status != "CREATED":
-                    err = INVALID_ID
-                elif account is None or account == "":
-                    err = MISSING_ADDRESS
-                elif not _ACCOUNT.fullmatch(account):
-                    err = INVALID_ADDRESS
-                elif not paid:
-                    err = NOT_PAID
-                else:
-                    status, courier = "PENDING", "0x" + _key(account)
-            elif row.kind == "deliver":
-                if status != "PENDING":
-                    err = INVALID_ID
-                elif not from_customer:
-                    err = NOT_CUSTOMER
-                else:
-                    status = "COMPLETE"
+        return UNKNOWN_KIND
+    return None
+
+
+class OrderLifecycle(StatefulProcessor):
+    """Judges the requests of one order; the key is its id, or ``-seq`` for a request that can name none."""
+
+    def init(self, handle) -> None:
+        self.order = handle.getValueState("order", STATE_SCHEMA)
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.order.update((*(initialState[c] for c in ORDER_FIELDS), []))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        # Each call to the state store costs more than judging a request, so there are two for a whole group.
+        state = self.order.get()
+        *fields, judged = state or [None] * (len(ORDER_FIELDS) + 1)
+        order, judged = dict(zip(ORDER_FIELDS, fields)), set(judged or ())
+        known, highest, before = order["price"] is not None, max(judged, default=0), len(judged)
+        for row in sorted(rows, key=lambda r: (r.file_no, r.seq)):
+            if row.seq in judged:
+                continue
+            if row.order_id is None:
+                err = MISSING_ID
+            elif not known:
+                err = INVALID_ID
+            elif row.seq < highest:
+                err = LATE
             else:
-                err = UNKNOWN_KIND
-            last_seq = row.seq
-        out.append((row.seq, row.ts, row.kind, row.order_id, err is None, err, key[0], paid, status, courier))
-    if known:
-        state.update((paid, status, courier, last_seq))
-    yield pd.DataFrame(
-        out,
-        columns=["seq", "ts", "kind", "order_id", "accepted", "error", "_oid", "new_paid", "new_status", "new_courier"],
-    )
+                err = apply_request(order, row)
+                highest = row.seq
+            judged.add(row.seq)
+            after = order["paid"], order["status"], order["courier"]
+            yield Row(*JUDGED_COLUMNS)(row.seq, row.file_no, row.ts, row.kind, row.order_id, err is None, err, key[0], *after)
+        if len(judged) > before:
+            self.order.update((*order.values(), sorted(judged)))
+
+    def close(self) -> None:
+        pass
 
 
 def judged_event_stream(events: DataFrame, shop_order: DataFrame) -> DataFrame:
-    """Streaming verdicts with the order state after each request (new_* columns)."""
-    fresh = events.dropDuplicates(["seq"]).withColumn("_oid", parse_integer("order_id"))
-    # The stored orders are read once and cached for every micro-batch of the stream-static join;
-    # a lost cache block is recomputed from the snapshot.
-    orders = shop_order.select(
-        F.col("order_id").alias("_order"),
-        F.col("price").alias("_price"),
-        account_key("customer_account").alias("_customer"),
-        F.col("paid").alias("_paid"),
-        F.col("status").alias("_status"),
-        F.col("courier_account").alias("_courier"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    keyed = fresh.filter(F.col("_oid").isNotNull() & (F.col("_oid") > 0))
-    stateful = (
-        keyed.join(orders, F.col("_oid") == F.col("_order"), "left")
-        .groupBy("_oid")
-        .applyInPandasWithState(_judge_order, JUDGED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    """Streaming verdicts with the order state after each request (new_* columns).
+
+    ``events`` may have a ``file_no``, the order in which their log files arrived.
+    """
+    if "file_no" not in events.columns:
+        events = events.withColumn("file_no", F.lit(0).cast("long"))
+    number = parse_integer("order_id")
+    named = F.coalesce(number.between(1, max_id(shop_order, "order_id")), F.lit(False))
+    stored = shop_order.select(
+        F.col("order_id").alias("_oid"),
+        "price",
+        account_key("customer_account").alias("customer"),
+        "paid",
+        "status",
+        F.col("courier_account").alias("courier"),
     )
-    malformed = fresh.filter(F.col("_oid").isNull() | (F.col("_oid") <= 0)).select(
-        "seq",
-        "ts",
-        "kind",
-        "order_id",
-        F.lit(False).alias("accepted"),
-        F.when(F.col("order_id").isNull(), F.lit(rules.MISSING_ID)).otherwise(F.lit(rules.INVALID_ID)).alias("error"),
-        F.col("_oid"),
-        F.lit(None).cast("boolean").alias("new_paid"),
-        F.lit(None).cast("string").alias("new_status"),
-        F.lit(None).cast("string").alias("new_courier"),
+    return (
+        events.withColumn("_oid", F.when(named, number).otherwise(-F.col("seq")))
+        .groupBy("_oid")
+        .transformWithState(OrderLifecycle(), JUDGED_SCHEMA, "Append", "None", stored.groupBy("_oid"))
     )
-    return stateful.unionByName(malformed)
 
 
 VERDICTS = "verdicts"
 ORDER_CHANGES = "order_changes"
-VERDICT_COLUMNS = ["seq", "ts", "kind", "order_id", "accepted", "error"]
+VERDICT_SCHEMA = "seq long, file_no long, ts timestamp_ntz, kind string, order_id string, accepted boolean, error string"
 
 
 def _save_batch(root: str):
     def save(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(batch.select(*VERDICT_COLUMNS), root, VERDICTS, batch_id)
+        write_batch(batch.select(*[c.split()[0] for c in VERDICT_SCHEMA.split(", ")]), root, VERDICTS, batch_id)
         changes = batch.filter("accepted").select(
             F.col("_oid").alias("order_id"),
             "seq",
@@ -181,23 +187,52 @@ def order_event_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Judge every request available in the stream, resuming from ``run`` if given; return all verdicts."""
-    root = run_dir(spark, "order_event_stream", run)
-    events = read_stream(spark, source or table_path(base, "order_event"), schemas.ORDER_EVENT, max_files_per_trigger)
+    root = judge_stream(spark, base, "order_event", run_dir(spark, "order_event_stream", run), source, max_files_per_trigger)
+    return read_verdicts(spark, root).select("seq", "kind", "order_id", "accepted", "error")
+
+
+def judge_stream(spark: SparkSession, base: str, table: str, root: str, source: str | None, max_files: int | None) -> str:
+    """Judge what is new in the stream, then write the order table as it is now; returns the run folder."""
+    events = read_stream(spark, source or table_path(base, table), schemas.TABLES[table], max_files)
     judged = judged_event_stream(events, read_table(spark, base, "shop_order"))
     run_until_caught_up(judged, _save_batch(root), f"{root}/checkpoint")
-    return stream_verdicts(spark, root)
+    store_orders(spark, base, root)
+    return root
 
 
-def stream_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    schema = "seq long, ts timestamp_ntz, kind string, order_id string, accepted boolean, error string"
-    return (
-        spark.read.schema(schema + ", batch_id long")
-        .option("basePath", f"{root}/{VERDICTS}")
-        .parquet(f"{root}/{VERDICTS}")
-        .select("seq", "kind", "order_id", "accepted", "error")
+def store_orders(spark: SparkSession, base: str, root: str) -> str:
+    """Write ``shop_order`` as it is after the last finished micro-batch of a run folder; returns the folder it is in.
+
+    A run without new requests leaves the table it finds.
+    """
+    last = read_verdicts(spark, root).agg(F.max("batch_id")).first()[0]
+    return write_once(
+        spark,
+        f"{root}/orders-{last}",
+        lambda attempt: write_table(current_orders(spark, base, root), f"{attempt}/shop_order.parquet"),
     )
 
 
+def read_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    verdicts = f"{root}/{VERDICTS}"
+    return spark.read.schema(f"{VERDICT_SCHEMA}, batch_id long").option("basePath", verdicts).parquet(verdicts)
+
+
+def late_event_log(
+    spark: SparkSession,
+    base: str,
+    run: str | None = None,
+    source: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Judge requests whose log files arrive out of order; those older than one already judged for their order fail.
+
+    Files are taken as they arrive, which must be in the order of their ``file_no``.
+    """
+    root = judge_stream(spark, base, "order_event_file", run_dir(spark, "late_event_log", run), source, max_files_per_trigger)
+    return read_verdicts(spark, root).select("seq", "file_no", "kind", "order_id", "accepted", "error")
+
+
 def current_orders(spark: SparkSession, base: str, root: str) -> DataFrame:
     """The stored orders overlaid with the latest accepted change of each order."""
     schema = "order_id long, seq long, paid boolean, status string, courier_account string, batch_id long"

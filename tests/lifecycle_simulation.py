@@ -26,11 +26,14 @@ def _order_id(text):
     return v if -(2**63) <= v < 2**63 else None
 
 
-def simulate(events, orders):
-    """events: iterable of (seq, kind, order_id, account, balance); orders: {id: dict}. Returns verdicts, state."""
+def simulate(events, orders, as_given=False):
+    """events: iterable of (seq, kind, order_id, account, balance); orders: {id: dict}. Returns verdicts, state.
+
+    Requests are taken in seq order, or ``as_given``; one below the highest seq judged for its order is late.
+    """
     state = {oid: dict(o) for oid, o in orders.items()}
-    verdicts = {}
-    for seq, kind, oid_text, account, balance in sorted(set(events), key=lambda e: e[0]):
+    verdicts, highest = {}, {}
+    for seq, kind, oid_text, account, balance in events if as_given else sorted(set(events), key=lambda e: e[0]):
         if seq in verdicts:
             continue
         oid = _order_id(oid_text)
@@ -39,7 +42,10 @@ def simulate(events, orders):
             err = "Missing order id."
         elif oid is None or oid <= 0 or oid not in state:
             err = "Invalid order id."
+        elif seq < highest.get(oid, 0):
+            err = "Late event."
         else:
+            highest[oid] = seq
             st = state[oid]
             from_customer = account is not None and _key(account) == _key(st["customer_account"])
             if kind == "pay":
