@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplane import schemas
 from shoplane.operators import orders as ops
@@ -89,25 +90,32 @@ def order_table_versions(spark: SparkSession, base: str, run: str | None = None)
         rows.write.partitionBy("part").parquet(f"{target}/{name}")
         for row in spark.read.schema("part string").parquet(f"{target}/{name}").distinct().collect():
             added.setdefault(row.part, {})[name] = [f"{target}/{name}/part={row.part}"]
-    for part in sorted(added):
-        tables.commit(part, added[part])
+    if added:
+        tables.commit(dict(sorted(added.items())))
     return version_totals(tables)
 
 
 def version_totals(tables: GrowingTables) -> DataFrame:
     """Per version: its month, the rows it added, and the orders, lines and value of the tables when it is read."""
-    spark, kinds = tables.spark, {"shop_order": F.sum("price"), "order_line": F.lit(None)}
-    counted = [
-        spark.read.schema(schemas.TABLES[row.table])
-        .parquet(row.folder)
-        .agg(F.count(F.lit(1)).alias("rows"), kinds[row.table].cast("double").alias("value"))
-        .select(F.lit(row.version).alias("version"), F.lit(row.label).alias("label"), F.lit(row.table).alias("table"), "rows", "value")
-        for row in tables.log()
-    ]
-    orders, lines = (F.coalesce(F.sum(F.when(F.col("table") == name, F.col("rows"))), F.lit(0)) for name in kinds)
-    per_version = reduce(DataFrame.unionByName, counted).groupBy("version", "label").agg(
+    spark, log = tables.spark, tables.log()
+    versions = spark.createDataFrame(sorted({(row.label, row.version) for row in log}), "label string, version long")
+    counted = []
+    # All months that were written together are counted in one scan.
+    for table, folder in sorted({(row.table, row.folder.split("/part=")[0]) for row in log}):
+        monthly = any(row.folder.startswith(f"{folder}/part=") for row in log)
+        names = schemas.TABLES[table]
+        rows = spark.read.schema(T.StructType([*names, T.StructField("part", T.StringType())]) if monthly else names).parquet(folder)
+        value = F.sum("price") if table == "shop_order" else F.lit(None)
+        counted.append(
+            rows.groupBy(F.col("part") if monthly else F.lit("stored").alias("part"))
+            .agg(F.count(F.lit(1)).alias("rows"), value.cast("double").alias("value"))
+            .select(F.col("part").alias("label"), F.lit(table).alias("table"), "rows", "value")
+        )
+    orders, lines = (F.coalesce(F.sum(F.when(F.col("table") == t, F.col("rows"))), F.lit(0)) for t in ("shop_order", "order_line"))
+    per_label = reduce(DataFrame.unionByName, counted).groupBy("label").agg(
         orders.alias("new_orders"), lines.alias("new_lines"), F.coalesce(F.sum("value"), F.lit(0.0)).alias("new_value")
     )
+    per_version = versions.join(per_label, "label", "left").fillna(0)
     # One row per version.
     so_far = Window.orderBy("version")
     is_first = F.col("version") == 0

@@ -41,28 +41,32 @@ class GrowingTables:
         except AnalysisException:
             return []
 
-    def commit(self, label: str, folders: dict[str, list[str]]) -> int:
-        """Make written folders part of their tables; a label that is in the log already changes nothing."""
-        known = self.log()
-        for row in known:
-            if row.label == label:
-                return row.version
-        version = max((row.version for row in known), default=-1) + 1
-        rows = [(version, label, table, folder) for table, own in folders.items() for folder in own]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{self.folder}/log")
-        return version
+    def commit(self, additions: dict[str, dict[str, list[str]]]) -> int:
+        """Make written folders part of their tables, one version for each label; returns the version of the last one.
+
+        A label that is in the log already changes nothing.
+        """
+        versions = {row.label: row.version for row in self.log()}
+        new = [label for label in additions if label not in versions]
+        versions |= {label: number for number, label in enumerate(new, max(versions.values(), default=-1) + 1)}
+        rows = [
+            (versions[label], label, table, folder) for label in new for table, own in additions[label].items() for folder in own
+        ]
+        if rows:
+            self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{self.folder}/log")
+        return versions[[*additions][-1]]
 
     def start(self, stored: dict[str, list[str]]) -> GrowingTables:
         """Version 0: the tables as stored, which are read where they are."""
-        self.commit("stored", stored)
+        self.commit({"stored": stored})
         return self
 
     def add(self, label: str, rows: dict[str, DataFrame]) -> int:
         """Write the new rows of each table and commit them together."""
         if any(row.label == label for row in self.log()):
-            return self.commit(label, {})
+            return self.commit({label: {}})
         target = self.new_folder()
-        return self.commit(label, {name: [write_table(as_stored(df, name), f"{target}/{name}")] for name, df in rows.items()})
+        return self.commit({label: {name: [write_table(as_stored(df, name), f"{target}/{name}")] for name, df in rows.items()}})
 
     def new_folder(self) -> str:
         return f"{self.folder}/rows-{uuid.uuid4().hex}"
@@ -103,7 +107,7 @@ class MonthlyTable:
         rows.withColumn("part", part).write.partitionBy("part").parquet(target)
         written = self.spark.read.schema("part string").parquet(target).distinct().collect()
         gone = dict.fromkeys(self.months(), [None])
-        log.commit(target, gone | {row.part: [f"{target}/part={row.part}"] for row in written})
+        log.commit({target: gone | {row.part: [f"{target}/part={row.part}"] for row in written}})
 
     def read(self, schema: str, month: str | None = None) -> DataFrame:
         folders = [folder for own, folder in self.months().items() if month in (None, own)]
