@@ -147,13 +147,29 @@ def halfway_links(prints: DataFrame, radius: int) -> DataFrame:
     )
 
 
+def components(nodes: DataFrame, found: DataFrame) -> DataFrame:
+    """``print`` and ``label``, the smallest value that the links ``found`` lead to from it.
+
+    Copies of a text are linked many times over.  Components are built from one link of each
+    fingerprint, that to its smallest partner; other links are added only if they join what is
+    still apart, until none does.
+    """
+    edges = checkpoint(found.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    labels, apart = nodes.select("print", F.col("print").alias("label")), edges
+    while not apart.isEmpty():
+        joined = connected_components(apart.groupBy("src").agg(F.min("dst").alias("dst")))
+        joined = joined.select(F.col("node").alias("label"), F.col("label").alias("_joined"))
+        labels = checkpoint(labels.join(joined, "label", "left").select("print", F.coalesce("_joined", "label").alias("label")))
+        ends = [labels.select(F.col("print").alias(end), F.col("label").alias(f"_{end}")) for end in ("src", "dst")]
+        still = edges.join(ends[0], "src").join(ends[1], "dst").filter("_src != _dst")
+        apart = checkpoint(still.select(F.greatest("_src", "_dst").alias("src"), F.least("_src", "_dst").alias("dst")).distinct())
+    return labels
+
+
 def choose_first(found: DataFrame, first: Column, radius: int, crowd: int) -> DataFrame:
     """For each ``print`` the smallest value of ``first`` that links lead to: ``print``, ``chosen``."""
     distinct = checkpoint(found.groupBy("print").agg(F.min(first).alias("first")))
-    labels = connected_components(links(distinct.select("print"), radius, crowd))
-    grouped = distinct.join(labels.select(F.col("node").alias("print"), "label"), "print", "left").select(
-        "print", "first", F.coalesce("label", "print").alias("label")
-    )
+    grouped = distinct.join(components(distinct, links(distinct.select("print"), radius, crowd)), "print")
     smallest = grouped.groupBy("label").agg(F.min("first").alias("chosen"))
     return grouped.join(smallest, "label").select("print", "chosen")
 

@@ -62,3 +62,11 @@ def test_one_row_of_each_group_stays(spark):
     nameless = spark.createDataFrame([(None, "a b"), (None, "c d"), (None, "a b"), (3, "a b")], "doc_id long, text string")
     assert sorted(r.text for r in simhash.drop_copies(nameless).collect()) == ["a b", "c d"]
     assert simhash.drop_copies(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_links_that_are_not_to_a_smallest_partner_still_join(spark):
+    # 9 links to 1 and 5, 8 to 2 and 5: only the links to 5, which neither prefers, join the two.
+    links = [(9, 1), (5, 9), (8, 2), (8, 5), (7, 7), (9, 1)]
+    nodes = spark.createDataFrame([(n,) for n in (1, 2, 5, 7, 8, 9, 11)], "print long")
+    found = simhash.components(nodes, spark.createDataFrame(links, "src long, dst long"))
+    assert dict(found.collect()) == {1: 1, 2: 1, 5: 1, 8: 1, 9: 1, 7: 7, 11: 11}
