@@ -19,6 +19,7 @@ earlier (in a smaller document, or before it in the same one) goes.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -194,7 +195,9 @@ def repeated_spans(
 def remove_repeats(
     documents: DataFrame, window: int = 20, anchor: int = 6, slots: int = 1 << 27, text: str = "text", key: str = "doc_id"
 ) -> DataFrame:
-    """Each row as the struct ``row``, with ``kept_words`` (joined by single spaces), ``n_words`` and ``n_removed``.
+    """Each row as the struct ``row``, with ``kept_text``, ``kept_words`` (joined by single spaces), ``n_words`` and ``n_removed``.
+
+    ``kept_text`` is the text without the removed words and the white space after each; the rest stays as it is.
 
     Null and empty texts have no words.  Rows that repeat a key and text count
     as one document; different texts under one key as several, ordered by a
@@ -212,12 +215,16 @@ def remove_repeats(
     return joined.select("row", _cut(window)("text", "at", "size").alias("_cut")).select("row", "_cut.*")
 
 
+# A text's leading white space, which may be none, then each word with the white space after it.
+WORD_AND_SPACE = re.compile(r"\A[\x20\x09-\x0D]*|[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
+
+
 def _cut(window: int):
     """A function from a text and its spans to the words outside them."""
 
-    @arrow_udf("kept_words string, n_words long, n_removed long")
+    @arrow_udf("kept_text string, kept_words string, n_words long, n_removed long")
     def cut(texts: pa.Array, starts: pa.Array, sizes: pa.Array) -> pa.Array:
-        kept, totals, removed = [], [], []
+        whole, kept, totals, removed = [], [], [], []
         for text, at, size in zip(texts, starts, sizes):
             found = (text.as_py() or "").encode().split()
             totals.append(len(found))
@@ -226,12 +233,17 @@ def _cut(window: int):
                 first = np.asarray(at.values)
                 np.add.at(change, first, 1)
                 np.add.at(change, first + np.asarray(size.values) + window - 1, -1)
-                found = [found[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0).tolist()]
+                left = np.flatnonzero(np.cumsum(change[:-1]) == 0).tolist()
+                found = [found[i] for i in left]
+                before, *parts = WORD_AND_SPACE.findall(text.as_py())
+                whole.append(before + "".join([parts[i] for i in left]))
+            else:
+                whole.append(text.as_py())
             removed.append(totals[-1] - len(found))
             kept.append(b" ".join(found).decode())
         return pa.StructArray.from_arrays(
-            [pa.array(kept, pa.string()), pa.array(totals, pa.int64()), pa.array(removed, pa.int64())],
-            ["kept_words", "n_words", "n_removed"],
+            [pa.array(whole, pa.string()), pa.array(kept, pa.string()), pa.array(totals, pa.int64()), pa.array(removed, pa.int64())],
+            ["kept_text", "kept_words", "n_words", "n_removed"],
         )
 
     return cut

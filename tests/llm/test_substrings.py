@@ -54,3 +54,10 @@ def test_a_repeated_row_does_not_lengthen_what_it_shares_with_a_later_text(spark
     docs = spark.createDataFrame([rows[0], *rows], "doc_id long, text string")
     got = substrings.remove_repeats(docs, slots=1 << 13).select("row.doc_id", "n_words", "n_removed", "kept_words").distinct().collect()
     assert {doc: tuple(rest) for doc, *rest in got} == dict(enumerate(kept_words(found)))
+
+
+def test_the_rest_of_a_text_keeps_its_lines(spark):
+    passage = " ".join(f"w{i}" for i in range(30))
+    found = [passage, f" One,\n\n two.\n{passage}\nThree\tfour \n", "no\n copy "]
+    got = {r.doc_id: r.kept_text for r in substrings.remove_repeats(documents(spark, found)).select("row.doc_id", "kept_text").collect()}
+    assert got == {0: passage, 1: " One,\n\n two.\nThree\tfour \n", 2: "no\n copy "}
