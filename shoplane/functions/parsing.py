@@ -17,7 +17,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Registration email rule: letters or digits, optionally split by one '.', '_' or '-',
 # then '@', a host name and one or more dotted suffixes of at least two letters.
-EMAIL_PATTERN = r"^[A-Za-z0-9](?:[._-]?[A-Za-z0-9])*@[A-Za-z0-9-]+(?:\.[A-Za-z]{2,})+$"
+EMAIL_PATTERN = r"^[A-Za-z0-9](?:[._-]?[A-Za-z0-9])*@[A-Za-z0-9-]+(?:\.[A-Za-z]{2,})+(?![\s\S])"
 
 
 def as_col(c: Column | str) -> Column:
