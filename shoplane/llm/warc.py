@@ -144,7 +144,10 @@ def read_member(data: bytes, at: int) -> Found | None:
 
 
 def salvage(data: bytes) -> Iterator[Found]:
-    """All valid records of an archive in order, and the gaps between them."""
+    """All valid records of an archive in order, and the gaps between them.
+
+    Only a single zero byte at the end is no gap: archives are written with one.
+    """
     at = gap = 0
     while at < len(data):
         found = read_member(data, at) if data.startswith(MEMBER, at) else parse_record(data, at)
@@ -152,11 +155,11 @@ def salvage(data: bytes) -> Iterator[Found]:
             following = START.search(data, at + 1)
             at = following.start() if following else len(data)
             continue
-        if data[gap:at].strip(b"\0"):
+        if at > gap:
             yield Found(gap, at - gap)
         yield found
         at = gap = at + found.size
-    if data[gap:].strip(b"\0"):
+    if data[gap:] not in (b"", b"\0"):
         yield Found(gap, len(data) - gap)
 
 

@@ -58,3 +58,14 @@ def test_cut_files_and_foreign_bytes_are_gaps():
     assert [bool(x.headers) for x in found] == [False, True, False]
     assert list(warc.salvage(b"")) == []
     assert zlib.crc32(data[found[1].offset : found[1].offset + found[1].size]) == zlib.crc32(member(1))
+
+
+def test_records_overwritten_by_zeros_are_a_gap():
+    first, second, third = (member(n) for n in (1, 2, 4))
+    found = list(warc.salvage(first + bytes(len(second)) + third + b"\0"))
+    assert [(x.offset, x.size, bool(x.headers)) for x in found] == [
+        (0, len(first), True),
+        (len(first), len(second), False),
+        (len(first + second), len(third), True),
+    ]
+    assert [x.size for x in warc.salvage(first + bytes(9))] == [len(first), 9]
