@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -139,13 +140,61 @@ def test_account_request_stream_matches_batch_processing(spark, base, duck):
     assert len(emails) == len(set(emails))
 
 
-def test_catalog_feed_stream_loads_feeds(spark, base):
+def test_catalog_feed_stream_equals_batch_load(spark, base):
+    from shoplane.plans.feeds import catalog_feed_load
     from shoplane.streaming import feeds
 
-    verdicts = feeds.catalog_feed_stream(spark, base).collect()
-    n_feeds = spark.read.parquet(f"{base}/feed_line.parquet").select("feed_id").distinct().count()
-    assert len({r.feed_id for r in verdicts}) == n_feeds
-    assert any(r.accepted for r in verdicts) and any(not r.accepted for r in verdicts)
+    got = feeds.catalog_feed_stream(spark, base).collect()
+    want = catalog_feed_load(spark, base).collect()
+    added = {r.feed_id: r.last_product_id - r.first_product_id + 1 if r.accepted else 0 for r in want}
+    assert sorted((r.feed_id, r.accepted, r.error) for r in got) == sorted((r.feed_id, r.accepted, r.error) for r in want)
+    assert {r.feed_id: r.products for r in got} == added
+
+
+def test_feed_stream_loads_each_file_whole_however_files_are_grouped(spark):
+    from shoplane import schemas
+    from shoplane.streaming import feeds
+
+    # Made-up catalog and uploads. The second file's times are earlier, yet the first file's feeds go first.
+    base, parts = tempfile.mkdtemp(prefix="feed-base-"), tempfile.mkdtemp(prefix="feed-parts-")
+    for table, row in {"shop_product": (7, "Old", 1.0), "shop_category": (3, "Tools"), "product_link": (5, 7, 3)}.items():
+        spark.createDataFrame([row], schemas.TABLES[table]).write.parquet(os.path.join(base, f"{table}.parquet"))
+    early, late = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    files = [
+        [("b", 1, "Tools|New,Saw,2.5", late), ("b", 0, "tools,Axe,1", late), ("b", 0, "tools,Axe,1", late), ("a", 0, "Tools,Old,1", late)],
+        [("c", 0, "new,axe,3", early), ("d", 0, "NEW,Drill,4", early), ("d", 1, "Fresh,Plane,4", early)],
+        [("d", 0, "NEW,Drill,4", early), ("d", 1, "Fresh,Plane,4", early), ("e", 0, "Tools,Rasp,x", early), ("f", 0, "Fresh,Rasp,9", early)],
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schemas.FEED_LINE).coalesce(1).write.parquet(os.path.join(parts, f"part{i}"))
+    want = [
+        ("a", False, "Product Old already exists.", 0),
+        ("b", True, None, 2),
+        ("c", False, "Product axe already exists.", 0),
+        ("d", True, None, 2),
+        ("e", False, "Incorrect price on line 0.", 0),
+        ("f", True, None, 1),
+    ]
+
+    def rows(run, name):
+        return sorted(tuple(r)[:-1] for r in spark.read.parquet(os.path.join(run, name)).collect())
+
+    results = []
+    for steps, most in (([3], None), ([1, 3], 1)):
+        stage, run = tempfile.mkdtemp(prefix="feed-stage-"), os.path.join(tempfile.mkdtemp(prefix="feed-run-"), "run")
+        done = 0
+        for step in steps:
+            for i in range(done, step):
+                _stage(parts, stage, i)
+            done = step
+            verdicts = feeds.catalog_feed_stream(spark, base, run=run, source=stage, max_files_per_trigger=most)
+        assert sorted(map(tuple, verdicts.collect())) == want
+        results.append([rows(run, name) for name in ("products", "categories", "links")])
+    assert results[0] == results[1]
+    products, categories, links = results[0]
+    assert products == [(8, "Axe", 1.0), (9, "Saw", 2.5), (10, "Drill", 4.0), (11, "Plane", 4.0), (12, "Rasp", 9.0)]
+    assert categories == [(4, "New"), (5, "Fresh")]
+    assert [link[1:] for link in links] == [(8, 3), (9, 3), (9, 4), (10, 4), (11, 5), (12, 5)]
 
 
 def test_hourly_counts_survive_restart(spark, base, duck):
@@ -163,7 +212,6 @@ def test_hourly_counts_survive_restart(spark, base, duck):
 
 
 def test_lower_seq_in_a_later_batch_is_late(spark):
-    import datetime as dt
     from decimal import Decimal
 
     from shoplane import schemas
