@@ -108,7 +108,10 @@ def repeated_anchors(rows: DataFrame, window: int, anchor: int, slots: int) -> n
 
 
 def candidate_edges(rows: DataFrame, window: int, anchor: int, slots: int) -> DataFrame:
-    """Edges whose anchor may occur elsewhere: ``doc``, ``at``, ``size``, ``anchor``, ``content``, ``windows``."""
+    """Edges whose anchor may occur elsewhere: ``doc``, ``at``, ``size``, ``anchor``, ``content``, ``windows``.
+
+    ``windows`` has 32 bits of each window's hash, which tell windows with the same anchor apart.
+    """
     repeated = rows.sparkSession.sparkContext.broadcast(repeated_anchors(rows, window, anchor, slots))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,13 +131,13 @@ def candidate_edges(rows: DataFrame, window: int, anchor: int, slots: int) -> Da
                         pa.array(sizes.astype(np.int32)),
                         _signed(edges.anchor[kept]),
                         _signed(edges.content[kept]),
-                        pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), _signed(windows)),
+                        pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(windows.astype(np.uint32).view(np.int32))),
                     ],
                     ["doc", "at", "size", "anchor", "content", "windows"],
                 )
 
     kind = rows.schema["doc"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc {kind}, at long, size int, anchor long, content long, windows array<long>")
+    return rows.mapInArrow(run, f"doc {kind}, at long, size int, anchor long, content long, windows array<int>")
 
 
 def mark(text: Column) -> Column:
@@ -185,10 +188,13 @@ def repeated_spans(
     mixed_anchors = mixed_anchors.filter("n > 1 or folded").select("anchor")
     places = contents.join(mixed_anchors, "anchor", "left_semi").select("first.doc", "first.at")
     same = edges["doc"].eqNullSafe(places["doc"]) & (edges["at"] == places["at"])
-    single = edges.join(places, same, "left_semi").select("doc", "at", F.posexplode("windows").alias("i", "hash"))
-    single = single.select("doc", (F.col("at") + F.col("i")).alias("at"), "hash")
-    earliest = single.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    later = single.join(earliest, "hash").filter(~place.eqNullSafe(F.col("first"))).select("doc", "at", F.lit(1).cast("long").alias("size"))
+    single = edges.join(places, same, "left_semi").select("doc", "at", "anchor", F.posexplode("windows").alias("i", "hash"))
+    single = single.select("doc", (F.col("at") + F.col("i")).alias("at"), "anchor", "hash")
+    # Most windows are unique: counting them first keeps their places out of the search for the earliest one.
+    words = ["anchor", "hash"]
+    single = single.join(single.groupBy(words).agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), words, "left_semi")
+    earliest = single.groupBy(words).agg(F.min(place).alias("first"))
+    later = single.join(earliest, words).filter(~place.eqNullSafe(F.col("first"))).select("doc", "at", F.lit(1).cast("long").alias("size"))
     return again.unionByName(later)
 
 
