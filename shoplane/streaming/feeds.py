@@ -21,7 +21,9 @@ from shoplane.streaming.common import read_stream, run_dir, run_until_caught_up,
 from shoplane.streaming.intake import written_before
 
 ADDED = {"shop_product": "products", "shop_category": "categories", "product_link": "links"}
-VERDICTS = StructType.fromDDL("feed_id string, accepted boolean, error string, products long")
+VERDICTS = (
+    StructType().add("feed_id", "string").add("accepted", "boolean").add("error", "string").add("products", "long")
+)
 
 
 def first_uploads(lines: DataFrame, judged: DataFrame | None) -> DataFrame:
