@@ -47,33 +47,47 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def shared_wallet_links(wallets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Links from each email to the smallest one that uses the same account; an account of one email links nothing."""
+    shared = wallets.filter(F.col("first") != F.col("last"))
+    return (
+        pairs.join(shared, "account")
+        .filter(F.col("email") != F.col("first"))
+        .select(F.col("email").alias("src"), F.col("first").alias("dst"))
+        .distinct()
+    )
+
+
 def account_identity_clusters(shop_order: DataFrame, order_request: DataFrame) -> DataFrame:
-    """Group buyer emails that share wallet accounts, directly or through chains of them."""
+    """Group buyer emails that share wallet accounts, directly or through chains of them.
+
+    Most accounts belong to one email, so only emails that share one enter the search for components.
+    """
     stored = shop_order.select(fold("user_email").alias("email"), account_key("customer_account").alias("account"))
     requested = order_request.filter(is_account("address")).select(
         fold("user_email").alias("email"), account_key("address").alias("account")
     )
-    pairs = stored.unionByName(requested).filter(F.col("email").isNotNull()).distinct()
-    # Node names carry their kind so an email and an account never collide.
-    edges = pairs.select(
-        F.concat(F.lit("e:"), "email").alias("src"), F.concat(F.lit("a:"), "account").alias("dst")
-    )
-    labels = connected_components(edges)
-    kinds = labels.select(
-        "label",
-        F.when(F.col("node").startswith("e:"), F.regexp_replace("node", "^e:", "")).alias("email"),
-        F.when(F.col("node").startswith("a:"), F.col("node")).alias("_account"),
+    pairs = checkpoint(stored.unionByName(requested).filter(F.col("email").isNotNull()).distinct())
+    wallets = (
+        pairs.filter(F.col("account").isNotNull())
+        .groupBy("account")
+        .agg(F.min("email").alias("first"), F.max("email").alias("last"))
     )
-    per_cluster = kinds.groupBy("label").agg(
-        F.min("email").alias("cluster_id"),
-        F.count("email").cast("bigint").alias("emails"),
-        F.count("_account").cast("bigint").alias("accounts"),
+    labels = connected_components(checkpoint(shared_wallet_links(wallets, pairs)))
+    # An account counts at its smallest email, so once in its cluster.
+    owned = wallets.groupBy(F.col("first").alias("email")).agg(F.count(F.lit(1)).alias("_owned"))
+    members = checkpoint(
+        pairs.select("email")
+        .distinct()
+        .join(labels.withColumnRenamed("node", "email"), "email", "left")
+        .join(owned, "email", "left")
+        .select("email", F.coalesce("label", "email").alias("cluster_id"), "_owned")
     )
-    return (
-        kinds.filter(F.col("email").isNotNull())
-        .join(per_cluster, "label")
-        .select("email", "cluster_id", "emails", "accounts")
+    per_cluster = members.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("emails"),
+        F.coalesce(F.sum("_owned"), F.lit(0)).cast("bigint").alias("accounts"),
     )
+    return members.join(per_cluster, "cluster_id").select("email", "cluster_id", "emails", "accounts")
 
 
 def copurchase_pairs(baskets: DataFrame, item: str, min_orders: int) -> DataFrame:

@@ -112,3 +112,10 @@ def test_pairs_of_large_and_small_orders_equal_brute_force(spark):
 )
 def test_clusters_match_expected_sql(spark, base, duck, name, sql):
     assert_same_rows(getattr(graph, name)(spark, base), duck, sql)
+
+
+def test_only_emails_that_share_a_wallet_are_linked(spark):
+    # Made-up wallets: w1 is shared by three emails, the others have one owner each.
+    pairs = spark.createDataFrame([("a", "w1"), ("b", "w1"), ("c", "w1"), ("c", "w2"), ("d", "w3")], "email string, account string")
+    wallets = spark.createDataFrame([("w1", "a", "c"), ("w2", "c", "c"), ("w3", "d", "d")], "account string, first string, last string")
+    assert sorted(map(tuple, ops.shared_wallet_links(wallets, pairs).collect())) == [("b", "a"), ("c", "a")]
