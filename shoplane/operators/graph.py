@@ -12,7 +12,7 @@ lineage short.  There is no cap on rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplane.functions.parsing import account_key, fold, is_account
@@ -123,11 +123,54 @@ def category_pair_copurchase(
     )
 
 
+def bestseller_links(baskets: DataFrame, min_orders: int) -> DataFrame:
+    """Links from products to the most widely bought product of their orders, if they share ``min_orders`` such orders.
+
+    ``baskets`` holds distinct (order_id, product_id) rows with ``_n``, the number of orders of the product.
+    """
+    top = F.max(F.struct("_n", "product_id")).over(Window.partitionBy("order_id"))["product_id"]
+    return (
+        baskets.select(F.col("product_id").alias("src"), top.alias("dst"))
+        .filter(F.col("src") != F.col("dst"))
+        .groupBy("src", "dst")
+        .agg(F.count(F.lit(1)).alias("_orders"))
+        .filter(F.col("_orders") >= min_orders)
+        .select("src", "dst")
+    )
+
+
+def links_outside(baskets: DataFrame, inside: DataFrame, min_orders: int) -> DataFrame:
+    """Links of products that share ``min_orders`` orders, except those between two products of ``inside``."""
+    tagged = baskets.join(inside.select("product_id", F.lit(True).alias("_inside")), "product_id", "left")
+    left = tagged.filter(F.col("_inside").isNull()).select("order_id", F.col("product_id").alias("src"))
+    right = tagged.select("order_id", F.col("product_id").alias("dst"), "_inside")
+    return (
+        left.join(right, "order_id")
+        .filter(F.col("_inside").isNotNull() | (F.col("src") < F.col("dst")))
+        .groupBy("src", "dst")
+        .agg(F.count(F.lit(1)).alias("_orders"))
+        .filter(F.col("_orders") >= min_orders)
+        .select("src", "dst")
+    )
+
+
 def copurchase_product_clusters(order_line: DataFrame, min_orders: int = 3) -> DataFrame:
-    """Products linked by being bought together in at least ``min_orders`` orders, grouped by component."""
+    """Products linked by being bought together in at least ``min_orders`` orders, grouped by component.
+
+    Most products hang together through bestsellers.  These links are found first, in
+    one row per line; pairs within the largest component so found cannot change any
+    component and are not counted.
+    """
     baskets = order_line.select("order_id", "product_id").distinct()
-    pairs = copurchase_pairs(baskets, "product_id", min_orders)
-    labels = connected_components(pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    frequent = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_orders)
+    kept = baskets.join(frequent, "product_id")
+    joined = connected_components(checkpoint(bestseller_links(kept, min_orders)))
+    sizes = joined.groupBy("label").agg(F.count(F.lit(1)).alias("_size"))
+    largest = sizes.agg(F.max_by("label", F.struct("_size", "label"))).first()[0]
+    inside = joined.filter(F.col("label") == F.lit(largest)).select(F.col("node").alias("product_id"))
+    links = links_outside(kept.select("order_id", "product_id"), inside, min_orders)
+    known = joined.select(F.col("node").alias("src"), F.col("label").alias("dst"))
+    labels = connected_components(checkpoint(known.unionByName(links)))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("product_id"), F.col("label").alias("cluster_id"), "cluster_size"

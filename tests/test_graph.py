@@ -119,3 +119,15 @@ def test_only_emails_that_share_a_wallet_are_linked(spark):
     pairs = spark.createDataFrame([("a", "w1"), ("b", "w1"), ("c", "w1"), ("c", "w2"), ("d", "w3")], "email string, account string")
     wallets = spark.createDataFrame([("w1", "a", "c"), ("w2", "c", "c"), ("w3", "d", "d")], "account string, first string, last string")
     assert sorted(map(tuple, ops.shared_wallet_links(wallets, pairs).collect())) == [("b", "a"), ("c", "a")]
+
+
+def test_products_linked_by_a_bestseller_are_not_paired_again(spark, monkeypatch):
+    # Made-up baskets: 1-20 are always bought together; 21 and 22 only meet each other; 23 meets 22 twice only.
+    rows = [(o, p) for o in range(3) for p in range(1, 21)] + [(o, p) for o in range(3, 6) for p in (21, 22)] + [(3, 23), (4, 23)]
+    lines = spark.createDataFrame(rows, "order_id long, product_id long")
+    counted = []
+    outside = ops.links_outside
+    monkeypatch.setattr(ops, "links_outside", lambda *a: counted.append(outside(*a).collect()) or outside(*a))
+    found = {r.product_id: (r.cluster_id, r.cluster_size) for r in ops.copurchase_product_clusters(lines).collect()}
+    assert found == {**{p: (1, 20) for p in range(1, 21)}, 21: (21, 2), 22: (21, 2)}
+    assert [sorted(map(tuple, links)) for links in counted] == [[(21, 22)]]
