@@ -256,3 +256,27 @@ print(order_events.order_event_stream(spark, {small!r}).count())
     )
     assert done.returncode == 0, done.stderr[-2000:]
     assert int(done.stdout.strip().splitlines()[-1]) > 0
+
+
+def test_event_stream_keeps_state_only_for_requested_orders(spark):
+    from decimal import Decimal
+
+    from shoplane import schemas
+    from shoplane.streaming.common import ROCKS_DB, STATE_STORE
+
+    # Made-up shop of 50 orders; requests name two of them, and one names none.
+    base, run = tempfile.mkdtemp(prefix="state-base-"), os.path.join(tempfile.mkdtemp(prefix="state-run-"), "run")
+    customer, t0 = "0x" + "b" * 40, dt.datetime(2025, 1, 1)
+    orders = [(i, 10.0, "CREATED", t0, "c@x.example", customer, False, None) for i in range(1, 51)]
+    spark.createDataFrame(orders, schemas.SHOP_ORDER).write.parquet(os.path.join(base, "shop_order.parquet"))
+    requests = [(i, t0, "pay", name, customer, Decimal("10")) for i, name in enumerate(["3", "7", " 7", None], 1)]
+    spark.createDataFrame(requests, schemas.ORDER_EVENT).write.parquet(os.path.join(base, "order_event.parquet"))
+    found = order_events.order_event_stream(spark, base, run=run).collect()
+    assert {r.seq: r.error for r in found} == {1: None, 2: None, 3: "Transfer already complete.", 4: "Missing order id."}
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        keys = [r.key[0] for r in spark.read.format("statestore").load(os.path.join(run, "checkpoint")).collect()]
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+    assert sorted(keys) == [-4, 3, 7]
