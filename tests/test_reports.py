@@ -96,3 +96,10 @@ def test_flagship_plan_prunes_columns_and_aggregates_before_the_shuffle(spark, b
     assert "ReadSchema: struct<order_id:bigint,status:string>" in plan
     assert "partial_sum" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_repeated_products_are_grouped_after_lines_are_dealt_out(spark, base):
+    from shoplane.plans import reports
+
+    plan = reports.orders_with_repeated_products(spark, base)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange") :]
