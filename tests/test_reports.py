@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,3 +104,9 @@ def test_repeated_products_are_grouped_after_lines_are_dealt_out(spark, base):
 
     plan = reports.orders_with_repeated_products(spark, base)._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange") :]
+
+
+def test_daily_sales_deal_lines_out_by_their_number(spark, base, monkeypatch):
+    monkeypatch.setattr("shoplane.functions.dealing.ROWS_PER_TASK", 5_000)
+    plan = jobs.daily_sales_by_category(spark, base)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(order_id#\d+L, 11\), REPARTITION_BY_NUM", plan)) == 2
