@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplane.functions.dealing import deal_out, tasks_for
 from shoplane.functions.parsing import account_key, fold, is_account
 from shoplane.session import checkpoint
 
@@ -93,15 +94,13 @@ def account_identity_clusters(shop_order: DataFrame, order_request: DataFrame) -
 def copurchase_pairs(baskets: DataFrame, item: str, min_orders: int) -> DataFrame:
     """Pairs of distinct items (a < b) that share at least ``min_orders`` distinct orders.
 
-    ``baskets`` holds distinct (order_id, item) rows.  Items on fewer than
-    ``min_orders`` orders cannot be in such a pair and are dropped first.  Pairs
-    are counted map-side, and adaptive execution splits the join of a huge order.
+    ``baskets`` holds (order_id, item) rows, which may repeat.  An order's items are
+    gathered in one row and paired there, so this suits items of which there are few,
+    such as categories.
     """
-    frequent = baskets.groupBy(item).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_orders)
-    kept = baskets.join(frequent.select(item), item, "left_semi")
-    left = kept.select("order_id", F.col(item).alias("a"))
-    right = kept.select("order_id", F.col(item).alias("b"))
-    met = left.join(right, "order_id").filter(F.col("a") < F.col("b"))
+    orders = baskets.groupBy("order_id").agg(F.collect_set(item).alias("_items"))
+    first = orders.select("_items", F.explode("_items").alias("a"))
+    met = first.select("a", F.explode(F.filter("_items", lambda other: other > F.col("a"))).alias("b"))
     return met.groupBy("a", "b").agg(F.count(F.lit(1)).cast("bigint").alias("orders")).filter(F.col("orders") >= min_orders)
 
 
@@ -112,12 +111,13 @@ def category_pair_copurchase(
 
     An order touches at most every category of the taxonomy, so the pairs one
     order emits are bounded by the taxonomy size, not by its number of lines.
+    Lines are dealt out by order once; all steps up to the counts of pairs keep
+    that layout.
     """
+    tasks = tasks_for(order_line)
     done = shop_order.filter(F.col("status") == "COMPLETE").select("order_id")
-    products = order_line.select("order_id", "product_id").join(done, "order_id", "left_semi").distinct()
-    baskets = products.join(product_link.select("product_id", "category_id"), "product_id").select(
-        "order_id", "category_id"
-    ).distinct()
+    touched = order_line.join(product_link.select("product_id", "category_id"), "product_id").select("order_id", "category_id")
+    baskets = deal_out(touched, tasks, "order_id").join(deal_out(done, tasks, "order_id"), "order_id", "left_semi")
     return copurchase_pairs(baskets, "category_id", min_orders).select(
         F.col("a").alias("category_a"), F.col("b").alias("category_b"), "orders"
     )

@@ -131,3 +131,10 @@ def test_products_linked_by_a_bestseller_are_not_paired_again(spark, monkeypatch
     found = {r.product_id: (r.cluster_id, r.cluster_size) for r in ops.copurchase_product_clusters(lines).collect()}
     assert found == {**{p: (1, 20) for p in range(1, 21)}, 21: (21, 2), 22: (21, 2)}
     assert [sorted(map(tuple, links)) for links in counted] == [[(21, 22)]]
+
+
+def test_category_pairs_are_counted_where_lines_are_dealt_out(spark, base, monkeypatch):
+    monkeypatch.setattr("shoplane.functions.dealing.ROWS_PER_TASK", 5_000)
+    plan = graph.category_pair_copurchase(spark, base)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(order_id#\d+L, 11\), REPARTITION_BY_NUM", plan)) == 2
+    assert "hashpartitioning(order_id" not in re.sub(r"hashpartitioning\(order_id#\d+L, 11\), REPARTITION_BY_NUM", "", plan)
