@@ -165,3 +165,7 @@ def test_user_documents_spell_each_users_orders(spark, base):
     want = {r.user_email: [o.order_id for o in r.orders] for r in history_ops.order_history_export(hist).collect()}
     assert {d["user_email"]: [o["order_id"] for o in d["orders"]] for d in docs} == want
     assert len(docs) == len(want)
+
+
+def test_order_history_is_computed_once_for_its_export(spark, base):
+    assert not any("order_line" in path for path in history.order_history_export(spark, base).inputFiles())
