@@ -16,7 +16,7 @@ from shoplane.operators import reports as report_ops
 from shoplane.plans.feeds import run_feed_load
 from shoplane.plans.lifecycle import run_replay
 from shoplane.plans.orders import run_order_intake
-from shoplane.session import new_run_dir
+from shoplane.session import checkpoint, new_run_dir
 from shoplane.sources.additions import GrowingTables
 from shoplane.sources.attempts import write_once
 from shoplane.sources.documents import write_document_parts
@@ -40,7 +40,8 @@ def shop_day_close(spark: SparkSession, base: str, run: str | None = None) -> Da
     t = t.replace(**placed)
     updated = write_once(spark, f"{root}/lifecycle", lambda attempt: run_replay(t, "shop_day_close", root=attempt))
     t = t.replace(shop_order=[f"{updated}/shop_order.parquet"])
-    ranked = report_ops.category_statistics(t.shop_category, t.product_link, t.order_line, t.shop_order)
+    # Materialised, as publishing the report reads the ranking several times.
+    ranked = checkpoint(report_ops.category_statistics(t.shop_category, t.product_link, t.order_line, t.shop_order))
     write_once(
         spark,
         f"{root}/category_report",

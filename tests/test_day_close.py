@@ -29,3 +29,7 @@ def test_day_close_equals_manual_chain_and_resumes(spark, base):
     again = sorted(map(tuple, day_close.shop_day_close(spark, base, run).collect()))
     assert again == first
     assert {step: finished_attempt(spark, f"{run}/{step}") for step in day_close.STEPS} == committed
+
+
+def test_category_ranking_is_computed_once(spark, base):
+    assert day_close.shop_day_close(spark, base).inputFiles() == []
