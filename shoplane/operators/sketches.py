@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplane.functions.dealing import deal_out, tasks_for
 from shoplane.functions.parsing import fold
 
 
@@ -12,14 +13,18 @@ def approx_distinct_buyers_per_product(order_line: DataFrame, shop_order: DataFr
     """Distinct buyer emails (lower-cased) per product.
 
     A sketch cannot promise a 5% relative error on products with a dozen
-    buyers, so the count is exact: Spark de-duplicates (product, buyer) pairs
-    map-side, shuffles them by the pair (which spreads a best-selling product
-    over all tasks) and then counts per product.
+    buyers, so all buyers are counted, each as a 64-bit hash of the email.  Few
+    (product, buyer) pairs repeat, so they are dealt out by the pair (which
+    spreads a best-selling product over all tasks) before they are grouped.
     """
-    buyers = shop_order.select("order_id", fold("user_email").alias("buyer"))
+    tasks = tasks_for(order_line)
+    email = fold("user_email")
+    buyers = shop_order.select("order_id", F.when(email.isNotNull(), F.xxhash64(email)).alias("buyer"))
+    bought = deal_out(order_line.select("order_id", "product_id"), tasks, "order_id").join(
+        deal_out(buyers, tasks, "order_id"), "order_id"
+    )
     return (
-        order_line.select("order_id", "product_id")
-        .join(buyers, "order_id")
+        deal_out(bought.select("product_id", "buyer"), tasks, "product_id", "buyer")
         .groupBy("product_id")
         .agg(F.count_distinct("buyer").cast("double").alias("buyers_estimate"))
     )

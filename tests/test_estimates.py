@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 from shoplane.plans import estimates
 
@@ -46,3 +47,10 @@ def test_stratified_sample_size_and_repeatability(spark, base, duck):
     for status, n in duck.execute("SELECT status, count(*) FROM shop_order GROUP BY 1").fetchall():
         k = kept.get(status, 0)
         assert abs(k - n * 0.01) <= 4 * math.sqrt(n * 0.01 * 0.99) + 1
+
+
+def test_buyers_are_dealt_out_before_they_are_grouped(spark, base, monkeypatch):
+    monkeypatch.setattr("shoplane.functions.dealing.ROWS_PER_TASK", 5_000)
+    plan = estimates.approx_distinct_buyers_per_product(spark, base)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.search(r"hashpartitioning\(product_id#\d+L, buyer#\d+L, 11\), REPARTITION_BY_NUM", plan)
+    assert dealt and "Aggregate" not in plan[dealt.start() :]
