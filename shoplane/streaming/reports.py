@@ -85,7 +85,7 @@ def live_product_statistics(
     open_units = _open_order_units(spark, base, root).persist(StorageLevel.MEMORY_AND_DISK)
     stored = product_units(read_table(spark, base, "order_line"), shop_order).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def save(verdicts: DataFrame, _: DataFrame, batch_id: int) -> None:
+    def save(verdicts: DataFrame, batch_id: int) -> None:
         delivered = verdicts.filter(F.col("accepted") & (F.col("kind") == "deliver")).select(parse_integer("order_id").alias("order_id"))
         moved = (
             open_units.join(delivered, "order_id", "left_semi")

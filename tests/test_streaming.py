@@ -280,3 +280,15 @@ def test_event_stream_keeps_state_only_for_requested_orders(spark):
     finally:
         spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
     assert sorted(keys) == [-4, 3, 7]
+
+
+def test_micro_batch_of_events_is_judged_with_one_join(spark, base):
+    from shoplane import schemas
+
+    orders = spark.read.schema(schemas.SHOP_ORDER).parquet(f"{base}/shop_order.parquet")
+    events = spark.read.schema(schemas.ORDER_EVENT).parquet(f"{base}/order_event.parquet")
+    judged = order_events.judge_in_turn(order_events.requests_in_turn(order_events.requests_by_order(events, orders), orders))
+    plan = judged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
+    want = sorted(map(tuple, lifecycle.order_event_verdicts(spark, base).collect()))
+    assert sorted(map(tuple, judged.select("seq", "kind", "order_id", "accepted", "error").collect())) == want
