@@ -292,3 +292,31 @@ def test_micro_batch_of_events_is_judged_with_one_join(spark, base):
     assert plan.count("Join ") == 1
     want = sorted(map(tuple, lifecycle.order_event_verdicts(spark, base).collect()))
     assert sorted(map(tuple, judged.select("seq", "kind", "order_id", "accepted", "error").collect())) == want
+
+
+def test_account_requests_of_an_email_are_judged_in_turn_without_python(spark):
+    from shoplane import schemas
+    from shoplane.streaming import accounts
+
+    # Made-up requests, one of them sent twice; user 7 is stored.
+    t0 = dt.datetime(2025, 1, 1)
+    register, delete = ("register_customer", "Ann", "Lee"), ("delete", None, None)
+    sent = [(1, register, "a@x.example"), (2, delete, "A@x.example"), (3, delete, "a@x.example"), (4, register, "a@X.example"),
+            (4, register, "a@X.example"), (5, register, "a@x.example"), (6, delete, "a@x.example"), (7, register, "nobody"), (8, delete, None)]
+    rows = [(seq, t0, *what, email, "long enough") for seq, what, email in sent]
+    requests = spark.createDataFrame(rows, schemas.ACCOUNT_REQUEST)
+    stored = spark.createDataFrame([("a@x.example", 7)], "_email string, _stored_id long")
+    judged = accounts.judge_in_turn(accounts.requests_by_email(requests), stored, F.lit(100))
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+    assert {r.seq: (r.error, r.user_id) for r in judged.collect()} == {
+        1: ("Email already exists.", None),
+        2: (None, 7),
+        3: ("Unknown user.", None),
+        4: (None, 104),
+        5: ("Email already exists.", None),
+        6: (None, 104),
+        7: ("Invalid email.", None),
+        8: ("Unknown user.", None),
+    }
+    assert judged.count() == 8
