@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplane.functions.dealing import deal_out, tasks_for
 from shoplane.functions.parsing import fold
 
 SALES_SCHEMA = (
@@ -25,8 +26,10 @@ def sales_facts(
 
     ``amount`` is the line's share of the order's stored price, in proportion to
     quantity times today's product price (0 for a product that is gone); null if
-    no line of the order has such a value.
+    no line of the order has such a value.  Lines are dealt out by order to as many
+    tasks as they need, so that a task does not grow with the table.
     """
+    tasks = tasks_for(order_line)
     names = (
         product_link.select("product_id", "category_id")
         .distinct()
@@ -40,9 +43,10 @@ def sales_facts(
     weight = F.col("quantity") * F.coalesce("_today", F.lit(0.0))
     lines = order_line.join(products, "product_id", "left").withColumn("_weight", weight)
     # Added up before the join, so that an order with very many lines is not gathered in one window.
-    weights = lines.groupBy("order_id").agg(F.sum("_weight").alias("_order_weight"))
+    weights = deal_out(lines.select("order_id", "_weight"), tasks, "order_id").groupBy("order_id").agg(F.sum("_weight").alias("_order_weight"))
     return (
-        lines.join(orders.join(weights, "order_id"), "order_id")
+        deal_out(lines, tasks, "order_id")
+        .join(deal_out(orders, tasks, "order_id").join(weights, "order_id"), "order_id")
         .join(names, "product_id", "left")
         .select(
             "line_id",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 from collections import Counter
 
@@ -90,3 +91,11 @@ def test_a_second_run_replaces_months_and_one_is_read_alone(spark):
     assert {f.split("part=")[1].split("/")[0] for f in alone.inputFiles()} == {month}
     table.replace(alone)
     assert list(table.months()) == [month] and sorted(first.collect(), key=repr) == rows
+
+
+def test_sales_lines_are_dealt_out_by_their_number(spark, base, monkeypatch):
+    monkeypatch.setattr("shoplane.functions.dealing.ROWS_PER_TASK", 5_000)
+    t = ShopTables(spark, base)
+    facts = sales.sales_facts(t.order_line, t.shop_order, t.shop_product, t.product_link, t.shop_category, t.shop_user)
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(order_id#\d+L, 11\), REPARTITION_BY_NUM", plan)) == 3
