@@ -39,6 +39,18 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(hidden)}
 
 
+def token_bytes(parsed: dict) -> list[bytes]:
+    """The bytes that each id of a parsed ``tokenizer.json`` file stands for, special tokens included."""
+    byte_of = byte_characters()
+    ids, special = parsed["model"]["vocab"], {t["content"]: t["id"] for t in parsed["added_tokens"]}
+    spelled = [b""] * (max([*ids.values(), *special.values()]) + 1)
+    for token, i in ids.items():
+        spelled[i] = bytes(byte_of[c] for c in token)
+    for token, i in special.items():
+        spelled[i] = token.encode()
+    return spelled
+
+
 class Vocabulary:
     """A byte-level BPE vocabulary read from the text of a ``tokenizer.json`` file."""
 
@@ -50,13 +62,8 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         if any(t[flag] for t in parsed["added_tokens"] for flag in ("lstrip", "rstrip", "single_word")):
             raise ValueError("added tokens that take in white space or whole words are not supported")
-        byte_of = byte_characters()
         ids = model["vocab"]
-        self.bytes = [b""] * (max([*ids.values(), *self.special.values()]) + 1)
-        for token, i in ids.items():
-            self.bytes[i] = bytes(byte_of[c] for c in token)
-        for token, i in self.special.items():
-            self.bytes[i] = token.encode()
+        self.bytes = token_bytes(parsed)
         self.rank = [-1] * len(self.bytes)  # of the merge that makes a token
         self.halves: list[tuple[int, int]] = [(-1, -1)] * len(self.bytes)
         self.merges: dict[tuple[int, int], int] = {}
@@ -165,6 +172,19 @@ def text_encoder(vocabulary: Vocabulary):
     return encode
 
 
+def text_decoder(definition: str):
+    """A function from an array of lists of ids to their texts."""
+    spelled = token_bytes(json.loads(definition)).__getitem__
+
+    def decode(ids: pa.Array) -> pa.Array:
+        values, starts = lists(ids)
+        # Text by text: as Python numbers the ids of a whole batch would take many times their size.
+        parts = (values[a:b].tolist() for a, b in zip(starts[:-1], starts[1:]))
+        return pa.array([b"".join(map(spelled, part)).decode("utf-8", "replace") for part in parts], pa.string())
+
+    return decode
+
+
 class Tokenizer:
     """Encodes and decodes columns with the vocabulary in a ``tokenizer.json`` file.
 
@@ -195,12 +215,6 @@ class Tokenizer:
 
         @arrow_udf("string")
         def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            token = Vocabulary(definition.value).bytes
-            for batch in batches:
-                values, starts = lists(batch)
-                spelled = list(map(token.__getitem__, values.tolist()))
-                yield pa.array(
-                    [b"".join(spelled[a:b]).decode("utf-8", "replace") for a, b in zip(starts[:-1], starts[1:])], pa.string()
-                )
+            yield from map(text_decoder(definition.value), batches)
 
         return text(ids)

@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
+import pyarrow as pa
 from samples import documents, texts
 from tokenizers import Tokenizer as Reference
 
@@ -36,3 +38,13 @@ def test_ids_that_are_no_text_decode_as_in_the_library(spark):
     rows = spark.createDataFrame([(i, x) for i, x in enumerate(ids)], "n int, ids array<int>")
     for n, text in rows.select("n", known.decode("ids")).collect():
         assert text == reference.decode(ids[n], skip_special_tokens=False)
+
+
+def test_decoding_a_batch_takes_little_more_than_its_text():
+    ids = pa.array([list(range(1000, 2000))] * 2000, pa.list_(pa.int32()))
+    decode = bpe.text_decoder(open(PATH, encoding="utf-8").read())
+    tracemalloc.start()
+    text = decode(ids)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(text) == 2000 and peak < 4 * text.nbytes
