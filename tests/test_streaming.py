@@ -282,6 +282,19 @@ def test_event_stream_keeps_state_only_for_requested_orders(spark):
     assert sorted(keys) == [-4, 3, 7]
 
 
+def test_event_stream_has_more_tasks_for_more_orders(spark, base, monkeypatch):
+    from shoplane.functions import dealing
+
+    run = os.path.join(tempfile.mkdtemp(prefix="tasks-run-"), "run")
+    orders = spark.read.parquet(f"{base}/shop_order.parquet").count()
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", orders // 10)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    got = sorted(map(tuple, order_events.order_event_stream(spark, base, run=run).collect()))
+    assert len([n for n in os.listdir(os.path.join(run, "checkpoint", "state", "0")) if n.isdigit()]) >= 11 > int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert got == sorted(map(tuple, lifecycle.order_event_verdicts(spark, base).collect()))
+
+
 def test_micro_batch_of_events_is_judged_with_one_join(spark, base):
     from shoplane import schemas
 
