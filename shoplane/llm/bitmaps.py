@@ -11,9 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplane.session import checkpoint
+
 BLOCK = 8192
 
 
@@ -46,6 +48,20 @@ def holds(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (found[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
 
 
+def split_by_partner(rows: DataFrame, own: Column, hashes: DataFrame, slots: int = 1 << 24) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose hash ``own`` may be among the ``hashes`` (a long column), and those whose hash is not.
+
+    The bitmap is a broadcast table of at most ``slots / 64`` rows, so that no row has to pass through Python.
+    """
+    slot = F.pmod(F.col(hashes.columns[0]), F.lit(slots))
+    bits = hashes.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("_word"))
+    bits = checkpoint(bits.agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("_bits")))
+    placed = rows.withColumn("_slot", F.pmod(own, F.lit(slots))).withColumn("_word", F.floor(F.col("_slot") / 64))
+    marked = placed.join(F.broadcast(bits), "_word", "left")
+    found = F.coalesce(F.getbit("_bits", (F.col("_slot") % 64).cast("int")) == 1, F.lit(False))
+    return marked.filter(found).select(*rows.columns), marked.filter(~found).select(*rows.columns)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from shoplane.llm.bitmaps import bitmap, holds, mixed
+from shoplane.llm.bitmaps import bitmap, holds, mixed, split_by_partner
 from shoplane.llm.text import word_hashes
 from shoplane.session import checkpoint, new_run_dir
 
@@ -102,7 +102,8 @@ def repeated_anchors(rows: DataFrame, window: int, anchor: int, slots: int) -> n
             for _, hashes, bounds in word_hashes(batch.column(0)):
                 yield pa.RecordBatch.from_arrays([_signed(Edges(hashes, bounds, window, anchor).anchor_places)], ["anchor"])
 
-    anchors = rows.select("text").mapInArrow(run, "anchor long")
+    # Fewer bits of the anchors, which fall on the same slots, are less to shuffle.
+    anchors = rows.select("text").mapInArrow(run, "anchor long").select(F.pmod("anchor", F.lit(slots << 13)).alias("anchor"))
     repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     return bitmap(repeated.select("anchor"), slots)
 
@@ -142,6 +143,12 @@ def mark(text: Column) -> Column:
     return F.pmod(F.xxhash64(text), F.lit((1 << 30) - 1)) * PLACE
 
 
+def digest(hashes: Column, name: str) -> list[Column]:
+    """Sums of both halves of the hashes: equal for equal places, also where rows repeat, which would cancel out in an xor."""
+    high, low = F.shiftright(hashes, 32), hashes.bitwiseAND(F.lit((1 << 32) - 1))
+    return [F.sum(high).alias(f"{name}_high"), F.sum(low).alias(f"{name}_low")]
+
+
 def repeated_spans(
     documents: DataFrame, window: int = 20, anchor: int = 6, slots: int = 1 << 27, text: str = "text", key: str = "doc_id"
 ) -> DataFrame:
@@ -154,16 +161,17 @@ def repeated_spans(
     place = F.struct("doc", "at")
     following = F.struct("doc", (F.col("at") + F.col("size")).alias("at"))
     folded = F.size("windows") > F.size(F.array_distinct("windows"))
-    # Repeated rows have the same places: each counts once, as equal ones would cancel out in the digests of the places.
-    distinct = edges.select("anchor", "content", "doc", "at", "size", folded.alias("folded")).distinct()
     contents = checkpoint(
-        distinct.groupBy("anchor", "content").agg(
+        edges.select("anchor", "content", "doc", "at", "size", folded.alias("folded"))
+        .groupBy("anchor", "content")
+        .agg(
             F.min(F.struct("doc", "at", "size")).alias("first"),
             F.count(F.lit(1)).alias("n"),
             F.max("folded").alias("folded"),
-            F.bit_xor(F.xxhash64(place)).alias("places"),
-            F.bit_xor(F.xxhash64(following)).alias("next_places"),
+            *digest(F.xxhash64(place), "places"),
+            *digest(F.xxhash64(following), "next_places"),
         )
+        .withColumns({name: F.struct(f"{name}_high", f"{name}_low") for name in ("places", "next_places")})
     )
     repeated = contents.filter("n > 1")
 
@@ -206,13 +214,20 @@ def remove_repeats(
     keep more unique windows out of the shuffles, and no result depends on it.
     """
     spans = repeated_spans(documents, window, anchor, slots, text, key)
-    per_text = spans.groupBy("doc", F.floor(F.col("at") / PLACE).alias("mark")).agg(
-        F.collect_list(F.struct(F.pmod("at", F.lit(PLACE)).alias("at"), "size")).alias("spans")
+    per_text = checkpoint(
+        spans.groupBy("doc", F.floor(F.col("at") / PLACE).alias("mark")).agg(
+            F.collect_list(F.struct(F.pmod("at", F.lit(PLACE)).alias("at"), "size")).alias("spans")
+        )
     )
     rows = documents.select(F.struct("*").alias("row"))
-    own = (F.col(f"row.{key}").eqNullSafe(F.col("doc"))) & (F.floor(mark(F.col(f"row.{text}")) / PLACE) == F.col("mark"))
-    joined = rows.join(per_text, own, "left").select("row", F.col(f"row.{text}").alias("text"), "spans.at", "spans.size")
-    return joined.select("row", _cut(window)("text", "at", "size").alias("_cut")).select("row", "_cut.*")
+    own_mark = F.floor(mark(F.col(f"row.{text}")) / PLACE)
+    met, whole = split_by_partner(rows, F.xxhash64(f"row.{key}", own_mark), per_text.select(F.xxhash64("doc", "mark")))
+    # Only texts that may have spans are shuffled to meet them.
+    own = F.col(f"row.{key}").eqNullSafe(F.col("doc")) & (own_mark == F.col("mark"))
+    met = met.join(per_text, own, "left").select("row", "spans")
+    whole = whole.select("row", F.lit(None).cast(per_text.schema["spans"].dataType).alias("spans"))
+    cut = _cut(window)(F.col(f"row.{text}"), "spans.at", "spans.size")
+    return met.unionByName(whole).select("row", cut.alias("_cut")).select("row", "_cut.*")
 
 
 # A text's leading white space, which may be none, then each word with the white space after it.

@@ -61,3 +61,20 @@ def test_the_rest_of_a_text_keeps_its_lines(spark):
     found = [passage, f" One,\n\n two.\n{passage}\nThree\tfour \n", "no\n copy "]
     got = {r.doc_id: r.kept_text for r in substrings.remove_repeats(documents(spark, found)).select("row.doc_id", "kept_text").collect()}
     assert got == {0: passage, 1: " One,\n\n two.\nThree\tfour \n", 2: "no\n copy "}
+
+
+def test_only_texts_with_repeats_are_shuffled_to_meet_them(spark, monkeypatch):
+    rng, met = random.Random(5), []
+    found = [prose(rng, 60, 5000) for _ in range(40)]
+    found[30] = found[3]
+    split = substrings.split_by_partner
+
+    def watched(*given):
+        parts = split(*given)
+        met.extend(sorted(r.row.doc_id for r in part.collect()) for part in parts)
+        return parts
+
+    monkeypatch.setattr(substrings, "split_by_partner", watched)
+    rows = substrings.remove_repeats(documents(spark, found)).select("row.doc_id", "n_removed").collect()
+    assert {r.doc_id: r.n_removed for r in rows} == {i: 60 if i == 30 else 0 for i in range(40)}
+    assert met == [[30], [i for i in range(40) if i != 30]]
