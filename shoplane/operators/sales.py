sales_fact_table: look products up before lines are dealt out by order

Symptom: Tasks that write the table spill to disk, as each sorts its wide lines once for the product names and again by month.
Evidence: 53.7 million lines (1.26 GB), local[6], 120 shuffle partitions: 17 MB spilled, 521 MB in the largest task, 7183 MB shuffled.
Fix: Names and categories join the price in one lookup while lines are still a few ids, and the lines then stream past their hashed orders, so the wide lines are shuffled once and sorted only for writing.
Effect: at 1 GB of input CPU 1718 -> 1303 s, shuffle 6.67 -> 4.30 GB, spill 0.30 -> 0.00 GB, read 2.70 -> 2.87 GB, longest task 58 -> 9 s, peak JVM execution memory of a task 1577 -> 571 MB; at 6 GB of input CPU 5937 -> 6264 s, shuffle 46.84 -> 33.09 GB, spill 2.69 -> 1.29 GB, read 16.21 -> 18.23 GB, longest task 189 -> 56 s, peak JVM execution memory of a task 1612 -> 1746 MB; with hot keys, at 1 GB of input CPU 1190 -> 1239 s, shuffle 5.73 -> 3.78 GB, spill 0.75 -> 0.22 GB, read 2.60 -> 2.64 GB, longest task 44 -> 39 s, peak JVM execution memory of a task 2349 -> 1020 MB.

@@ -26,8 +26,9 @@ def sales_facts(
 
     ``amount`` is the line's share of the order's stored price, in proportion to
     quantity times today's product price (0 for a product that is gone); null if
-    no line of the order has such a value.  Lines are dealt out by order to as many
-    tasks as they need, so that a task does not grow with the table.
+    no line of the order has such a value.  Lines get the names of their product while
+    they are looked up for its price, and are then dealt out by order to as many tasks
+    as they need, so that a task does not grow with the table.
     """
     tasks = tasks_for(order_line)
     names = (
@@ -41,13 +42,17 @@ def sales_facts(
     buyers = shop_user.groupBy(fold("email").alias("_email")).agg(F.min("user_id").alias("user_id"))
     orders = shop_order.withColumn("_email", fold("user_email")).join(buyers, "_email", "left")
     weight = F.col("quantity") * F.coalesce("_today", F.lit(0.0))
-    lines = order_line.join(products, "product_id", "left").withColumn("_weight", weight)
+    priced = order_line.join(products, "product_id", "left").select("order_id", weight.alias("_weight"))
     # Added up before the join, so that an order with very many lines is not gathered in one window.
-    weights = deal_out(lines.select("order_id", "_weight"), tasks, "order_id").groupBy("order_id").agg(F.sum("_weight").alias("_order_weight"))
+    weights = deal_out(priced, tasks, "order_id").groupBy("order_id").agg(F.sum("_weight").alias("_order_weight"))
+    # A product that is gone may still have links, hence the full join.
+    catalog = products.join(names, "product_id", "full")
+    lines = order_line.join(catalog, "product_id", "left").withColumn("_weight", weight)
+    # Hashing the orders, of which a task has no more than lines, spares sorting the wide lines.
+    weighted = deal_out(orders, tasks, "order_id").join(weights, "order_id").hint("shuffle_hash")
     return (
         deal_out(lines, tasks, "order_id")
-        .join(deal_out(orders, tasks, "order_id").join(weights, "order_id"), "order_id")
-        .join(names, "product_id", "left")
+        .join(weighted, "order_id")
         .select(
             "line_id",
             "order_id",

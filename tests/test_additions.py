@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 import tempfile
@@ -11,6 +12,7 @@ from conftest import assert_same_rows, data_dir
 
 from shoplane.operators import sales
 from shoplane.plans import feeds, orders, reports
+from shoplane.schemas import TABLES
 from shoplane.sources.additions import GrowingTables, MonthlyTable
 from shoplane.sources.tables import ShopTables
 
@@ -99,3 +101,33 @@ def test_sales_lines_are_dealt_out_by_their_number(spark, base, monkeypatch):
     facts = sales.sales_facts(t.order_line, t.shop_order, t.shop_product, t.product_link, t.shop_category, t.shop_user)
     plan = facts._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"hashpartitioning\(order_id#\d+L, 11\), REPARTITION_BY_NUM", plan)) == 3
+
+
+def test_wide_sales_lines_are_shuffled_and_sorted_by_no_product(spark, base):
+    t = ShopTables(spark, base)
+    facts = sales.sales_facts(t.order_line, t.shop_order, t.shop_product, t.product_link, t.shop_category, t.shop_user)
+    plan = facts._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"(\w+Join) \[(\w+)#", plan).groups() == ("ShuffledHashJoin", "order_id")
+
+
+def test_sales_lines_of_gone_repeated_and_unknown_products(spark):
+    def rows(table: str, *values: tuple):
+        return spark.createDataFrame(values, TABLES[table])
+
+    at = dt.datetime(2025, 3, 4)
+    facts = sales.sales_facts(
+        rows("order_line", (1, 1, 10, 2), (2, 1, 11, 1), (3, 1, None, 1), (4, 2, 12, 1), (5, 3, 10, 1), (6, None, 10, 1)),
+        rows("shop_order", (1, 30.0, "CREATED", at, "A@x.test", None, False, None), (2, 5.0, "CREATED", at, None, None, False, None)),
+        rows("shop_product", (10, "cup", 5.0), (12, "pan", 1.0), (12, "pot", 3.0), (None, "jar", 9.0)),
+        rows("product_link", (1, 10, 1), (2, 10, 1), (3, 11, 2), (4, 11, 1), (5, None, 1), (6, 10, 9)),
+        rows("shop_category", (1, "Kitchen"), (2, "Bath")),
+        rows("shop_user", (7, "a@X.test", "A", "B", "customer")),
+    )
+    found = facts.select("line_id", "user_id", "product_name", "categories", "amount").collect()
+    assert sorted((tuple(r) for r in found), key=str) == [
+        (1, 7, "cup", ["Kitchen"], 30.0),
+        (2, 7, None, ["Bath", "Kitchen"], 0.0),
+        (3, 7, None, [], 0.0),
+        (4, None, "pan", [], 1.25),
+        (4, None, "pot", [], 3.75),
+    ]
