@@ -66,6 +66,29 @@ def spanning(adjacent: np.ndarray) -> list[tuple[int, int]]:
     return found
 
 
+def cell_links(
+    points: np.ndarray, guest: np.ndarray, copies: np.ndarray, least: float, block: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both ends of links that connect the linked points of a cell, and how many vectors each point is linked with.
+
+    Guests meet each other in a cell of their own, so only the residents, often a small part
+    of the points, are compared with all.  With ``block``, points of one block are not compared.
+    """
+    residents = np.flatnonzero(~guest)
+    adjacent = linked_pairs(points[residents], points, least)
+    adjacent[np.arange(len(residents)), residents] = False
+    if block is not None:
+        adjacent &= block[residents][:, None] != block
+    counts = copies[residents] @ adjacent
+    counts[residents] = adjacent @ copies
+    some = np.flatnonzero(counts)
+    square = np.zeros((len(points), len(some)), bool)
+    square[residents] = adjacent[:, some]
+    square = square[some]
+    ends = some[np.array(spanning(square | square.T), dtype=np.int64).reshape(-1, 2)]
+    return ends[:, 0], ends[:, 1], counts
+
+
 def link_vectors(
     vectors: DataFrame,
     least: float = 0.98,
@@ -115,20 +138,15 @@ def link_vectors(
     paired = paired.withColumn("a", F.least("own", "other")).withColumn("b", F.greatest("own", "other"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        points = np.stack(group["vector"].to_numpy())
-        adjacent = linked_pairs(points, points, least)
-        np.fill_diagonal(adjacent, False)
-        guest, own = group["guest"].to_numpy(), group["own"].to_numpy()
-        adjacent &= ~(guest[:, None] & guest)  # they meet in a cell of their own
-        if group["a"].iloc[0] != group["b"].iloc[0]:
-            adjacent &= own[:, None] != own
-        node = group["node"].to_numpy()
-        counts = adjacent @ group["copies"].to_numpy()
+        several = group["a"].iloc[0] != group["b"].iloc[0]
+        points, node = np.stack(group["vector"].to_numpy()), group["node"].to_numpy()
+        first, second, counts = cell_links(
+            points, group["guest"].to_numpy(), group["copies"].to_numpy(), least, group["own"].to_numpy() if several else None
+        )
         some = np.flatnonzero(counts)
-        ends = np.array(spanning(adjacent), dtype=np.int64).reshape(-1, 2)
         return pd.concat([
             pd.DataFrame({"src": node[some], "dst": node[some], "n": counts[some]}),
-            pd.DataFrame({"src": node[ends[:, 0]], "dst": node[ends[:, 1]], "n": 0}),
+            pd.DataFrame({"src": node[first], "dst": node[second], "n": 0}),
         ])
 
     found = checkpoint(paired.groupBy(*cell, "a", "b").applyInPandas(compare, "src long, dst long, n long"))

@@ -31,3 +31,17 @@ def test_links_equal_those_of_all_pairs(spark, pivots, block):
     assert all((found[1000 + i].n_links, found[1000 + i].component_id) == (0, 1000 + i) for i in range(6))
     assert (found[2000].n_links, found[1006].n_links, found[2001].component_id) == (0, 1, 1006)
     assert vectors.link_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_guests_of_a_cell_are_compared_with_its_residents_only(monkeypatch):
+    seen, compare = [], vectors.linked_pairs
+    monkeypatch.setattr(vectors, "linked_pairs", lambda left, right, least: seen.append((len(left), len(right))) or compare(left, right, least))
+    points = np.array([[1.0, 0.0], [1.0, 0.01], [1.0, 0.02], [0.0, 1.0], [1.0, 0.03]])
+    guest, copies = np.array([False, True, True, True, False]), np.array([1, 2, 3, 4, 5])
+    first, second, counts = vectors.cell_links(points, guest, copies, 0.98)
+    assert seen == [(2, 5)]
+    assert counts.tolist() == [10, 6, 6, 0, 6]
+    assert {*first, *second} == {0, 1, 2, 4} and len(first) == 3
+    first, second, counts = vectors.cell_links(points, guest, copies, 0.98, np.array([0, 0, 1, 1, 0]))
+    assert (counts.tolist(), len(first)) == ([3, 0, 6, 0, 3], 2)
+    assert [len(x) for x in vectors.cell_links(points, guest | True, copies, 0.98)] == [0, 0, 5]
